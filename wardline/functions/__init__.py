@@ -18,11 +18,12 @@ from wardline.functions.expressions import (
     null_as_zero,
     percent,
     squash_spaces,
+    strip_space,
     today_of,
 )
 
 __all__ = [
     "DEFAULT_AS_OF", "as_of_literal", "canon_lower", "canon_upper", "cnic13", "digits", "expiry_band",
     "expressions", "fold_accents", "fold_key", "json_length", "mobile10", "month_start", "name_key",
-    "null_as_zero", "percent", "squash_spaces", "today_of",
+    "null_as_zero", "percent", "squash_spaces", "strip_space", "today_of",
 ]

@@ -105,10 +105,15 @@ def fold_accents(text: Column) -> Column:
     return F.translate(text, _ACCENTED, _UNACCENTED)
 
 
+def strip_space(text: Column, leading: bool = True) -> Column:
+    """Text without trailing (and, with ``leading``, leading) white space of any kind, not only blanks."""
+    pattern = r"^\s+|\s+$" if leading else r"\s+$"
+    return F.regexp_replace(text, pattern, "")
+
+
 def fold_key(text: Column, trim_both: bool = False) -> Column:
     """Comparison key ignoring case, accents and trailing (or, with ``trim_both``, surrounding) spaces."""
-    trimmed = F.trim(text) if trim_both else F.rtrim(text)
-    return fold_accents(F.lower(trimmed))
+    return fold_accents(F.lower(strip_space(text, leading=trim_both)))
 
 
 def month_start(ts: Column) -> Column:

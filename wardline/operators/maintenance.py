@@ -381,3 +381,40 @@ def clean_slips(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     bad = tagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     clean = latest_versions(good, "slip_id")
     return clean, bad
+
+
+def merge_latest_into(spark: SparkSession, feed: DataFrame, path: str, key: str,
+                      order: Sequence[str] = ("updated_at", "created_at"), partition_col: str = "tenant_id"
+                      ) -> DataFrame:
+    """Upsert ``feed`` into the table at ``path``: one row per ``key``, the latest version by ``order`` winning.
+
+    The table is partitioned by ``partition_col``. Only partitions that the feed touches are read
+    (partition pruning on the semi-join's small key list), merged with the feed and replaced by a
+    dynamic partition overwrite; untouched tenants are never rewritten. The merged rows are first
+    written to the shared checkpoint folder, so overwriting the partitions read is safe and a lost
+    executor recomputes from the checkpoint, not from the half-replaced table.
+    """
+    touched = feed.select(partition_col).distinct()
+    if _exists(spark, path):
+        current = spark.read.parquet(path).join(F.broadcast(touched), partition_col, "left_semi")
+        current = current.select(*feed.columns)
+        merged = latest_per_key(current.unionByName(feed), [key], list(order))
+    else:
+        merged = latest_per_key(feed, [key], list(order))
+    merged = merged.checkpoint()
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        merged.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    return spark.read.parquet(path).select(*feed.columns)
+
+
+def write_clean_slips(raw: DataFrame, clean_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the clean slip table (partitioned by tenant) and the quarantine table; rerunning replaces both."""
+    clean, bad = clean_slips(raw)
+    clean.write.mode("overwrite").partitionBy("tenant_id").parquet(clean_path)
+    bad.write.mode("overwrite").parquet(quarantine_path)
+    spark = raw.sparkSession
+    return spark.read.parquet(clean_path).select(*clean.columns), spark.read.parquet(quarantine_path)

@@ -459,3 +459,15 @@ SELECT dispensing_id, tenant_id, dispensing_reference, patient_mrid, medicine_id
             ELSE quantity_dispensed END AS net_quantity
 FROM pharmacy_dispensing
 """
+
+
+def distinct_patients_approx(slip: DataFrame, relative_error: float = 0.01) -> DataFrame:
+    """Per tenant and month: visits (exact) and distinct persons by MRID (HyperLogLog++ estimate).
+
+    The sketch has a fixed size per group and merges map-side, so a tenant with a third of all
+    visits costs no more shuffle than a small one. ``relative_error`` is the sketch's standard error.
+    """
+    return slip.groupBy("tenant_id", F.trunc("created_at", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.approx_count_distinct("slip_mrid", relative_error).cast("bigint").alias("persons"),
+    )
