@@ -211,3 +211,18 @@ def reconcile_payments(payment_transaction: DataFrame) -> DataFrame:
         F.when(F.coalesce("_uses", F.lit(0)) > 1, 1).otherwise(0).alias("reference_reused"),
         "receipt_reference",
     )
+
+
+FISCAL_SYNC_BACKLOG_SQL = """
+WITH s AS (SELECT 'slip' AS kind, slip_id AS invoice_id, tenant_id, fbr_sync_status, fbr_retry_count, created_at,
+                  updated_at FROM slip
+           UNION ALL
+           SELECT 'bill', bill_id, tenant_id, fbr_sync_status, fbr_retry_count, created_at, updated_at FROM bill),
+r AS (SELECT *, row_number() OVER (PARTITION BY kind, invoice_id ORDER BY updated_at DESC NULLS LAST) AS rn
+      FROM (SELECT DISTINCT * FROM s))
+SELECT kind, invoice_id, tenant_id,
+       CASE WHEN lower(trim(fbr_sync_status)) = 'pending' THEN 'pending' ELSE 'retry' END AS reason,
+       CAST(coalesce(fbr_retry_count, 0) AS INTEGER) AS attempts, created_at
+FROM r WHERE rn = 1 AND (lower(trim(fbr_sync_status)) = 'pending'
+                          OR (lower(trim(fbr_sync_status)) = 'failed' AND coalesce(fbr_retry_count, 0) < 3))
+"""

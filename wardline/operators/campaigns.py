@@ -192,3 +192,11 @@ def campaign_fanout(campaign: DataFrame, members: DataFrame, as_of, batch_size:
         (F.floor((F.col("_n") - 1) / batch_size) + 1).cast("int").alias("batch_number"),
         F.col("_n").cast("bigint").alias("member_number"),
     )
+
+
+CAMPAIGN_RETRY_QUEUE_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY queue_id ORDER BY updated_at DESC NULLS LAST) AS rn
+           FROM (SELECT DISTINCT * FROM campaign_queue))
+SELECT queue_id, tenant_id, campaign_id, patient_mrid, CAST(coalesce(retry_count, 0) + 1 AS INTEGER) AS next_attempt
+FROM r WHERE rn = 1 AND lower(trim(status)) = 'failed' AND coalesce(retry_count, 0) < 3
+"""

@@ -17,20 +17,30 @@ from pyspark.sql.utils import AnalysisException
 
 from wardline.functions import as_of_literal, canon_lower, canon_upper
 from wardline.operators.common import latest_per_key, ordered_number
-from wardline.sources.catalog import SPECS, ForeignKey, TableSpec
+from wardline.sources.catalog import CORE_TABLES, SPECS, ForeignKey, TableSpec
 
 GLOBAL_TABLES = ("subscription_plan",)
 
 
-def tenant_scope(db: dict[str, DataFrame], tenant_ids: Sequence[str]) -> dict[str, DataFrame]:
+def tenant_scope(db: dict[str, DataFrame], tenant_ids) -> dict[str, DataFrame]:
     """Every tenant-owned table restricted to the given tenants; global tables pass through.
 
-    The tenant list becomes an ``IN`` filter on ``tenant_id``, which Parquet scans push down and
-    partitioned tables prune on.
+    ``tenant_ids`` is a list of ids, which becomes an ``IN`` filter that Parquet scans push down and
+    partitioned tables prune on, or a one-column DataFrame of ids, which becomes a broadcast
+    semi-join (the tenant list is bounded by the number of tenants).
     """
-    ids = list(tenant_ids)
+    if isinstance(tenant_ids, DataFrame):
+        ids = F.broadcast(tenant_ids.select(tenant_ids.columns[0]).toDF("tenant_id").distinct())
+
+        def keep(df):
+            return df.join(ids, "tenant_id", "left_semi")
+    else:
+        wanted = list(tenant_ids)
+
+        def keep(df):
+            return df.filter(F.col("tenant_id").isin(wanted))
     return {
-        name: df if name in GLOBAL_TABLES or "tenant_id" not in df.columns else df.filter(F.col("tenant_id").isin(ids))
+        name: df if name in GLOBAL_TABLES or "tenant_id" not in df.columns else keep(df)
         for name, df in db.items()
     }
 
@@ -418,3 +428,60 @@ def write_clean_slips(raw: DataFrame, clean_path: str, quarantine_path: str) ->
     bad.write.mode("overwrite").parquet(quarantine_path)
     spark = raw.sparkSession
     return spark.read.parquet(clean_path).select(*clean.columns), spark.read.parquet(quarantine_path)
+
+
+ASSIGN_IDS_SQL = """
+WITH n AS (SELECT DISTINCT * EXCLUDE (patient_id) FROM patient
+           WHERE tenant_id = (SELECT min(tenant_id) FROM patient))
+SELECT patient_mrid, created_at,
+       (SELECT max(patient_id) FROM patient) + row_number() OVER (ORDER BY created_at, patient_mrid) AS new_id
+FROM n
+"""
+
+EVOLVE_TABLE_SQL = """
+SELECT tenant_id, current_plan_id, CAST(NULL AS VARCHAR) AS license_key, subscription_auto_renew FROM tenant
+"""
+
+TENANT_SCOPE_SQL = """
+WITH ids AS (SELECT DISTINCT tenant_id FROM tenant WHERE tenant_status = 'active')
+SELECT 'tenant' AS table_name, tenant_id, count(*) AS rows FROM tenant WHERE tenant_id IN (FROM ids) GROUP BY 2
+UNION ALL SELECT 'patient', tenant_id, count(*) FROM patient WHERE tenant_id IN (FROM ids) GROUP BY 2
+UNION ALL SELECT 'slip', tenant_id, count(*) FROM slip WHERE tenant_id IN (FROM ids) GROUP BY 2
+UNION ALL SELECT 'bill', tenant_id, count(*) FROM bill WHERE tenant_id IN (FROM ids) GROUP BY 2
+"""
+
+BILL_MERGE_LATEST_SQL = """
+SELECT bill_id, tenant_id, bill_uuid, slip_uuid, discharge_date, fbr_sync_status, updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY bill_id ORDER BY updated_at DESC NULLS LAST,
+                                                          created_at DESC NULLS LAST) AS rn
+      FROM (SELECT DISTINCT * FROM bill))
+WHERE rn = 1
+"""
+
+INGEST_SLIP_FEED_SQL = """
+WITH c AS (SELECT * REPLACE (upper(trim(slip_type)) AS slip_type, lower(trim(fbr_sync_status)) AS fbr_sync_status)
+           FROM slip),
+g AS (SELECT DISTINCT * FROM c
+      WHERE slip_id IS NOT NULL AND tenant_id IS NOT NULL AND slip_uuid IS NOT NULL AND slip_mrid IS NOT NULL
+        AND created_at IS NOT NULL AND slip_type IN ('OPD', 'INDOOR', 'EMERGENCY', 'PROCEDURE', 'LAB')
+        AND fbr_sync_status IN ('pending', 'synced', 'failed', 'skipped', 'disabled'))
+SELECT slip_id, tenant_id, slip_uuid, slip_mrid, slip_type, fbr_sync_status, created_at
+FROM (SELECT *, row_number() OVER (PARTITION BY slip_id ORDER BY updated_at DESC NULLS LAST,
+                                                          created_at DESC NULLS LAST) AS rn FROM g)
+WHERE rn = 1
+"""
+
+
+def _per_table_counts_sql(names, extra: str = "") -> str:
+    return "\nUNION ALL\n".join(f"SELECT '{n}' AS table_name, count(*) AS rows{extra} FROM {n}" for n in names)
+
+
+COPY_DATABASE_SQL = _per_table_counts_sql(CORE_TABLES)
+
+RESTORE_SNAPSHOT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, count(*) AS rows_manifest, count(*) AS rows_read, true AS ok FROM {n}"
+    for n in CORE_TABLES)
+
+TENANT_BACKUP_SQL = "\nUNION ALL\n".join(
+    f"SELECT t.tenant_id, '{n}' AS table_name, (SELECT count(*) FROM {n} x WHERE x.tenant_id = t.tenant_id) AS rows, "
+    f"'ok' AS status FROM tenant t WHERE t.tenant_status = 'active'" for n in BACKUP_TABLES)

@@ -282,3 +282,13 @@ def medicine_name_duplicates(medicine: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("medicine_id")).alias("medicine_ids")
     )
     return groups.withColumn("n", F.size("medicine_ids").cast("bigint")).filter(F.col("n") >= 2)
+
+
+MEDICINE_NAME_DUPLICATES_SQL = r"""
+SELECT tenant_id, name_key, list_sort(list(DISTINCT medicine_id)) AS medicine_ids,
+       count(DISTINCT medicine_id) AS n
+FROM (SELECT tenant_id, medicine_id,
+             strip_accents(lower(regexp_replace(medicine_name, '^\s+|\s+$', '', 'g'))) AS name_key FROM medicine)
+WHERE name_key IS NOT NULL
+GROUP BY 1, 2 HAVING count(DISTINCT medicine_id) >= 2
+"""

@@ -471,3 +471,10 @@ def distinct_patients_approx(slip: DataFrame, relative_error: float = 0.01) -> D
         F.count(F.lit(1)).alias("visits"),
         F.approx_count_distinct("slip_mrid", relative_error).cast("bigint").alias("persons"),
     )
+
+
+DISTINCT_PATIENTS_EXACT_SQL = """
+SELECT tenant_id, CAST(date_trunc('month', created_at) AS DATE) AS month, count(*) AS visits,
+       count(DISTINCT slip_mrid) AS persons
+FROM slip GROUP BY 1, 2
+"""

@@ -84,3 +84,13 @@ def distinct_patients_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct persons per tenant and month seen in visit slips."""
     (slip,) = tables(spark, root, "slip")
     return reports.distinct_patients_approx(slip)
+
+
+# The summary over the slip table with each admission's derived flag in place of the stored one.
+READMISSION_REFRESH_SQL = f"""
+WITH f AS ({ops.FLAG_READMISSIONS_SQL}),
+s2 AS (SELECT s.* REPLACE (CASE WHEN upper(trim(s.slip_type)) = 'INDOOR' AND f.slip_id IS NOT NULL
+                               THEN f.is_readmission ELSE s.is_readmission END AS is_readmission)
+       FROM (SELECT DISTINCT * FROM slip) s LEFT JOIN f ON f.slip_id = s.slip_id)
+{reports.DAILY_READMISSION_SUMMARY_SQL.replace("FROM slip WHERE", "FROM s2 WHERE")}
+"""

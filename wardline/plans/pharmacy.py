@@ -100,3 +100,10 @@ def pharmacy_daily_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     for p in parts[1:]:
         out_df = out_df.unionByName(p)
     return out_df
+
+
+PHARMACY_DAILY_REFRESH_SQL = f"""
+SELECT 'pharmacy_stock_fifo' AS report, count(*) AS rows FROM ({reports.PHARMACY_STOCK_FIFO_SQL})
+UNION ALL SELECT 'pharmacy_stock_valuation', count(*) FROM ({reports.PHARMACY_STOCK_VALUATION_SQL})
+UNION ALL SELECT 'medicine_stock_levels', count(*) FROM ({ops.MEDICINE_STOCK_LEVELS_SQL})
+"""

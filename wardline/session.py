@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # JSON text with a repeated key is still valid JSON; validity checks must not reject it.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # Optional setting naming the shared folder that jobs write their tables under.
