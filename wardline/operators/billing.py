@@ -76,13 +76,14 @@ FROM u
 def fiscal_sync_backlog(slip: DataFrame, bill: DataFrame, max_retries: int = 3) -> DataFrame:
     """Invoices still due for tax reporting: ``pending`` ones and ``failed`` ones with retries left.
 
-    When an invoice id has several versions, the one with the latest ``updated_at`` decides.
+    When an invoice id has several versions, the one with the latest ``updated_at`` decides (NULL
+    lowest), then the latest ``created_at``.
     """
 
     def due(df, kind, id_col):
         rows = df.select(F.col(id_col).alias("invoice_id"), "tenant_id", "fbr_sync_status", "fbr_retry_count",
                          "created_at", "updated_at")
-        latest = latest_per_key(rows, ["invoice_id"], ["updated_at"])
+        latest = latest_per_key(rows, ["invoice_id"], ["updated_at", "created_at"])
         st = canon_lower(F.col("fbr_sync_status"))
         tries = null_as_zero(F.col("fbr_retry_count"))
         reason = F.when(st == "pending", "pending").when((st == "failed") & (tries < max_retries), "retry")
@@ -218,7 +219,8 @@ WITH s AS (SELECT 'slip' AS kind, slip_id AS invoice_id, tenant_id, fbr_sync_sta
                   updated_at FROM slip
            UNION ALL
            SELECT 'bill', bill_id, tenant_id, fbr_sync_status, fbr_retry_count, created_at, updated_at FROM bill),
-r AS (SELECT *, row_number() OVER (PARTITION BY kind, invoice_id ORDER BY updated_at DESC NULLS LAST) AS rn
+r AS (SELECT *, row_number() OVER (PARTITION BY kind, invoice_id
+                                   ORDER BY updated_at DESC NULLS LAST, created_at DESC NULLS LAST) AS rn
       FROM (SELECT DISTINCT * FROM s))
 SELECT kind, invoice_id, tenant_id,
        CASE WHEN lower(trim(fbr_sync_status)) = 'pending' THEN 'pending' ELSE 'retry' END AS reason,
