@@ -72,3 +72,35 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint ``df`` for broadcast only after counting it within ``max_rows``; otherwise leave the join shuffled."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def running_sum(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence,
+    value: Column,
+    bucket: Column,
+    out: str = "running",
+) -> DataFrame:
+    """Add ``out`` = sum of ``value`` over the group's rows up to and including this one, in ``order_cols`` order.
+
+    Like :func:`ordered_number`, one group is never sorted whole: per-bucket totals are summed in a
+    small window over buckets, and only one bucket's rows are sorted together. ``bucket`` must not
+    decrease along ``order_cols`` within a group.
+    """
+    group_cols = list(group_cols)
+    b = df.withColumns({"_bucket": bucket, "_v": value})
+    totals = b.groupBy(*group_cols, "_bucket").agg(F.sum("_v").alias("_t"))
+    before = Window.partitionBy(*group_cols).orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = totals.select(*group_cols, "_bucket", F.sum("_t").over(before).alias("_off"))
+    keys = group_cols + ["_bucket"]
+    o = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in keys], "_off")
+    cond = F.lit(True)
+    for c in keys:
+        cond = cond & b[c].eqNullSafe(o[f"_o_{c}"])
+    joined = b.join(o, cond, "inner").drop(*[f"_o_{c}" for c in keys])
+    inner = Window.partitionBy(*keys).orderBy(*[_as_col(c) for c in order_cols]).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    total = F.coalesce(F.col("_off"), F.lit(0)) + F.sum("_v").over(inner)
+    return joined.withColumn(out, total).drop("_bucket", "_off", "_v")

@@ -41,3 +41,12 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path`` read with ``schema``; an empty table when no batch has written rows yet."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
