@@ -35,8 +35,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir`` (or set on the context)."""
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs need a shared folder to cut lineage and write tables"
