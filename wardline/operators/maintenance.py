@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from wardline.functions import as_of_literal, canon_lower, canon_upper
 from wardline.operators.common import latest_per_key, ordered_number
+from wardline.session import checkpoint_dir
 from wardline.sources.catalog import CORE_TABLES, SPECS, ForeignKey, TableSpec
 
 GLOBAL_TABLES = ("subscription_plan",)
@@ -163,6 +164,15 @@ def cascade_delete(db: dict[str, DataFrame], table: str, rows: DataFrame,
     def pk(name):
         return list(present[name].primary_key)
 
+    # Materialize each deleted key set once (its key and the columns children refer to), so the
+    # survivors of every table read a small written set instead of replaying the cascade chain.
+    checkpoint_dir(db[table].sparkSession)
+    for name in list(deleted):
+        needed = set(pk(name))
+        for _, fk in _children(present, name):
+            needed |= set(fk.parent_columns)
+        deleted[name] = deleted[name].select(*sorted(needed)).distinct().checkpoint()
+
     def survivors(name):
         df = db[name]
         return df.join(deleted[name].select(*pk(name)), pk(name), "left_anti") if name in deleted else df
