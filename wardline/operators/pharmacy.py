@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions import fold_key, today_of
+from wardline.operators.common import running_sum
 
 BATCH_DETAIL_FIELDS = ("stock_id", "batch_number", "qty_from_batch", "unit_cost")
 
@@ -47,14 +48,16 @@ def fifo_allocate(pharmacy_stock: DataFrame, requests: DataFrame, as_of) -> Data
     draws of a request from 1, shortfall last.
     """
     key = ["tenant_id", "medicine_id"]
-    batches = eligible_batches(pharmacy_stock, as_of)
-    b_order = Window.partitionBy(*key).orderBy("received_date", "expiry_date", "stock_id")
-    batches = batches.withColumn("b_end", F.sum(F.col("quantity_in_stock").cast("bigint")).over(b_order))
+    base_batches = eligible_batches(pharmacy_stock, as_of)
+    # Running totals per medicine are summed per day first, so a medicine with a third of all
+    # batches or requests is not sorted whole in one task.
+    batches = running_sum(base_batches, key, ["received_date", "expiry_date", "stock_id"],
+                          F.col("quantity_in_stock").cast("bigint"), F.col("received_date"), "b_end")
     batches = batches.withColumn("b_start", F.col("b_end") - F.col("quantity_in_stock"))
 
-    reqs = requests.filter(F.col("quantity_dispensed") > 0)
-    r_order = Window.partitionBy(*key).orderBy("dispensed_at", "dispensing_id", "quantity_dispensed")
-    reqs = reqs.withColumn("r_end", F.sum(F.col("quantity_dispensed").cast("bigint")).over(r_order))
+    base_reqs = requests.filter(F.col("quantity_dispensed") > 0)
+    reqs = running_sum(base_reqs, key, ["dispensed_at", "dispensing_id", "quantity_dispensed"],
+                       F.col("quantity_dispensed").cast("bigint"), F.to_date("dispensed_at"), "r_end")
     reqs = reqs.withColumn("r_start", F.col("r_end") - F.col("quantity_dispensed"))
 
     req_t = "struct<dispensing_id:bigint,dispensed_at:timestamp_ntz,quantity_dispensed:int>"
@@ -76,8 +79,8 @@ def fifo_allocate(pharmacy_stock: DataFrame, requests: DataFrame, as_of) -> Data
         F.struct("stock_id", "unit_cost", "b_start").alias("bat"),
     )
     # Where supply ends, later demand has no batch; where demand ends, nothing more is drawn.
-    supply_end = batches.groupBy(*key).agg(F.max("b_end").alias("pos"))
-    demand = reqs.groupBy(*key).agg(F.max("r_end").alias("pos"))
+    supply_end = base_batches.groupBy(*key).agg(F.sum(F.col("quantity_in_stock").cast("bigint")).alias("pos"))
+    demand = base_reqs.groupBy(*key).agg(F.sum(F.col("quantity_dispensed").cast("bigint")).alias("pos"))
     supply_end = demand.select(*key).join(supply_end, key, "left").select(
         *key, F.coalesce("pos", F.lit(0).cast("bigint")).alias("pos"),
         F.lit(None).cast(req_t).alias("req"), none_bat.alias("bat"))
