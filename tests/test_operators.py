@@ -248,3 +248,35 @@ def test_queue_latency_percentiles_are_nearest_rank(spark):
     assert (r.channel, r.month, r.messages, r.p50, r.p95) == ("sms", dt.date(2024, 5, 1), 10, 5, 10)
     a = campaigns.campaign_queue_latency_approx(q).collect()[0]
     assert (a.messages, a.p50, a.p95) == (10, 5, 10)
+
+
+def test_prescription_suggestions_match_a_full_ranking(spark):
+    rnd = random.Random(5)
+    rows = []
+    for rx in range(1, 40):
+        tenant = "t1" if rx % 3 else "t2"
+        for med in rnd.sample(range(1, 12), rnd.randint(1, 5)):
+            rows.append((rx * 100 + med, tenant, rx, med, "dr"))
+    rows.append((9999, "t1", None, 3, "dr"))  # dispensed without a prescription
+    disp = spark.createDataFrame(rows, "dispensing_id bigint, tenant_id string, prescription_id bigint, "
+                                       "medicine_id bigint, dispensed_by string")
+    ratings = [("t1", 2, 5), ("t1", 2, 4), ("t1", 5, 1), ("t2", 7, 2), ("t1", 9, 9)]
+    feedback = spark.createDataFrame(ratings, "tenant_id string, medicine_id bigint, rating int")
+    got = sorted((r.tenant_id, r.prescription_id, r.rank, r.medicine_id)
+                 for r in pharmacy.prescription_suggestions(disp, feedback, k=3).collect())
+    uses, on_rx = {}, {}
+    for _, t, rx, med, _ in rows:
+        if rx is not None:
+            uses.setdefault((t, med), set()).add(rx)
+            on_rx.setdefault((t, rx), set()).add(med)
+    mean = {}
+    for t, m, r in ratings:
+        if 1 <= r <= 5:
+            mean.setdefault((t, m), []).append(r)
+    score = {key: len(v) * (1 + ((sum(mean[key]) / len(mean[key]) - 3) / 2 if key in mean else 0))
+             for key, v in uses.items()}
+    want = []
+    for (t, rx), meds in on_rx.items():
+        ranked = sorted((m for (tt, m) in score if tt == t and m not in meds), key=lambda m: (-score[(t, m)], m))
+        want += [(t, rx, i + 1, m) for i, m in enumerate(ranked[:3])]
+    assert got == sorted(want)

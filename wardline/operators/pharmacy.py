@@ -295,3 +295,43 @@ FROM (SELECT tenant_id, medicine_id,
 WHERE name_key IS NOT NULL
 GROUP BY 1, 2 HAVING count(DISTINCT medicine_id) >= 2
 """
+
+
+def medicine_scores(pharmacy_dispensing: DataFrame, feedback: DataFrame) -> DataFrame:
+    """Per tenant and medicine: prescriptions that used it, doctors' mean rating, and the learned score.
+
+    ``feedback`` holds (tenant_id, medicine_id, rating 1 to 5) from doctors rating earlier
+    suggestions of that medicine. The score is uses x (1 + (mean rating - 3) / 2): a mean of 5
+    doubles it, a mean of 1 zeroes it, no ratings leave it as is.
+    """
+    uses = pharmacy_dispensing.filter(F.col("prescription_id").isNotNull()).groupBy("tenant_id", "medicine_id").agg(
+        F.count_distinct("prescription_id").alias("uses"))
+    ratings = feedback.filter(F.col("rating").between(1, 5)).groupBy("tenant_id", "medicine_id").agg(
+        F.avg("rating").alias("mean_rating"), F.count(F.lit(1)).alias("ratings"))
+    rows = uses.join(ratings, ["tenant_id", "medicine_id"], "left")
+    boost = F.coalesce((F.col("mean_rating") - 3) / 2, F.lit(0.0))
+    return rows.select("tenant_id", "medicine_id", "uses", "mean_rating",
+                       F.coalesce("ratings", F.lit(0)).alias("ratings"),
+                       F.round(F.col("uses") * (1 + boost), 6).alias("score"))
+
+
+def prescription_suggestions(pharmacy_dispensing: DataFrame, feedback: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` best-scored medicines of the tenant for each prescription, leaving out those already on it.
+
+    Medicines are ranked once per tenant. A prescription of s medicines needs at most the
+    tenant's top s + k, so it is expanded to exactly those rank slots and equi-joined to the
+    ranking: work grows with prescription items, never with prescriptions x catalog.
+    """
+    scores = medicine_scores(pharmacy_dispensing, feedback)
+    by_tenant = Window.partitionBy("tenant_id").orderBy(F.col("score").desc(), F.col("medicine_id"))
+    ranked = scores.withColumn("tenant_rank", F.row_number().over(by_tenant))
+    items = pharmacy_dispensing.filter(F.col("prescription_id").isNotNull()).select(
+        "tenant_id", "prescription_id", "medicine_id").distinct()
+    slots = items.groupBy("tenant_id", "prescription_id").agg(F.count(F.lit(1)).alias("_s")).select(
+        "tenant_id", "prescription_id", F.explode(F.sequence(F.lit(1), F.col("_s").cast("int") + k))
+        .alias("tenant_rank"))
+    candidates = slots.join(ranked, ["tenant_id", "tenant_rank"], "inner").join(
+        items, ["tenant_id", "prescription_id", "medicine_id"], "left_anti")
+    per_rx = Window.partitionBy("tenant_id", "prescription_id").orderBy("tenant_rank")
+    return candidates.withColumn("rank", F.row_number().over(per_rx)).filter(F.col("rank") <= k).select(
+        "tenant_id", "prescription_id", "rank", "medicine_id", "score", "uses", "mean_rating")
