@@ -68,16 +68,20 @@ def alert_step(cooldown: pd.Timedelta):
 
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         frame = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "movement_id"], kind="stable")
+        frame["quantity_change"] = frame["quantity_change"].fillna(0)
         if state.exists:
             balance, last_alert = state.get
             last_alert = None if pd.isna(last_alert) else pd.Timestamp(last_alert).tz_localize(None)
         else:
-            balance, last_alert = int(frame["opening"].iloc[0]), None
+            opening = frame["opening"].iloc[0]
+            balance, last_alert = (0 if pd.isna(opening) else int(opening)), None
         running = balance + frame["quantity_change"].astype("int64").cumsum()
-        level = frame["reorder_level"].astype("int64")
+        level = frame["reorder_level"].astype("float64")  # NULL level: never at or below it
         out = []
         for i in (running <= level).to_numpy().nonzero()[0]:
             at = pd.Timestamp(frame["ts"].iloc[i])
+            if pd.isna(at):
+                continue
             if last_alert is None or at - last_alert >= cooldown:
                 out.append((frame["tenant_id"].iloc[i], int(frame["item_id"].iloc[i]), at,
                             int(frame["movement_id"].iloc[i]), int(running.iloc[i]), int(level.iloc[i])))

@@ -6,26 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators.maintenance import merge_latest_into
-from wardline.streaming.common import run_until_caught_up
+from wardline.streaming.common import replace_batch, run_until_caught_up
 
 
 def count_daily_calls(spark: SparkSession, calls: DataFrame, home: str, lateness: str = "1 day") -> DataFrame:
     """Distinct calls per tenant and UTC day from a stream of (event_id, tenant_id, ts); returns the day table.
 
-    Repeated deliveries of one ``event_id`` count once (deduplicated within the watermark). Counts
+    Repeated deliveries of one ``event_id`` count once per tenant and day (deduplicated within the
+    watermark); calls without a time are written to ``<home>/untimed`` instead of a day. Counts
     are emitted in update mode and upserted by (tenant, day), the newest batch winning, so a
     replayed batch after a restart writes the same counts; the dedup and count state live in the
     checkpoint, so nothing is counted twice.
     """
+    timed = calls.filter(F.col("ts").isNotNull())
     per_day = (
-        calls.withColumn("_at", F.col("ts").cast("timestamp"))
+        timed.withColumn("_at", F.col("ts").cast("timestamp"))
         .withWatermark("_at", lateness)
-        .dropDuplicatesWithinWatermark(["event_id"])
+        .withColumn("day", F.to_date("_at"))
+        .dropDuplicatesWithinWatermark(["event_id", "tenant_id", "day"])
         .groupBy("tenant_id", F.window("_at", "1 day").alias("w"))
         .agg(F.count(F.lit(1)).alias("calls"))
         .select("tenant_id", F.to_date(F.col("w.start")).alias("day"),
                 F.concat_ws("|", "tenant_id", F.col("w.start").cast("string")).alias("_key"), "calls")
     )
+    # Calls without a time cannot be put on a day; they are kept apart, not dropped.
+    untimed = calls.filter(F.col("ts").isNull())
+
+    def keep_untimed(batch: DataFrame, batch_id: int) -> None:
+        replace_batch(batch, f"{home}/untimed", batch_id)
+
+    run_until_caught_up(untimed.writeStream.foreachBatch(keep_untimed), f"{home}/_checkpoint_untimed")
     path = f"{home}/daily_calls"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
