@@ -67,7 +67,7 @@ def test_document_numbers_pad_to_three_digits_and_grow(spark):
     assert got[5000] == "PO-2025-001"
 
 
-def _fifo_rows(spark, batches, requests):
+def _fifo_rows(spark, batches, requests, span=1_000_000):
     stock = spark.createDataFrame(
         [(sid, "t1", 1, qty, Decimal(cost), rd, dt.date(2030, 1, 1), "ACTIVE") for sid, qty, cost, rd in batches],
         "stock_id bigint, tenant_id string, medicine_id bigint, quantity_in_stock int, unit_cost decimal(10,2), "
@@ -75,7 +75,7 @@ def _fifo_rows(spark, batches, requests):
     reqs = spark.createDataFrame([(did, "t1", 1, q, at) for did, q, at in requests],
                                  "dispensing_id bigint, tenant_id string, medicine_id bigint, quantity_dispensed int, "
                                  "dispensed_at timestamp_ntz")
-    out = pharmacy.fifo_allocate(stock, reqs, "2026-01-01 00:00:00").collect()
+    out = pharmacy.fifo_allocate(stock, reqs, "2026-01-01 00:00:00", span=span).collect()
     return sorted((r.dispensing_id, r.seq, r.stock_id, r.qty, r.cost) for r in out)
 
 
@@ -108,6 +108,9 @@ def test_fifo_allocation_matches_a_sequential_fill(spark):
         if q:
             want.append((did, seq + 1, None, q, None))
     assert _fifo_rows(spark, batches, requests) == sorted(want)
+    # Short ranges of the quantity axis: draws and shortfalls cross range boundaries.
+    assert _fifo_rows(spark, batches, requests, span=4) == sorted(want)
+    assert _fifo_rows(spark, batches, requests, span=1) == sorted(want)
 
 
 def test_roll_stock_statuses(spark):

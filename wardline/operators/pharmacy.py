@@ -39,13 +39,14 @@ def dispensing_requests(pharmacy_dispensing: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def fifo_allocate(pharmacy_stock: DataFrame, requests: DataFrame, as_of) -> DataFrame:
+def fifo_allocate(pharmacy_stock: DataFrame, requests: DataFrame, as_of, span: int = 1_000_000) -> DataFrame:
     """Fill requests from eligible batches, oldest receipt first; one row per request and batch drawn.
 
     Requests are served per tenant and medicine in order of ``dispensed_at`` then ``dispensing_id``;
     batches are used in order of ``received_date``, ``expiry_date``, ``stock_id``. Unmet demand
     gives one extra row with NULL ``stock_id`` and ``qty`` equal to the shortfall. ``seq`` numbers the
-    draws of a request from 1, shortfall last.
+    draws of a request from 1, shortfall last. ``span`` is the length of quantity-axis range walked
+    by one task.
     """
     key = ["tenant_id", "medicine_id"]
     base_batches = eligible_batches(pharmacy_stock, as_of)
@@ -87,13 +88,37 @@ def fifo_allocate(pharmacy_stock: DataFrame, requests: DataFrame, as_of) -> Data
     demand_end = demand.select(*key, "pos", none_req.alias("req"), F.lit(None).cast(bat_t).alias("bat"))
     points = req_points.unionByName(bat_points).unionByName(supply_end).unionByName(demand_end)
 
-    axis = Window.partitionBy(*key).orderBy("pos")
-    carried = Window.partitionBy(*key).orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    segments = points.select(
+    # The ordered pass runs per range of the quantity axis, so one medicine holding a third of all
+    # stock is split across tasks. What a range needs from earlier ranges (the open request and
+    # batch) and the first point of the next range come from per-range aggregates and a small
+    # window over ranges.
+    points = points.withColumn("_r", F.floor(F.col("pos") / F.lit(span)))
+    in_range = Window.partitionBy(*key, "_r").orderBy("pos")
+    upto = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    walked = points.select(
+        *key, "_r", "pos",
+        F.lead("pos").over(in_range).alias("_next"),
+        F.last("req", ignorenulls=True).over(upto).alias("_req"),
+        F.last("bat", ignorenulls=True).over(upto).alias("_bat"),
+    )
+    per_range = points.groupBy(*key, "_r").agg(
+        F.max(F.when(F.col("req").isNotNull(), F.struct("pos", "req"))).alias("_lr"),
+        F.max(F.when(F.col("bat").isNotNull(), F.struct("pos", "bat"))).alias("_lb"),
+        F.min("pos").alias("_first"),
+    )
+    ranges = Window.partitionBy(*key).orderBy("_r")
+    before = ranges.rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_range.select(
+        *key, "_r",
+        F.max("_lr").over(before).getField("req").alias("_req_in"),
+        F.max("_lb").over(before).getField("bat").alias("_bat_in"),
+        F.lead("_first").over(ranges).alias("_next_first"),
+    )
+    segments = walked.join(carry, key + ["_r"], "inner").select(
         *key, "pos",
-        F.lead("pos").over(axis).alias("next_pos"),
-        F.last("req", ignorenulls=True).over(carried).alias("req"),
-        F.last("bat", ignorenulls=True).over(carried).alias("bat"),
+        F.coalesce("_next", "_next_first").alias("next_pos"),
+        F.coalesce("_req", "_req_in").alias("req"),
+        F.coalesce("_bat", "_bat_in").alias("bat"),
     ).filter(
         (F.col("next_pos") > F.col("pos")) & F.col("req.dispensing_id").isNotNull()
     )
