@@ -283,3 +283,95 @@ def test_prescription_suggestions_match_a_full_ranking(spark):
         ranked = sorted((m for (tt, m) in score if tt == t and m not in meds), key=lambda m: (-score[(t, m)], m))
         want += [(t, rx, i + 1, m) for i, m in enumerate(ranked[:3])]
     assert got == sorted(want)
+
+
+def _edit_distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, ca in enumerate(a, 1):
+        prev, row[0] = row[0], i
+        for j, cb in enumerate(b, 1):
+            prev, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, prev + (ca != cb))
+    return row[len(b)]
+
+
+def _match_keys(name, mobile, cnic, gcnic):
+    def digits(s):
+        return None if s is None else "".join(ch for ch in s if ch.isdigit())
+
+    def c13(s):
+        d = digits(s)
+        return d if d is not None and len(d) == 13 else None
+
+    m = digits(mobile)
+    return (None if name is None else " ".join(name.split()).lower(), m[-10:] if m else None, c13(cnic), c13(gcnic))
+
+
+def _best_match_brute_force(incoming, existing):
+    """Score every incoming row against every existing record of its tenant, as the rules state."""
+    out = []
+    for iid, tenant, name, mobile, cnic, gcnic in incoming:
+        n, m, c, g = _match_keys(name, mobile, cnic, gcnic)
+        scored = []
+        for pid, (etenant, ename, emobile, ecnic, egcnic) in existing.items():
+            en, em, ec, eg = _match_keys(ename, emobile, ecnic, egcnic)
+            if tenant is None or etenant != tenant:
+                continue
+            if c is not None and c == ec:
+                scored.append((3, pid, 0))
+            elif m is not None and m == em and n is not None and en is not None and _edit_distance(n, en) <= 2:
+                scored.append((2, pid, 0))
+            elif (m is not None and m == em) or (g is not None and g == ec) or (c is not None and c == eg):
+                scored.append((1, pid, 0 if m is not None and m == em else 1))
+        if not scored:
+            out.append((iid, None, Decimal("0.00"), "new_patient", None, None))
+            continue
+        top = max(s[0] for s in scored)
+        at_top = sorted((pid, r) for lvl, pid, r in scored if lvl == top)
+        conf = {3: "1.00", 2: "0.90", 1: "0.60"}[top]
+        if top >= 2:
+            decision = "ambiguous" if len(at_top) > 1 else "exact_match"
+            reason = "same_cnic" if top == 3 else "same_mobile_similar_name"
+            out.append((iid, at_top[0][0], Decimal(conf), decision, reason, len(at_top)))
+        else:
+            reason = ("shared_mobile", "guardian_cnic")[at_top[0][1]]
+            out.append((iid, at_top[0][0], Decimal(conf), "family_member", reason, None))
+    return sorted(out, key=lambda r: r[0])
+
+
+def test_match_patients_matches_a_brute_force_scoring(spark):
+    # Made-up registrations: a few mobiles shared by many people, typo'd names, dashed and short ids.
+    rnd = random.Random(5)
+    names = ["ali khan", "Ali  Kahn", "sara", "sarah", "bo", "b", "zainab bibi", "zaynab bibi", None, "x"]
+    mobiles = ["0300-1234567", "+92 300 1234567", "0311 7654321", "12", None, "0321 5550000"]
+    cnics = ["35202-1234567-1", "3520212345671", "35202-7654321-9", "123", None, "4210111122223"]
+    tenants_ = ["t1", "t2", None]
+
+    def person():
+        return (rnd.choice(tenants_[:2] if rnd.random() < 0.9 else tenants_), rnd.choice(names),
+                rnd.choice(mobiles), rnd.choice(cnics), rnd.choice(cnics))
+
+    existing = {pid: person() for pid in range(1, 41)}
+    rows = []
+    for pid, (tenant, name, mobile, cnic, gcnic) in existing.items():
+        rows.append((pid, tenant, name, mobile, cnic, gcnic, T(2024, 1, 1), T(2024, 1, 1)))
+    # An older version of one record and an exact repeat of another stay one record each.
+    rows.append((7, "t1", "someone else", "0399 0000000", None, None, T(2023, 1, 1), T(2023, 1, 1)))
+    rows.append(rows[3])
+    patient = spark.createDataFrame(
+        rows, "patient_id bigint, tenant_id string, patient_name string, patient_mobile string, "
+              "patient_cnic string, guardian_cnic string, created_at timestamp_ntz, updated_at timestamp_ntz")
+    incoming = [(1000 + i, *person()) for i in range(30)]
+    inc = spark.createDataFrame(
+        incoming, "incoming_id bigint, tenant_id string, patient_name string, patient_mobile string, "
+                  "patient_cnic string, guardian_cnic string")
+    want = _best_match_brute_force(incoming, existing)
+    cols = ["incoming_id", "matched_patient_id", "confidence", "decision", "reason", "tied_records"]
+    for pairwise_names in (32, 0):
+        got = patients.match_patients(inc, patient, pairwise_names=pairwise_names).select(*cols).collect()
+        assert sorted((tuple(r) for r in got), key=lambda r: r[0]) == want
+
+
+def test_deletion_variants_cover_short_and_empty_names(spark):
+    got = spark.createDataFrame([("abc",), ("a",), ("",)], "s string").select(
+        F.array_sort(patients.deletion_variants(F.col("s"), 2)).alias("v")).collect()
+    assert [r.v for r in got] == [["a", "ab", "abc", "ac", "b", "bc", "c"], ["", "a"], [""]]

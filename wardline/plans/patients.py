@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.functions import DEFAULT_AS_OF
+from pyspark.sql import functions as F
+
+from wardline.functions import DEFAULT_AS_OF, as_of_literal
 from wardline.operators import patients as ops
+from wardline.operators.common import latest_per_key
 from wardline.operators import reports
 from wardline.plans._io import tables
 from wardline.session import fresh_dir
@@ -62,6 +65,47 @@ def patient_match_pairs(spark: SparkSession, root: str) -> DataFrame:
     return ops.patient_match_pairs(patient)
 
 
+def match_patients(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 90) -> DataFrame:
+    """Registrations of the last ``days`` days before ``as_of``, each matched against the earlier register.
+
+    A registration is incoming when its latest version was created at or after the cutoff; every
+    other registration (including those without a creation time) is the register it is checked
+    against.
+    """
+    (patient,) = tables(spark, root, "patient")
+    latest = latest_per_key(patient, ["patient_id"], ["updated_at", "created_at"])
+    recent = F.coalesce(F.col("created_at") >= as_of_literal(as_of) - F.make_interval(days=F.lit(days)),
+                        F.lit(False))
+    incoming = latest.filter(recent).withColumnRenamed("patient_id", "incoming_id")
+    return ops.match_patients(incoming, latest.filter(~recent))
+
+
+MATCH_PATIENTS_SQL = f"""
+WITH {ops.PATIENT_KEYS_SQL},
+s AS (SELECT *, coalesce(created_at >= TIMESTAMP '{{as_of}}' - INTERVAL 90 DAY, false) AS recent FROM k),
+i AS (SELECT * FROM s WHERE recent), e AS (SELECT * FROM s WHERE NOT recent AND tenant_id IS NOT NULL),
+p AS (SELECT i.patient_id AS incoming_id, e.patient_id,
+             CASE WHEN i.cnic = e.cnic THEN 3
+                  WHEN i.mobile = e.mobile AND levenshtein(i.name, e.name) <= 2 THEN 2
+                  WHEN i.mobile = e.mobile OR i.gcnic = e.cnic OR e.gcnic = i.cnic THEN 1 END AS lvl,
+             CASE WHEN i.mobile = e.mobile THEN 0 ELSE 1 END AS r
+      FROM i JOIN e ON i.tenant_id = e.tenant_id),
+top AS (SELECT incoming_id, max(lvl) AS lvl FROM p WHERE lvl IS NOT NULL GROUP BY 1),
+best AS (SELECT p.incoming_id, p.lvl, min(p.patient_id) AS matched_patient_id,
+                arg_min(p.r, (p.patient_id, p.r)) AS r, count(*) AS n
+         FROM p JOIN top USING (incoming_id, lvl) GROUP BY 1, 2)
+SELECT i.patient_id AS incoming_id, i.tenant_id, b.matched_patient_id,
+       CAST(CASE b.lvl WHEN 3 THEN 1.00 WHEN 2 THEN 0.90 WHEN 1 THEN 0.60 ELSE 0.00 END AS DECIMAL(3,2))
+         AS confidence,
+       CASE WHEN b.lvl >= 2 AND b.n > 1 THEN 'ambiguous' WHEN b.lvl >= 2 THEN 'exact_match'
+            WHEN b.lvl = 1 THEN 'family_member' ELSE 'new_patient' END AS decision,
+       CASE b.lvl WHEN 3 THEN 'same_cnic' WHEN 2 THEN 'same_mobile_similar_name'
+            WHEN 1 THEN CASE b.r WHEN 0 THEN 'shared_mobile' ELSE 'guardian_cnic' END END AS reason,
+       CAST(CASE WHEN b.lvl >= 2 THEN b.n END AS INTEGER) AS tied_records
+FROM i LEFT JOIN best b ON b.incoming_id = i.patient_id
+"""
+
+
 def patient_relationships(spark: SparkSession, root: str) -> DataFrame:
     """Typed edges between patients: same national id, guardian to dependent, shared mobile."""
     (patient,) = tables(spark, root, "patient")
