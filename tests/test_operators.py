@@ -6,11 +6,12 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from wardline.functions import percent
 from wardline.operators import campaigns, maintenance, patients, pharmacy, purchasing, reports, tenants
-from wardline.operators.common import latest_per_key, ordered_number
+from wardline.operators.common import carry_forward, latest_per_key, next_in_order, ordered_number
 
 T = dt.datetime
 
@@ -375,3 +376,30 @@ def test_deletion_variants_cover_short_and_empty_names(spark):
     got = spark.createDataFrame([("abc",), ("a",), ("",)], "s string").select(
         F.array_sort(patients.deletion_variants(F.col("s"), 2)).alias("v")).collect()
     assert [r.v for r in got] == [["a", "ab", "abc", "ac", "b", "bc", "c"], ["", "a"], [""]]
+
+
+def _timeline(spark, seed: int):
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(200):
+        at = None if rnd.random() < 0.05 else T(2025, 1, 1) + dt.timedelta(hours=rnd.randrange(24 * 6))
+        value = rnd.randrange(100) if rnd.random() < 0.3 else None
+        rows.append((i, rnd.choice(["a", "b", None]), at, value))
+    return spark.createDataFrame(rows, "id int, g string, at timestamp_ntz, v int")
+
+
+def test_carry_forward_matches_a_whole_group_window(spark):
+    df = _timeline(spark, 3)
+    whole = Window.partitionBy("g").orderBy("at", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = df.select("id", F.last("v", ignorenulls=True).over(whole).alias("c")).collect()
+    got = carry_forward(df, ["g"], ["at", "id"], F.col("v"), F.to_date("at"), "c").select("id", "c").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_next_in_order_matches_a_whole_group_lead(spark):
+    df = _timeline(spark, 4)
+    whole = Window.partitionBy("g").orderBy("at", "id")
+    want = df.select("id", F.lead("at").over(whole).alias("n_at"), F.lead("v").over(whole).alias("n_v")).collect()
+    got = next_in_order(df, ["g"], ["at", "id"], {"n_at": F.col("at"), "n_v": F.col("v")}, F.to_date("at")) \
+        .select("id", "n_at", "n_v").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))

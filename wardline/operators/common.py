@@ -68,6 +68,75 @@ def ordered_number(
     return joined.withColumn(out, F.row_number().over(inner) + F.col("_off")).drop("_bucket", "_off")
 
 
+def _attach(b: DataFrame, per_bucket: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join per-(group, bucket) columns back onto rows, matching NULL keys to NULL keys."""
+    o = per_bucket.select(*[F.col(c).alias(f"_o_{c}") for c in keys],
+                          *[c for c in per_bucket.columns if c not in keys])
+    cond = F.lit(True)
+    for c in keys:
+        cond = cond & b[c].eqNullSafe(o[f"_o_{c}"])
+    return b.join(o, cond, "inner").drop(*[f"_o_{c}" for c in keys])
+
+
+def carry_forward(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence,
+    value: Column,
+    bucket: Column,
+    out: str,
+) -> DataFrame:
+    """Add ``out`` = the last non-NULL ``value`` among the group's rows up to and including this one.
+
+    An as-of lookup without sorting a group whole: each bucket's last value comes from an
+    aggregate, a small window over buckets carries it forward, and only one bucket's rows are
+    sorted together. ``bucket`` must not decrease along ``order_cols`` within a group.
+    """
+    group_cols = list(group_cols)
+    order = [_as_col(c).alias(f"_k{i}") for i, c in enumerate(order_cols)]
+    b = df.withColumns({"_bucket": bucket, "_v": value})
+    keys = group_cols + ["_bucket"]
+    lasts = b.groupBy(*keys).agg(
+        F.max_by("_v", F.when(F.col("_v").isNotNull(), F.struct(*order))).alias("_last"))
+    before = Window.partitionBy(*group_cols).orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    carried = lasts.select(*keys, F.last("_last", ignorenulls=True).over(before).alias("_carry"))
+    joined = _attach(b, carried, keys)
+    inner = Window.partitionBy(*keys).orderBy(*[_as_col(c) for c in order_cols]).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return joined.withColumn(out, F.coalesce(F.last("_v", ignorenulls=True).over(inner), F.col("_carry"))) \
+        .drop("_bucket", "_v", "_carry")
+
+
+def next_in_order(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence,
+    values: dict[str, Column],
+    bucket: Column,
+) -> DataFrame:
+    """Add each named expression of ``values`` as taken on the group's next row in order (NULL on the last).
+
+    A ``lead`` without sorting a group whole: inside a bucket the next row comes from a window over
+    that bucket; the last row of a bucket takes the first row of the next non-empty bucket, found
+    with a small window over per-bucket minima. ``bucket`` must not decrease along ``order_cols``.
+    """
+    group_cols = list(group_cols)
+    order = [_as_col(c).alias(f"_k{i}") for i, c in enumerate(order_cols)]
+    b = df.withColumns({"_bucket": bucket, "_first": F.struct(*order, *[v.alias(k) for k, v in values.items()])})
+    keys = group_cols + ["_bucket"]
+    firsts = b.groupBy(*keys).agg(F.min("_first").alias("_first"))
+    buckets = Window.partitionBy(*group_cols).orderBy(F.col("_bucket").asc_nulls_first())
+    following = firsts.select(*keys, F.lead("_first").over(buckets).alias("_next_first"))
+    joined = _attach(b.drop("_first"), following, keys)
+    inner = Window.partitionBy(*keys).orderBy(*[_as_col(c) for c in order_cols])
+    has_next = F.lead(F.lit(1)).over(inner).isNotNull()
+    return joined.withColumns({
+        k: F.when(has_next, F.lead(v).over(inner)).otherwise(F.col("_next_first").getField(k))
+        for k, v in values.items()
+    }).drop("_bucket", "_next_first")
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint ``df`` for broadcast only after counting it within ``max_rows``; otherwise leave the join shuffled."""
     n = df.limit(max_rows + 1).count()
