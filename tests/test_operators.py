@@ -403,3 +403,40 @@ def test_next_in_order_matches_a_whole_group_lead(spark):
     got = next_in_order(df, ["g"], ["at", "id"], {"n_at": F.col("at"), "n_v": F.col("v")}, F.to_date("at")) \
         .select("id", "n_at", "n_v").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_cascade_delete_follows_rows_reached_by_a_later_path(spark):
+    from wardline.sources.catalog import ForeignKey, TableSpec
+
+    def spec(name, ddl, pk, *fks):
+        return TableSpec(name=name, ddl=ddl, primary_key=pk, foreign_keys=fks)
+
+    # top -> a -> b and top -> c -> a: rows of a reached only through c must still take their b rows.
+    specs = {
+        "top": spec("top", "top_id string", ("top_id",)),
+        "c": spec("c", "c_id int, top_id string", ("c_id",), ForeignKey("c_top", ("top_id",), "top", ("top_id",), "CASCADE")),
+        "a": spec("a", "a_id int, top_id string, c_id int", ("a_id",),
+                  ForeignKey("a_top", ("top_id",), "top", ("top_id",), "CASCADE"),
+                  ForeignKey("a_c", ("c_id",), "c", ("c_id",), "CASCADE")),
+        "b": spec("b", "b_id int, a_id int", ("b_id",), ForeignKey("b_a", ("a_id",), "a", ("a_id",), "CASCADE")),
+    }
+    db = {
+        "top": spark.createDataFrame([("t1",), ("t2",)], specs["top"].ddl),
+        "c": spark.createDataFrame([(1, "t1"), (2, "t2")], specs["c"].ddl),
+        "a": spark.createDataFrame([(10, "t1", None), (11, "t2", 1), (12, "t2", 2), (None, "t2", 1)], specs["a"].ddl),
+        "b": spark.createDataFrame([(100, 10), (101, 11), (102, 12), (103, None)], specs["b"].ddl),
+    }
+    after, blocked = maintenance.cascade_delete(db, "top", db["top"].filter(F.col("top_id") == "t1"), specs)
+    assert blocked.count() == 0
+    assert sorted(r.a_id for r in after["a"].collect()) == [12]
+    assert sorted(r.b_id for r in after["b"].collect()) == [102, 103]
+    # A table referring to itself forms a cycle: the chain 1 <- 2 <- 3 <- (no id) goes with tenant t1.
+    specs["n"] = spec("n", "n_id int, top_id string, up_id int", ("n_id",),
+                      ForeignKey("n_top", ("top_id",), "top", ("top_id",), "CASCADE"),
+                      ForeignKey("n_up", ("up_id",), "n", ("n_id",), "CASCADE"))
+    db["n"] = spark.createDataFrame([(1, "t1", None), (2, "t2", 1), (3, "t2", 2), (4, "t2", None), (None, "t2", 3)],
+                                    specs["n"].ddl)
+    after, blocked = maintenance.cascade_delete(db, "top", db["top"].filter(F.col("top_id") == "t1"), specs)
+    assert blocked.count() == 0
+    assert [r.n_id for r in after["n"].collect()] == [4]
+    assert sorted(r.b_id for r in after["b"].collect()) == [102, 103]

@@ -8,7 +8,8 @@ overwrite a path they are reading.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,19 @@ from wardline.sources.catalog import CORE_TABLES, SPECS, ForeignKey, TableSpec
 GLOBAL_TABLES = ("subscription_plan",)
 
 
+def run_side_by_side(actions: Sequence[Callable[[], None]], parallel: int = 8) -> None:
+    """Run independent Spark actions (such as one write per table) as concurrent jobs.
+
+    Many tables of a database are small next to the cluster; submitting their writes together lets
+    the scheduler fill idle executors with the next table's tasks instead of running one job at a
+    time. Every action runs to its end; the first failure is raised afterwards.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(actions)))) as pool:
+        futures = [pool.submit(action) for action in actions]
+    for f in futures:
+        f.result()
+
+
 def tenant_scope(db: dict[str, DataFrame], tenant_ids) -> dict[str, DataFrame]:
     """Every tenant-owned table restricted to the given tenants; global tables pass through.
 
@@ -137,6 +151,67 @@ def _matches(child: DataFrame, fk: ForeignKey, parents: DataFrame) -> DataFrame:
     return child.join(keys, list(fk.columns), "left_semi")
 
 
+def _cascade_levels(specs: dict[str, TableSpec], root: str) -> list[list[str]] | None:
+    """Tables reached from ``root`` along CASCADE edges, by longest distance; None if they form a cycle."""
+    reach, todo = {root}, [root]
+    while todo:
+        for child, fk in _children(specs, todo.pop()):
+            if fk.on_delete == "CASCADE" and child not in reach:
+                reach.add(child)
+                todo.append(child)
+    parents = {n: {p for p in reach for c, fk in _children(specs, p) if c == n and fk.on_delete == "CASCADE"}
+               for n in reach}
+    levels, placed = [], set()
+    while len(placed) < len(reach):
+        level = sorted(n for n in reach - placed if parents[n] <= placed)
+        if not level:
+            return None
+        levels.append(level)
+        placed |= set(level)
+    return levels
+
+
+def _cascade_fixpoint(present: dict[str, TableSpec], db: dict[str, DataFrame], table: str, first: DataFrame,
+                      key_set) -> dict[str, DataFrame]:
+    """Deleted key sets when CASCADE edges form a cycle: a semi-naive fixpoint.
+
+    Each round follows the edges from the rows deleted in the previous round only, keeps the keys
+    not deleted before and checkpoints them; only the size of each new set reaches the driver.
+    """
+    def pk(name):
+        return list(present[name].primary_key)
+
+    deleted: dict[str, DataFrame] = {}
+    new = {table: first}
+    while new:
+        written: dict[str, tuple[DataFrame, int]] = {}
+
+        def materialize(name: str, keys: DataFrame) -> None:
+            keys = keys.checkpoint()
+            written[name] = (keys, keys.count())
+
+        run_side_by_side([lambda n=n, k=k: materialize(n, k) for n, k in new.items()])
+        found: dict[str, DataFrame] = {}
+        for name, (keys, n) in written.items():
+            if n == 0:
+                continue
+            deleted[name] = deleted[name].unionByName(keys) if name in deleted else keys
+            for child, fk in _children(present, name):
+                if fk.on_delete == "CASCADE":
+                    hit = key_set(child, _matches(db[child], fk, keys))
+                    found[child] = found[child].unionByName(hit) if child in found else hit
+        new = {}
+        for child, hit in found.items():
+            hit = hit.distinct()
+            if child in deleted:
+                # NULL keys match NULL keys here, so a row without a key is added once, not every round.
+                done = deleted[child].select(*[F.col(c).alias(f"_d_{c}") for c in pk(child)])
+                cond = reduce(lambda a, b: a & b, [hit[c].eqNullSafe(done[f"_d_{c}"]) for c in pk(child)])
+                hit = hit.join(done, cond, "left_anti")
+            new[child] = hit
+    return deleted
+
+
 def cascade_delete(db: dict[str, DataFrame], table: str, rows: DataFrame,
                    specs: dict[str, TableSpec] = SPECS) -> tuple[dict[str, DataFrame], DataFrame]:
     """Delete ``rows`` of ``table`` (matched on its primary key) and follow the foreign keys.
@@ -147,35 +222,54 @@ def cascade_delete(db: dict[str, DataFrame], table: str, rows: DataFrame,
     tables as semi-joins, and only the count of blocked references reaches the driver.
     """
     present = {n: s for n, s in specs.items() if n in db}
-    deleted: dict[str, DataFrame] = {table: db[table].join(
-        rows.select(*present[table].primary_key).distinct(), list(present[table].primary_key), "left_semi")}
-    frontier = [table]
-    seen_edges = set()
-    while frontier:
-        parent = frontier.pop(0)
-        for child, fk in _children(present, parent):
-            if fk.on_delete != "CASCADE" or (child, fk.name, parent) in seen_edges:
-                continue
-            seen_edges.add((child, fk.name, parent))
-            hit = _matches(db[child], fk, deleted[parent])
-            deleted[child] = hit if child not in deleted else deleted[child].unionByName(hit).distinct()
-            frontier.append(child)
 
     def pk(name):
         return list(present[name].primary_key)
 
-    # Materialize each deleted key set once (its key and the columns children refer to), so the
-    # survivors of every table read a small written set instead of replaying the cascade chain.
-    checkpoint_dir(db[table].sparkSession)
-    for name in list(deleted):
+    def key_set(name: str, df: DataFrame) -> DataFrame:
+        # A deleted row travels as its key and the columns its children refer to.
         needed = set(pk(name))
         for _, fk in _children(present, name):
             needed |= set(fk.parent_columns)
-        deleted[name] = deleted[name].select(*sorted(needed)).distinct().checkpoint()
+        return df.select(*sorted(needed)).distinct()
+
+    checkpoint_dir(db[table].sparkSession)
+    first = key_set(table, db[table].join(
+        rows.select(*present[table].primary_key).distinct(), list(present[table].primary_key), "left_semi"))
+    levels = _cascade_levels(present, table)
+    deleted: dict[str, DataFrame] = {}
+    if levels is not None:
+        # Acyclic: a table's deleted keys are final once every parent's are, so each set is built
+        # from its parents' written sets and checkpointed once; one level's tables run side by side.
+        for level in levels:
+            built = {}
+            for name in level:
+                parts = [first] if name == table else []
+                for parent in deleted:
+                    for child, fk in _children(present, parent):
+                        if child == name and fk.on_delete == "CASCADE":
+                            parts.append(key_set(name, _matches(db[name], fk, deleted[parent])))
+                built[name] = reduce(DataFrame.unionByName, parts).distinct()
+
+            def keep(name: str, keys: DataFrame) -> None:
+                deleted[name] = keys.checkpoint()
+
+            run_side_by_side([lambda n=n, k=k: keep(n, k) for n, k in built.items()])
+    else:
+        deleted = _cascade_fixpoint(present, db, table, first, key_set)
 
     def survivors(name):
+        # A row goes when it is a deleted root row or any CASCADE reference of it names a deleted
+        # parent, which also removes rows whose own key is NULL.
         df = db[name]
-        return df.join(deleted[name].select(*pk(name)), pk(name), "left_anti") if name in deleted else df
+        if name == table:
+            df = df.join(rows.select(*pk(name)).distinct(), pk(name), "left_anti")
+        for parent, keys in deleted.items():
+            for child, fk in _children(present, parent):
+                if child == name and fk.on_delete == "CASCADE":
+                    gone = keys.select(*[F.col(p).alias(c) for c, p in zip(fk.columns, fk.parent_columns)])
+                    df = df.join(gone.distinct(), list(fk.columns), "left_anti")
+        return df
 
     blocked_parts = []
     nulls: dict[str, list[ForeignKey]] = {}
@@ -272,8 +366,8 @@ def copy_database(spark: SparkSession, db: dict[str, DataFrame], target_root: st
     taken = [n for n in db if _exists(spark, f"{base}/{n}")]
     if taken:
         raise FileExistsError(f"target {target!r} already holds tables: {', '.join(sorted(taken))}")
-    for name, df in db.items():
-        df.write.mode("errorifexists").parquet(f"{base}/{name}")
+    run_side_by_side([lambda df=df, name=name: df.write.mode("errorifexists").parquet(f"{base}/{name}")
+                      for name, df in db.items()])
     parts = [spark.read.parquet(f"{base}/{n}").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(n).alias("table_name"), "rows") for n in db]
     return reduce(DataFrame.unionByName, parts)
@@ -301,9 +395,12 @@ def export_snapshot(spark: SparkSession, db: dict[str, DataFrame], root: str, as
     folder = f"{root.rstrip('/')}/{name}"
     if _exists(spark, f"{folder}/_manifest"):
         raise FileExistsError(f"snapshot {folder} already exists")
+    run_side_by_side([
+        lambda df=df, table=table: df.write.mode("errorifexists").option("compression", compression).parquet(
+            f"{folder}/{table}")
+        for table, df in db.items()])
     parts = []
-    for table, df in db.items():
-        df.write.mode("errorifexists").option("compression", compression).parquet(f"{folder}/{table}")
+    for table in db:
         written = spark.read.parquet(f"{folder}/{table}")
         parts.append(written.agg(F.count(F.lit(1)).alias("rows"), table_checksum(written).alias("checksum"))
                      .select(F.lit(table).alias("table_name"), F.lit(name).alias("snapshot"), "rows", "checksum"))
@@ -357,10 +454,12 @@ def tenant_backup(db: dict[str, DataFrame], tenant: DataFrame, root: str, as_of,
     spark = tenant.sparkSession
     active = tenant.filter(F.col("tenant_status") == "active").select("tenant_id").distinct()
     folder = f"{root.rstrip('/')}/{snapshot_name(as_of)}"
+    run_side_by_side([
+        lambda name=name: db[name].join(active, "tenant_id", "left_semi").write.mode("errorifexists")
+        .partitionBy("tenant_id").parquet(f"{folder}/{name}")
+        for name in tables])
     parts = []
     for name in tables:
-        rows = db[name].join(active, "tenant_id", "left_semi")
-        rows.write.mode("errorifexists").partitionBy("tenant_id").parquet(f"{folder}/{name}")
         counts = spark.read.parquet(f"{folder}/{name}").groupBy("tenant_id").agg(F.count(F.lit(1)).alias("rows"))
         parts.append(active.join(counts, "tenant_id", "left").select(
             "tenant_id", F.lit(name).alias("table_name"), F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),

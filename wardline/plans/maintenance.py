@@ -168,15 +168,17 @@ def tenant_offboarding(spark: SparkSession, root: str, tenant_id: str | None = N
         tenant_id = db["tenant"].filter(F.col("tenant_status") == "inactive").agg(F.min("tenant_id")).first()[0]
     base = out or fresh_dir(spark, "offboarding")
     leaving = db["tenant"].filter(F.col("tenant_id") == tenant_id).select("tenant_id")
-    for name, df in db.items():
-        if "tenant_id" in df.columns and name not in ops.GLOBAL_TABLES:
-            df.filter(F.col("tenant_id") == tenant_id).write.mode("errorifexists").parquet(f"{base}/backup/{name}")
+    ops.run_side_by_side([
+        lambda df=df, name=name: df.filter(F.col("tenant_id") == tenant_id).write.mode("errorifexists").parquet(
+            f"{base}/backup/{name}")
+        for name, df in db.items() if "tenant_id" in df.columns and name not in ops.GLOBAL_TABLES])
     after, blocked = ops.cascade_delete(db, "tenant", leaving)
     if blocked.limit(1).count() > 0:
         raise RuntimeError(f"offboarding of {tenant_id} is blocked by restricting references")
+    ops.run_side_by_side([lambda df=df, name=name: df.write.mode("errorifexists").parquet(f"{base}/tables/{name}")
+                          for name, df in after.items()])
     parts = []
-    for name, df in after.items():
-        df.write.mode("errorifexists").parquet(f"{base}/tables/{name}")
+    for name in after:
         kept = spark.read.parquet(f"{base}/tables/{name}")
         parts.append((name, "rows_kept", kept))
         if "tenant_id" in kept.columns and name not in ops.GLOBAL_TABLES:
