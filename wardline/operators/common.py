@@ -137,6 +137,16 @@ def next_in_order(
     }).drop("_bucket", "_next_first")
 
 
+def rebalanced(df: DataFrame, *cols: str) -> DataFrame:
+    """``df`` redistributed by ``cols`` ahead of a write partitioned by them.
+
+    Without it every task writes one file per partition value it holds (tasks x values files).
+    The rebalance lets adaptive execution size the tasks and split a value holding many rows,
+    so each folder gets a few full files and no task writes a hot tenant alone.
+    """
+    return df.hint("rebalance", *cols)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint ``df`` for broadcast only after counting it within ``max_rows``; otherwise leave the join shuffled."""
     n = df.limit(max_rows + 1).count()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from wardline.functions import as_of_literal, canon_lower, canon_upper
-from wardline.operators.common import latest_per_key, ordered_number
+from wardline.operators.common import latest_per_key, ordered_number, rebalanced
 from wardline.session import checkpoint_dir
 from wardline.sources.catalog import CORE_TABLES, SPECS, ForeignKey, TableSpec
 
@@ -455,8 +455,8 @@ def tenant_backup(db: dict[str, DataFrame], tenant: DataFrame, root: str, as_of,
     active = tenant.filter(F.col("tenant_status") == "active").select("tenant_id").distinct()
     folder = f"{root.rstrip('/')}/{snapshot_name(as_of)}"
     run_side_by_side([
-        lambda name=name: db[name].join(active, "tenant_id", "left_semi").write.mode("errorifexists")
-        .partitionBy("tenant_id").parquet(f"{folder}/{name}")
+        lambda name=name: rebalanced(db[name].join(active, "tenant_id", "left_semi"), "tenant_id").write
+        .mode("errorifexists").partitionBy("tenant_id").parquet(f"{folder}/{name}")
         for name in tables])
     parts = []
     for name in tables:
@@ -524,7 +524,7 @@ def merge_latest_into(spark: SparkSession, feed: DataFrame, path: str, key: str,
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        merged.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        rebalanced(merged, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return spark.read.parquet(path).select(*feed.columns)
@@ -533,7 +533,7 @@ def merge_latest_into(spark: SparkSession, feed: DataFrame, path: str, key: str,
 def write_clean_slips(raw: DataFrame, clean_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Write the clean slip table (partitioned by tenant) and the quarantine table; rerunning replaces both."""
     clean, bad = clean_slips(raw)
-    clean.write.mode("overwrite").partitionBy("tenant_id").parquet(clean_path)
+    rebalanced(clean, "tenant_id").write.mode("overwrite").partitionBy("tenant_id").parquet(clean_path)
     bad.write.mode("overwrite").parquet(quarantine_path)
     spark = raw.sparkSession
     return spark.read.parquet(clean_path).select(*clean.columns), spark.read.parquet(quarantine_path)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from wardline.functions import DEFAULT_AS_OF, as_of_literal
 from wardline.operators import patients as ops
-from wardline.operators.common import latest_per_key
 from wardline.operators import reports
+from wardline.operators.common import latest_per_key, rebalanced
 from wardline.plans._io import tables
 from wardline.session import fresh_dir
 
@@ -36,7 +36,8 @@ def flag_readmissions(spark: SparkSession, root: str, days: int = 30, out: str |
     flags = ops.readmission_flags(slip, bill, days)
     flags = flags.checkpoint()
     path = out or fresh_dir(spark, "slip_flagged")
-    ops.apply_readmission_flags(slip, flags).write.mode("errorifexists").partitionBy("tenant_id").parquet(path)
+    rebalanced(ops.apply_readmission_flags(slip, flags), "tenant_id").write.mode("errorifexists").partitionBy(
+        "tenant_id").parquet(path)
     return flags
 
 
@@ -46,7 +47,8 @@ def readmission_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, day
     slip, bill = tables(spark, root, "slip", "bill")
     base = out or fresh_dir(spark, "readmission_refresh")
     flags = ops.readmission_flags(slip, bill, days)
-    ops.apply_readmission_flags(slip, flags).write.mode("errorifexists").partitionBy("tenant_id").parquet(
+    rebalanced(ops.apply_readmission_flags(slip, flags), "tenant_id").write.mode("errorifexists").partitionBy(
+        "tenant_id").parquet(
         f"{base}/slip")
     flagged = spark.read.parquet(f"{base}/slip")
     reports.daily_readmission_summary(flagged, as_of).write.mode("errorifexists").parquet(f"{base}/summary")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardline.functions import DEFAULT_AS_OF
 from wardline.operators import pharmacy as ops
 from wardline.operators import reports
+from wardline.operators.common import rebalanced
 from wardline.plans._io import tables
 from wardline.session import fresh_dir, output_root
 
@@ -58,7 +59,7 @@ def roll_stock(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | N
     allocations = ops.fifo_allocate(stock, ops.dispensing_requests(dispensing), as_of)
     rolled = ops.roll_stock(stock, allocations, as_of)
     path = out or fresh_dir(spark, "pharmacy_stock")
-    rolled.write.mode("errorifexists").partitionBy("tenant_id").parquet(path)
+    rebalanced(rolled, "tenant_id").write.mode("errorifexists").partitionBy("tenant_id").parquet(path)
     return ops.roll_stock_report(spark.read.parquet(path))
 
 
@@ -93,7 +94,7 @@ def pharmacy_daily_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     }
     parts = []
     for name in PHARMACY_REPORTS:
-        built[name].write.mode("overwrite").partitionBy("tenant_id").parquet(f"{base}/{name}")
+        rebalanced(built[name], "tenant_id").write.mode("overwrite").partitionBy("tenant_id").parquet(f"{base}/{name}")
         parts.append(spark.read.parquet(f"{base}/{name}").agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(name).alias("report"), "rows"))
     out_df = parts[0]

@@ -7,6 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.operators.common import rebalanced
 from wardline.session import checkpoint_dir, output_root
 
 
@@ -29,8 +30,10 @@ def replace_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").partitionBy("batch_id", *partition_cols).parquet(path))
+        rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if partition_cols:
+            rows = rebalanced(rows, *partition_cols)
+        rows.write.mode("overwrite").partitionBy("batch_id", *partition_cols).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
