@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -366,11 +366,25 @@ def copy_database(spark: SparkSession, db: dict[str, DataFrame], target_root: st
     taken = [n for n in db if _exists(spark, f"{base}/{n}")]
     if taken:
         raise FileExistsError(f"target {target!r} already holds tables: {', '.join(sorted(taken))}")
-    run_side_by_side([lambda df=df, name=name: df.write.mode("errorifexists").parquet(f"{base}/{name}")
-                      for name, df in db.items()])
-    parts = [spark.read.parquet(f"{base}/{n}").agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(n).alias("table_name"), "rows") for n in db]
-    return reduce(DataFrame.unionByName, parts)
+    written = write_observed(db, lambda name, df: df.write.mode("errorifexists").parquet(f"{base}/{name}"))
+    return spark.createDataFrame([(n, written[n]["rows"]) for n in db], "table_name string, rows bigint")
+
+
+def write_observed(db: dict[str, DataFrame], write: Callable[[str, DataFrame], None]
+                   ) -> dict[str, dict[str, object]]:
+    """Write every table with ``write(name, df)`` side by side; per table the rows and checksum written.
+
+    Both figures are metrics observed on the rows as the write passes them, so no table is read a
+    second time to count it. Only these two numbers per table reach the driver.
+    """
+    seen: dict[str, Observation] = {}
+
+    def one(name: str, df: DataFrame) -> None:
+        seen[name] = Observation(f"written_{name}")
+        write(name, df.observe(seen[name], F.count(F.lit(1)).alias("rows"), table_checksum(df).alias("checksum")))
+
+    run_side_by_side([lambda n=n, d=d: one(n, d) for n, d in db.items()])
+    return {name: obs.get for name, obs in seen.items()}
 
 
 def table_checksum(df: DataFrame) -> F.Column:
@@ -395,16 +409,11 @@ def export_snapshot(spark: SparkSession, db: dict[str, DataFrame], root: str, as
     folder = f"{root.rstrip('/')}/{name}"
     if _exists(spark, f"{folder}/_manifest"):
         raise FileExistsError(f"snapshot {folder} already exists")
-    run_side_by_side([
-        lambda df=df, table=table: df.write.mode("errorifexists").option("compression", compression).parquet(
-            f"{folder}/{table}")
-        for table, df in db.items()])
-    parts = []
-    for table in db:
-        written = spark.read.parquet(f"{folder}/{table}")
-        parts.append(written.agg(F.count(F.lit(1)).alias("rows"), table_checksum(written).alias("checksum"))
-                     .select(F.lit(table).alias("table_name"), F.lit(name).alias("snapshot"), "rows", "checksum"))
-    manifest = reduce(DataFrame.unionByName, parts)
+    written = write_observed(db, lambda table, df: df.write.mode("errorifexists").option(
+        "compression", compression).parquet(f"{folder}/{table}"))
+    manifest = spark.createDataFrame(
+        [(t, name, written[t]["rows"], written[t]["checksum"]) for t in db],
+        "table_name string, snapshot string, rows bigint, checksum string")
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/_manifest")
     return spark.read.parquet(f"{folder}/_manifest")
 
