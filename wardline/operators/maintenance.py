@@ -370,18 +370,24 @@ def copy_database(spark: SparkSession, db: dict[str, DataFrame], target_root: st
     return spark.createDataFrame([(n, written[n]["rows"]) for n in db], "table_name string, rows bigint")
 
 
-def write_observed(db: dict[str, DataFrame], write: Callable[[str, DataFrame], None]
+def rows_and_checksum(name: str, df: DataFrame) -> list[F.Column]:
+    return [F.count(F.lit(1)).alias("rows"), table_checksum(df).alias("checksum")]
+
+
+def write_observed(db: dict[str, DataFrame], write: Callable[[str, DataFrame], None],
+                   metrics: Callable[[str, DataFrame], list[F.Column]] = rows_and_checksum
                    ) -> dict[str, dict[str, object]]:
-    """Write every table with ``write(name, df)`` side by side; per table the rows and checksum written.
+    """Write every table with ``write(name, df)`` side by side; per table the ``metrics`` of the rows written.
 
-    Both figures are metrics observed on the rows as the write passes them, so no table is read a
-    second time to count it. Only these two numbers per table reach the driver.
+    The figures (by default row count and checksum) are aggregates observed on the rows as the
+    write passes them, so no table is read a second time to count it. Only these few numbers per
+    table reach the driver.
     """
     seen: dict[str, Observation] = {}
 
     def one(name: str, df: DataFrame) -> None:
         seen[name] = Observation(f"written_{name}")
-        write(name, df.observe(seen[name], F.count(F.lit(1)).alias("rows"), table_checksum(df).alias("checksum")))
+        write(name, df.observe(seen[name], *metrics(name, df)))
 
     run_side_by_side([lambda n=n, d=d: one(n, d) for n, d in db.items()])
     return {name: obs.get for name, obs in seen.items()}

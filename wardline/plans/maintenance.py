@@ -168,25 +168,25 @@ def tenant_offboarding(spark: SparkSession, root: str, tenant_id: str | None = N
         tenant_id = db["tenant"].filter(F.col("tenant_status") == "inactive").agg(F.min("tenant_id")).first()[0]
     base = out or fresh_dir(spark, "offboarding")
     leaving = db["tenant"].filter(F.col("tenant_id") == tenant_id).select("tenant_id")
-    ops.run_side_by_side([
-        lambda df=df, name=name: df.filter(F.col("tenant_id") == tenant_id).write.mode("errorifexists").parquet(
-            f"{base}/backup/{name}")
-        for name, df in db.items() if "tenant_id" in df.columns and name not in ops.GLOBAL_TABLES])
+    owned = {name: df for name, df in db.items() if "tenant_id" in df.columns and name not in ops.GLOBAL_TABLES}
+    backed = ops.write_observed(
+        {name: df.filter(F.col("tenant_id") == tenant_id) for name, df in owned.items()},
+        lambda name, df: df.write.mode("errorifexists").parquet(f"{base}/backup/{name}"),
+        lambda name, df: [F.count(F.lit(1)).alias("rows")])
     after, blocked = ops.cascade_delete(db, "tenant", leaving)
     if blocked.limit(1).count() > 0:
         raise RuntimeError(f"offboarding of {tenant_id} is blocked by restricting references")
-    ops.run_side_by_side([lambda df=df, name=name: df.write.mode("errorifexists").parquet(f"{base}/tables/{name}")
-                          for name, df in after.items()])
-    parts = []
-    for name in after:
-        kept = spark.read.parquet(f"{base}/tables/{name}")
-        parts.append((name, "rows_kept", kept))
-        if "tenant_id" in kept.columns and name not in ops.GLOBAL_TABLES:
-            parts.append((name, "backed_up", spark.read.parquet(f"{base}/backup/{name}")))
-            parts.append((name, "tenant_rows_left", kept.filter(F.col("tenant_id") == tenant_id)))
-    log = _measures(parts, ["backed_up", "tenant_rows_left", "rows_kept"])
-    return log.select("table_name", F.lit(tenant_id).alias("tenant_id"), "backed_up", "tenant_rows_left",
-                      "rows_kept")
+
+    def kept_metrics(name: str, df: DataFrame) -> list[F.Column]:
+        left = F.count_if(F.col("tenant_id") == tenant_id) if name in owned else F.lit(0).cast("bigint")
+        return [F.count(F.lit(1)).alias("rows"), left.alias("left")]
+
+    kept = ops.write_observed(after, lambda name, df: df.write.mode("errorifexists").parquet(
+        f"{base}/tables/{name}"), kept_metrics)
+    rows = [(name, tenant_id, backed[name]["rows"] if name in backed else 0, kept[name]["left"], kept[name]["rows"])
+            for name in after]
+    return spark.createDataFrame(rows, "table_name string, tenant_id string, backed_up bigint, "
+                                       "tenant_rows_left bigint, rows_kept bigint")
 
 
 def bill_merge_latest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
