@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from wardline.functions import percent
-from wardline.operators import campaigns, maintenance, patients, pharmacy, purchasing, reports, tenants
+from wardline.operators import billing, campaigns, maintenance, patients, pharmacy, purchasing, reports, tenants
 from wardline.operators.common import carry_forward, latest_per_key, next_in_order, ordered_number
 
 T = dt.datetime
@@ -440,3 +440,52 @@ def test_cascade_delete_follows_rows_reached_by_a_later_path(spark):
     assert blocked.count() == 0
     assert [r.n_id for r in after["n"].collect()] == [4]
     assert sorted(r.b_id for r in after["b"].collect()) == [102, 103]
+
+
+def test_taxes_match_a_sequential_calculation(spark):
+    from decimal import ROUND_HALF_UP
+
+    rnd = random.Random(8)
+    depts = ["OPD", "LAB", None]
+    invoices = [(i, rnd.choice(["t1", "t2"]), rnd.choice(["OPD", "INDOOR", "LAB"]),
+                 Decimal(rnd.randrange(0, 500000)) / 100, rnd.choice(depts), rnd.choice(["consultant", "resident"]),
+                 dt.date(2025, rnd.randint(1, 12), rnd.randint(1, 28))) for i in range(60)]
+    slip_types = [("t1", "OPD", 1), ("t1", "INDOOR", 1), ("t1", "LAB", 0), ("t2", "OPD", 1), ("t2", "LAB", 1)]
+    rules = []
+    for k in range(12):
+        above = None if rnd.random() < 0.5 else Decimal(rnd.randrange(0, 2000))
+        below = None if rnd.random() < 0.5 else Decimal(rnd.randrange(1000, 5000))
+        start = None if rnd.random() < 0.5 else dt.date(2025, rnd.randint(1, 6), 1)
+        end = None if rnd.random() < 0.5 else dt.date(2025, rnd.randint(6, 12), 1)
+        rules.append((rnd.choice(["t1", "t2"]), 100 + k, f"TX{k}", Decimal(rnd.randrange(1, 2000)) / 100,
+                      rnd.randint(0, 1), rnd.randint(1, 4), rnd.choice(["*", "OPD", "INDOOR", "LAB"]), above, below,
+                      rnd.choice(depts), rnd.choice([None, "consultant"]), start, end, rnd.choice([1, 1, 0])))
+    inv = spark.createDataFrame(invoices, "invoice_id int, tenant_id string, slip_type string, subtotal decimal(12,2), "
+                                          "department string, doctor_type string, invoice_date date")
+    st = spark.createDataFrame(slip_types, "tenant_id string, slip_type_name string, enable_tax int")
+    ts = spark.createDataFrame(rules, "tenant_id string, tax_id bigint, tax_code string, tax_percentage decimal(5,2), "
+                                      "is_compound int, calculation_order int, apply_to_slip_type string, "
+                                      "applies_above_amount decimal(12,2), applies_below_amount decimal(12,2), "
+                                      "department_specific string, doctor_type_specific string, effective_from date, "
+                                      "effective_to date, tax_status int")
+    matched = billing.match_tax_rules(inv, st, ts)
+    got = {r.invoice_id: (r.net, r.tax, r.gross, [(x.tax_code, x.tax_amount) for x in r.tax_details])
+           for r in billing.compute_taxes(inv, matched).collect()}
+
+    enabled = {(t, s) for t, s, e in slip_types if e == 1}
+    cent = Decimal("0.01")
+    for iid, tenant, stype, sub, dept, doc, day in invoices:
+        mine = sorted(
+            (r for r in rules
+             if r[0] == tenant and r[13] == 1 and (tenant, stype) in enabled and r[6] in ("*", stype)
+             and (r[7] is None or sub > r[7]) and (r[8] is None or sub <= r[8])
+             and (r[9] is None or r[9] == dept) and (r[10] is None or r[10] == doc)
+             and (r[11] is None or day >= r[11]) and (r[12] is None or day <= r[12])),
+            key=lambda r: (r[5], r[1]))
+        tax, lines = Decimal("0.00"), []
+        for r in mine:
+            amount = ((sub + tax if r[4] == 1 else sub) * r[3] / 100).quantize(cent, ROUND_HALF_UP)
+            tax += amount
+            lines.append((r[2], amount))
+        assert got[iid] == (sub, tax, sub + tax, lines)
+    assert sum(len(v[3]) >= 2 for v in got.values()) >= 3
