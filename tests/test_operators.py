@@ -452,14 +452,15 @@ def test_taxes_match_a_sequential_calculation(spark):
                  dt.date(2025, rnd.randint(1, 12), rnd.randint(1, 28))) for i in range(60)]
     slip_types = [("t1", "OPD", 1), ("t1", "INDOOR", 1), ("t1", "LAB", 0), ("t2", "OPD", 1), ("t2", "LAB", 1)]
     rules = []
-    for k in range(12):
-        above = None if rnd.random() < 0.5 else Decimal(rnd.randrange(0, 2000))
-        below = None if rnd.random() < 0.5 else Decimal(rnd.randrange(1000, 5000))
-        start = None if rnd.random() < 0.5 else dt.date(2025, rnd.randint(1, 6), 1)
-        end = None if rnd.random() < 0.5 else dt.date(2025, rnd.randint(6, 12), 1)
+    for k in range(24):
+        above = None if rnd.random() < 0.7 else Decimal(rnd.randrange(0, 2000))
+        below = None if rnd.random() < 0.7 else Decimal(rnd.randrange(1000, 5000))
+        start = None if rnd.random() < 0.7 else dt.date(2025, rnd.randint(1, 6), 1)
+        end = None if rnd.random() < 0.7 else dt.date(2025, rnd.randint(6, 12), 1)
         rules.append((rnd.choice(["t1", "t2"]), 100 + k, f"TX{k}", Decimal(rnd.randrange(1, 2000)) / 100,
-                      rnd.randint(0, 1), rnd.randint(1, 4), rnd.choice(["*", "OPD", "INDOOR", "LAB"]), above, below,
-                      rnd.choice(depts), rnd.choice([None, "consultant"]), start, end, rnd.choice([1, 1, 0])))
+                      rnd.randint(0, 1), rnd.randint(1, 4), rnd.choice(["*", "*", "OPD", "INDOOR", "LAB"]), above,
+                      below, rnd.choice([None, None, "OPD", "LAB"]), rnd.choice([None, None, "consultant"]), start,
+                      end, 0 if rnd.random() < 0.15 else 1))
     inv = spark.createDataFrame(invoices, "invoice_id int, tenant_id string, slip_type string, subtotal decimal(12,2), "
                                           "department string, doctor_type string, invoice_date date")
     st = spark.createDataFrame(slip_types, "tenant_id string, slip_type_name string, enable_tax int")
