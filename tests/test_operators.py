@@ -490,3 +490,19 @@ def test_taxes_match_a_sequential_calculation(spark):
             lines.append((r[2], amount))
         assert got[iid] == (sub, tax, sub + tax, lines)
     assert sum(len(v[3]) >= 2 for v in got.values()) >= 3
+
+
+def test_json_snapshot_restores_exact_types_and_rows(spark, tmp_path):
+    rows = [(1, Decimal("12.30"), T(2025, 3, 1, 8, 30, 15, 123456), dt.date(2025, 2, 28), "naïve ✓", 0.1, None),
+            (2, None, None, None, None, None, [1, 2]), (2, None, None, None, None, None, [1, 2])]
+    odd = spark.createDataFrame(rows, "id bigint, amount decimal(10,2), at timestamp_ntz, day date, note string, "
+                                      "ratio double, tags array<int>")
+    db = {"odd": odd, "empty": odd.limit(0)}
+    manifest = maintenance.export_snapshot(spark, db, str(tmp_path), "2026-01-01 00:00:00", fmt="json")
+    assert manifest.columns == ["table_name", "snapshot", "rows", "checksum"]
+    assert sorted((r.table_name, r.rows) for r in manifest.collect()) == [("empty", 0), ("odd", 3)]
+    assert list((tmp_path / "20260101_000000" / "odd").glob("*.json.gz"))
+    tables, check = maintenance.restore_snapshot(spark, str(tmp_path / "20260101_000000"), {})
+    assert all(r.ok for r in check.collect())
+    assert tables["odd"].schema == odd.schema
+    assert sorted(map(str, tables["odd"].collect())) == sorted(map(str, odd.collect()))

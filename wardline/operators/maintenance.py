@@ -7,6 +7,7 @@ overwrite a path they are reading.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -14,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from wardline.functions import as_of_literal, canon_lower, canon_upper
@@ -404,24 +406,37 @@ def snapshot_name(as_of) -> str:
     return stamp[:15]
 
 
+SNAPSHOT_FORMATS = {"parquet": "zstd", "json": "gzip"}  # format -> default compression
+# Text snapshots keep timestamps to the microsecond (the JSON default stops at milliseconds).
+JSON_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def export_snapshot(spark: SparkSession, db: dict[str, DataFrame], root: str, as_of,
-                    compression: str = "zstd") -> DataFrame:
+                    compression: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Write every table compressed under ``root/<yyyyMMdd_HHmmss>`` and a manifest last.
 
-    The manifest holds per table its row count and an order-independent checksum. An existing
-    snapshot folder is never overwritten (``FileExistsError``).
+    ``fmt`` is ``parquet`` (zstd by default) or ``json`` (gzip by default, one JSON object per
+    line). The manifest holds per table its row count, an order-independent checksum, the format
+    and the table's exact schema, so text exports read back to the same types. Counts and
+    checksums are observed while writing. Returns the manifest's table name, snapshot, rows and
+    checksum. An existing snapshot folder is never overwritten (``FileExistsError``).
     """
+    if fmt not in SNAPSHOT_FORMATS:
+        raise ValueError(f"unknown snapshot format {fmt!r}; use one of {sorted(SNAPSHOT_FORMATS)}")
+    codec = compression or SNAPSHOT_FORMATS[fmt]
     name = snapshot_name(as_of)
     folder = f"{root.rstrip('/')}/{name}"
     if _exists(spark, f"{folder}/_manifest"):
         raise FileExistsError(f"snapshot {folder} already exists")
-    written = write_observed(db, lambda table, df: df.write.mode("errorifexists").option(
-        "compression", compression).parquet(f"{folder}/{table}"))
+    options = {"compression": codec, **(JSON_TIME_OPTIONS if fmt == "json" else {})}
+    written = write_observed(db, lambda table, df: df.write.mode("errorifexists").options(**options).format(
+        fmt).save(f"{folder}/{table}"))
     manifest = spark.createDataFrame(
-        [(t, name, written[t]["rows"], written[t]["checksum"]) for t in db],
-        "table_name string, snapshot string, rows bigint, checksum string")
+        [(t, name, written[t]["rows"], written[t]["checksum"], fmt, db[t].schema.json()) for t in db],
+        "table_name string, snapshot string, rows bigint, checksum string, format string, schema_json string")
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/_manifest")
-    return spark.read.parquet(f"{folder}/_manifest")
+    return spark.read.parquet(f"{folder}/_manifest").select("table_name", "snapshot", "rows", "checksum")
 
 
 def restore_snapshot(spark: SparkSession, folder: str, specs: dict[str, TableSpec] = SPECS
@@ -430,17 +445,25 @@ def restore_snapshot(spark: SparkSession, folder: str, specs: dict[str, TableSpe
 
     Returns (tables, check) where check has per manifest table the manifest count, the count
     read and ``ok`` (counts and recomputed checksum equal). A missing table reads as NULL, not ok.
+    JSON tables are read with the schema the manifest recorded, never by inference.
     """
     manifest = spark.read.parquet(f"{folder.rstrip('/')}/_manifest")
-    names = [r["table_name"] for r in manifest.select("table_name").collect()]
+    described = "format" in manifest.columns
+    listing = manifest.select("table_name", *(["format", "schema_json"] if described else [])).collect()
     tables, parts = {}, []
-    for n in names:
+    for entry in listing:
+        n = entry["table_name"]
         path = f"{folder.rstrip('/')}/{n}"
-        if not _exists(spark, path):
+        try:
+            if described and entry["format"] == "json":
+                df = spark.read.schema(T.StructType.fromJson(json.loads(entry["schema_json"]))).options(
+                    **JSON_TIME_OPTIONS).json(path)
+            else:
+                df = spark.read.parquet(path)
+        except AnalysisException:
             parts.append(spark.range(1).select(F.lit(n).alias("table_name"), F.lit(None).cast("bigint")
                                                .alias("rows_read"), F.lit(None).cast("string").alias("_sum")))
             continue
-        df = spark.read.parquet(path)
         if n in specs:
             declared = {f.name: f.dataType for f in specs[n].schema.fields}
             df = df.select(*[F.col(c).cast(declared[c]).alias(c) if c in declared and df.schema[c].dataType !=

@@ -127,21 +127,22 @@ def copy_database(spark: SparkSession, root: str, target: str = "hospital_copy",
     return ops.copy_database(spark, _db(spark, root), target_root or fresh_dir(spark, "databases"), target)
 
 
-def export_snapshot(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, snapshot_root: str | None = None
-                    ) -> DataFrame:
-    """Compressed full export of every table under a folder named by ``as_of``, with its manifest."""
-    return ops.export_snapshot(spark, _db(spark, root), snapshot_root or fresh_dir(spark, "snapshots"), as_of)
+def export_snapshot(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, snapshot_root: str | None = None,
+                    fmt: str = "parquet") -> DataFrame:
+    """Compressed full export of every table (Parquet or gzip JSON) under a folder named by ``as_of``."""
+    return ops.export_snapshot(spark, _db(spark, root), snapshot_root or fresh_dir(spark, "snapshots"), as_of,
+                               fmt=fmt)
 
 
-def restore_snapshot(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, folder: str | None = None
-                     ) -> DataFrame:
+def restore_snapshot(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, folder: str | None = None,
+                     fmt: str = "parquet") -> DataFrame:
     """Read a snapshot back with declared types and check it against its manifest.
 
     Without ``folder``, a snapshot of ``root`` is exported first to a new folder and then restored.
     """
     if folder is None:
         base = fresh_dir(spark, "snapshots")
-        ops.export_snapshot(spark, _db(spark, root), base, as_of)
+        ops.export_snapshot(spark, _db(spark, root), base, as_of, fmt=fmt)
         folder = f"{base}/{ops.snapshot_name(as_of)}"
     _, check = ops.restore_snapshot(spark, folder, SPECS)
     return check
