@@ -506,3 +506,24 @@ def test_json_snapshot_restores_exact_types_and_rows(spark, tmp_path):
     assert all(r.ok for r in check.collect())
     assert tables["odd"].schema == odd.schema
     assert sorted(map(str, tables["odd"].collect())) == sorted(map(str, odd.collect()))
+
+
+def test_cascade_rekey_follows_composite_references_once(spark):
+    tenant = spark.createDataFrame([("t1",), ("t2",)], "tenant_id string")
+    medicine = spark.createDataFrame([("t1", 1), ("t2", 1), ("t2", 2)], "tenant_id string, medicine_id bigint")
+    stock = spark.createDataFrame([(10, "t1", 1), (11, "t2", 2)], "stock_id bigint, tenant_id string, medicine_id bigint")
+    disp = spark.createDataFrame([(20, "t2", 1)], "dispensing_id bigint, tenant_id string, medicine_id bigint")
+    db = {"tenant": tenant, "medicine": medicine, "pharmacy_stock": stock, "pharmacy_dispensing": disp}
+    # A chain of renames applies once per column, never twice along two paths.
+    ids = spark.createDataFrame([("t1", "t2"), ("t2", "t3")], "old string, new string")
+    after, blocked = maintenance.cascade_rekey(db, "tenant", "tenant_id", ids)
+    assert blocked.count() == 0
+    assert sorted(r.tenant_id for r in after["tenant"].collect()) == ["t2", "t3"]
+    assert sorted(tuple(r) for r in after["medicine"].collect()) == [("t2", 1), ("t3", 1), ("t3", 2)]
+    assert sorted(tuple(r) for r in after["pharmacy_stock"].collect()) == [(10, "t2", 1), (11, "t3", 2)]
+    assert [tuple(r) for r in after["pharmacy_dispensing"].collect()] == [(20, "t3", 1)]
+    meds = spark.createDataFrame([(1, 100)], "old bigint, new bigint")
+    after, blocked = maintenance.cascade_rekey(db, "medicine", "medicine_id", meds)
+    assert blocked.count() == 0
+    assert sorted(tuple(r) for r in after["pharmacy_stock"].collect()) == [(10, "t1", 100), (11, "t2", 2)]
+    assert [tuple(r) for r in after["pharmacy_dispensing"].collect()] == [(20, "t2", 100)]

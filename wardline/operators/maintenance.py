@@ -311,8 +311,10 @@ def cascade_rekey(db: dict[str, DataFrame], table: str, column: str, mapping: Da
                   specs: dict[str, TableSpec] = SPECS) -> tuple[dict[str, DataFrame], DataFrame]:
     """Rename keys of ``table.column`` by ``mapping`` (old, new) and carry them into ON UPDATE CASCADE children.
 
-    A child that references a renamed key through a RESTRICT rule blocks the change; then the
-    input db is returned unchanged with the blocking references.
+    The change follows ON UPDATE CASCADE references level by level, including the matching part of
+    composite references, and renames each (table, column) once. A child that references a renamed
+    key through a RESTRICT rule blocks the change; then the input db is returned unchanged with the
+    blocking references.
     """
     present = {n: s for n, s in specs.items() if n in db}
     m = mapping.select(F.col("old").alias("_old"), F.col("new").alias("_new")).distinct()
@@ -322,26 +324,34 @@ def cascade_rekey(db: dict[str, DataFrame], table: str, column: str, mapping: Da
         return joined.select(*[F.coalesce(F.col("_new"), F.col(c)).alias(c) if c == col else F.col(c)
                                for c in df.columns])
 
-    blocked_parts, cascades = [], []
-    for child, fk in _children(present, table):
-        if column not in fk.parent_columns or len(fk.columns) != 1:
-            continue
-        ref = fk.columns[0]
-        if fk.on_update == "CASCADE":
-            cascades.append((child, ref))
-        else:
-            hit = db[child].join(m, db[child][ref] == m["_old"], "left_semi")
-            blocked_parts.append(hit.agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(child).alias("child_table"), F.lit(fk.name).alias("fk_name"), "rows").filter(F.col("rows") > 0))
+    # Walk (table, column) pairs: a child column that follows the renamed one on update is renamed
+    # too and passes the change on to its own children; composite references rename their part.
+    blocked_parts, renamed = [], []
+    todo, seen = [(table, column)], {(table, column)}
+    while todo:
+        parent, col = todo.pop(0)
+        renamed.append((parent, col))
+        for child, fk in _children(present, parent):
+            if col not in fk.parent_columns:
+                continue
+            ref = fk.columns[fk.parent_columns.index(col)]
+            if fk.on_update == "CASCADE":
+                if (child, ref) not in seen:
+                    seen.add((child, ref))
+                    todo.append((child, ref))
+            else:
+                hit = db[child].join(m, db[child][ref] == m["_old"], "left_semi")
+                blocked_parts.append(hit.agg(F.count(F.lit(1)).alias("rows")).select(
+                    F.lit(child).alias("child_table"), F.lit(fk.name).alias("fk_name"), "rows").filter(
+                    F.col("rows") > 0))
     spark = db[table].sparkSession
     blocked = reduce(DataFrame.unionByName, blocked_parts) if blocked_parts else spark.createDataFrame(
         [], "child_table string, fk_name string, rows bigint")
     if blocked_parts and blocked.limit(1).count() > 0:
         return dict(db), blocked
     out = dict(db)
-    out[table] = rename(db[table], column)
-    for child, ref in cascades:
-        out[child] = rename(out[child], ref)
+    for name, col in renamed:
+        out[name] = rename(out[name], col)
     return out, blocked
 
 
