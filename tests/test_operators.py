@@ -527,3 +527,20 @@ def test_cascade_rekey_follows_composite_references_once(spark):
     assert blocked.count() == 0
     assert sorted(tuple(r) for r in after["pharmacy_stock"].collect()) == [(10, "t1", 100), (11, "t2", 2)]
     assert [tuple(r) for r in after["pharmacy_dispensing"].collect()] == [(20, "t2", 100)]
+
+
+def test_fanout_numbers_members_in_mrid_order(spark):
+    # Made-up members whose MRIDs share a long prefix, plus a NULL and a short MRID.
+    rnd = random.Random(2)
+    members = [("t1", 7, i, None if i == 5 else ("MR-7" if i == 6 else f"MR-{rnd.randrange(10 ** 6):09d}"),
+                f"p{i}", "0300") for i in range(300)]
+    m = spark.createDataFrame(members, "tenant_id string, segment_id bigint, patient_id bigint, patient_mrid string, "
+                                       "patient_name string, patient_mobile string")
+    c = spark.createDataFrame([("t1", 1, "scheduled", "sms", 7, "Hi {{name}}", T(2025, 1, 1), None, "bulk")],
+                              "tenant_id string, campaign_id bigint, campaign_status string, campaign_channel string, "
+                              "campaign_segment bigint, message_template string, scheduled_at timestamp_ntz, "
+                              "expires_at timestamp_ntz, campaign_type string")
+    got = campaigns.campaign_fanout(c, m, "2026-01-01 00:00:00").select("patient_mrid", "member_number").collect()
+    want = sorted(members, key=lambda r: ("" if r[3] is None else "\x01" + r[3], r[2]))
+    assert [r.patient_mrid for r in sorted(got, key=lambda r: r.member_number)] == [r[3] for r in want]
+    assert sorted(r.member_number for r in got) == list(range(1, 301))
