@@ -59,6 +59,21 @@ def test_ordered_number_matches_a_full_sort(spark):
     assert got == want
 
 
+def test_ordered_number_by_sampled_ranges_splits_a_hot_day(spark):
+    rnd = random.Random(9)
+    hot = dt.date(2024, 3, 1)
+    rows = [(rnd.choice(["a", "b", None]), None if i % 50 == 0 else (hot if i % 3 else hot + dt.timedelta(days=i % 7)),
+             i) for i in range(600)]
+    df = spark.createDataFrame(rows, "g string, d date, id int").repartition(5)
+    got = {(r.g, r.id): r.n for r in ordered_number(df, ["g"], ["d", "id"], out="n").collect()}
+    want = {}
+    for g in ("a", "b", None):
+        mine = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1] is not None, r[1] or hot, r[2]))
+        for n, (_, _, i) in enumerate(mine, 1):
+            want[(g, i)] = n
+    assert got == want
+
+
 def test_document_numbers_pad_to_three_digits_and_grow(spark):
     rows = [(i, "t1", dt.date(2024, 1, 1) + dt.timedelta(days=i // 5)) for i in range(1, 1006)]
     rows.append((5000, "t1", dt.date(2025, 3, 1)))

@@ -163,8 +163,7 @@ def segment_members(patient: DataFrame, segment: DataFrame) -> DataFrame:
     return members.join(counts, ["tenant_id", "segment_id"], "inner")
 
 
-def campaign_fanout(campaign: DataFrame, members: DataFrame, as_of, batch_size: int = 100,
-                    bucket_chars: int = 3) -> DataFrame:
+def campaign_fanout(campaign: DataFrame, members: DataFrame, as_of, batch_size: int = 100) -> DataFrame:
     """One pending queue row per member of each due, unexpired scheduled campaign, in numbered batches.
 
     Due means status ``scheduled``, any type but ``triggered``, ``scheduled_at`` at or before
@@ -172,10 +171,8 @@ def campaign_fanout(campaign: DataFrame, members: DataFrame, as_of, batch_size:
     batch = (number - 1) div batch size + 1. ``{{name}}`` and ``{{mrid}}`` in the template are
     filled per member.
 
-    Numbering sorts one MRID prefix bucket at a time, so one huge campaign is not sorted in one
-    task. MRIDs usually share a long fixed prefix (``MR-000...``), so the prefix length comes from
-    the data: all but the last ``bucket_chars`` characters of the longest MRID, which bounds a
-    bucket to the MRIDs differing only in those characters.
+    Numbering sorts one sampled range of (campaign, MRID, patient id) at a time, so one huge
+    campaign is split over many tasks whatever its MRIDs look like.
     """
     now = as_of_literal(as_of)
     due = campaign.filter(
@@ -185,10 +182,7 @@ def campaign_fanout(campaign: DataFrame, members: DataFrame, as_of, batch_size:
              "message_template")
     rows = due.join(members.select("tenant_id", "segment_id", "patient_id", "patient_mrid", "patient_name",
                                    "patient_mobile"), ["tenant_id", "segment_id"], "inner")
-    longest = members.agg(F.max(F.length("patient_mrid"))).first()[0] or 0
-    prefix = max(1, longest - bucket_chars)
-    numbered = ordered_number(rows, ["tenant_id", "campaign_id"], ["patient_mrid", "patient_id"],
-                              F.substring("patient_mrid", 1, prefix), out="_n")
+    numbered = ordered_number(rows, ["tenant_id", "campaign_id"], ["patient_mrid", "patient_id"], out="_n")
     template = F.coalesce(F.col("message_template"), F.lit(""))
     message = F.replace(F.replace(template, F.lit("{{name}}"), F.coalesce("patient_name", F.lit(""))),
                         F.lit("{{mrid}}"), F.coalesce("patient_mrid", F.lit("")))

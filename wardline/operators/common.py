@@ -43,17 +43,25 @@ def ordered_number(
     df: DataFrame,
     group_cols: Sequence[str],
     order_cols: Sequence,
-    bucket: Column,
+    bucket: Column | None = None,
     out: str = "number",
 ) -> DataFrame:
-    """Add ``out`` = 1, 2, ... within each group in ``order_cols`` order.
+    """Add ``out`` = 1, 2, ... within each group in ``order_cols`` order (ascending, NULL first).
 
     ``bucket`` must never decrease along ``order_cols`` within a group (for example the date of a
     leading timestamp). Only one bucket's rows are sorted together; bucket offsets come from a
-    running total over per-bucket counts.
+    running total over per-bucket counts. Without a ``bucket``, rows are range-partitioned on
+    the group and order columns from a sample, and the partition is the bucket: ranges are
+    balanced even when one group or one day holds a third of all rows, as long as the order
+    ends in a unique column. The rows with their partition are checkpointed (the session's
+    checkpoint folder must be set), so counting and numbering read one fixed assignment.
     """
     group_cols = list(group_cols)
-    b = df.withColumn("_bucket", bucket)
+    if bucket is None:
+        ranged = df.repartitionByRange(*[_as_col(c) for c in group_cols], *[_as_col(c) for c in order_cols])
+        b = ranged.withColumn("_bucket", F.spark_partition_id()).checkpoint()
+    else:
+        b = df.withColumn("_bucket", bucket)
     counts = b.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1)

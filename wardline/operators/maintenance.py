@@ -110,12 +110,11 @@ def assign_ids(new_rows: DataFrame, existing: DataFrame, id_col: str, order_by:
                bucket=None) -> DataFrame:
     """New rows with consecutive ids above the current maximum, in ``order_by`` order.
 
-    The maximum is one aggregate value. Rows are numbered by bucket offsets (``bucket`` defaults
-    to the date of the first order column), so no single task sorts all new rows.
+    The maximum is one aggregate value. Rows are numbered by bucket offsets (by default buckets
+    are sampled ranges of ``order_by``), so no single task sorts all new rows, even when a bulk
+    load puts them all on one day.
     """
     top = existing.agg(F.max(id_col).alias("m")).first()["m"] or 0
-    first = order_by[0]
-    bucket = bucket if bucket is not None else F.to_date(F.col(first))
     numbered = ordered_number(new_rows, [], [F.col(c) for c in order_by], bucket, out="_n")
     return numbered.withColumn(id_col, (F.lit(top) + F.col("_n")).cast("bigint")).drop("_n")
 
