@@ -58,8 +58,7 @@ def ordered_number(
     """
     group_cols = list(group_cols)
     if bucket is None:
-        ranged = df.repartitionByRange(*[_as_col(c) for c in group_cols], *[_as_col(c) for c in order_cols])
-        b = ranged.withColumn("_bucket", F.spark_partition_id()).checkpoint()
+        b = _range_buckets(df, group_cols, order_cols)
     else:
         b = df.withColumn("_bucket", bucket)
     counts = b.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
@@ -161,22 +160,35 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def _range_buckets(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence) -> DataFrame:
+    """``df`` range-partitioned on group and order columns from a sample, with the partition as ``_bucket``.
+
+    Written once to the checkpoint folder, so every later use reads the same assignment.
+    """
+    ranged = df.repartitionByRange(*[_as_col(c) for c in group_cols], *[_as_col(c) for c in order_cols])
+    return ranged.withColumn("_bucket", F.spark_partition_id()).checkpoint()
+
+
 def running_sum(
     df: DataFrame,
     group_cols: Sequence[str],
     order_cols: Sequence,
     value: Column,
-    bucket: Column,
+    bucket: Column | None = None,
     out: str = "running",
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over the group's rows up to and including this one, in ``order_cols`` order.
 
     Like :func:`ordered_number`, one group is never sorted whole: per-bucket totals are summed in a
     small window over buckets, and only one bucket's rows are sorted together. ``bucket`` must not
-    decrease along ``order_cols`` within a group.
+    decrease along ``order_cols`` within a group; without one, buckets are sampled ranges of the
+    group and order columns, as in :func:`ordered_number`.
     """
     group_cols = list(group_cols)
-    b = df.withColumns({"_bucket": bucket, "_v": value})
+    if bucket is None:
+        b = _range_buckets(df.withColumn("_v", value), group_cols, order_cols)
+    else:
+        b = df.withColumns({"_bucket": bucket, "_v": value})
     totals = b.groupBy(*group_cols, "_bucket").agg(F.sum("_v").alias("_t"))
     before = Window.partitionBy(*group_cols).orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1)

@@ -50,15 +50,15 @@ def fifo_allocate(pharmacy_stock: DataFrame, requests: DataFrame, as_of, span: i
     """
     key = ["tenant_id", "medicine_id"]
     base_batches = eligible_batches(pharmacy_stock, as_of)
-    # Running totals per medicine are summed per day first, so a medicine with a third of all
-    # batches or requests is not sorted whole in one task.
+    # Running totals per medicine are summed per sampled range of (medicine, order) first, so a
+    # medicine with a third of all batches or requests, even on one day, is not sorted in one task.
     batches = running_sum(base_batches, key, ["received_date", "expiry_date", "stock_id"],
-                          F.col("quantity_in_stock").cast("bigint"), F.col("received_date"), "b_end")
+                          F.col("quantity_in_stock").cast("bigint"), out="b_end")
     batches = batches.withColumn("b_start", F.col("b_end") - F.col("quantity_in_stock"))
 
     base_reqs = requests.filter(F.col("quantity_dispensed") > 0)
     reqs = running_sum(base_reqs, key, ["dispensed_at", "dispensing_id", "quantity_dispensed"],
-                       F.col("quantity_dispensed").cast("bigint"), F.to_date("dispensed_at"), "r_end")
+                       F.col("quantity_dispensed").cast("bigint"), out="r_end")
     reqs = reqs.withColumn("r_start", F.col("r_end") - F.col("quantity_dispensed"))
 
     req_t = "struct<dispensing_id:bigint,dispensed_at:timestamp_ntz,quantity_dispensed:int>"
