@@ -58,7 +58,7 @@ def ordered_number(
     """
     group_cols = list(group_cols)
     if bucket is None:
-        b = _range_buckets(df, group_cols, order_cols)
+        b = range_buckets(df, group_cols, order_cols)
     else:
         b = df.withColumn("_bucket", bucket)
     counts = b.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
@@ -160,7 +160,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def _range_buckets(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence) -> DataFrame:
+def range_buckets(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence) -> DataFrame:
     """``df`` range-partitioned on group and order columns from a sample, with the partition as ``_bucket``.
 
     Written once to the checkpoint folder, so every later use reads the same assignment.
@@ -186,7 +186,7 @@ def running_sum(
     """
     group_cols = list(group_cols)
     if bucket is None:
-        b = _range_buckets(df.withColumn("_v", value), group_cols, order_cols)
+        b = range_buckets(df.withColumn("_v", value), group_cols, order_cols)
     else:
         b = df.withColumns({"_bucket": bucket, "_v": value})
     totals = b.groupBy(*group_cols, "_bucket").agg(F.sum("_v").alias("_t"))

@@ -1,8 +1,9 @@
 """General store: the movement ledger and the stateful low-stock alert step.
 
-The ledger carries each item's balance through its signed movements. Balances are
-running sums computed per item and day (see :func:`running_sum`), so an item that
-moves a third of all stock is still split across tasks by day.
+The ledger carries each item's balance and last purchase through its signed movements.
+Both are computed per sampled range of (item, time) (see :func:`running_sum` and
+:func:`carry_forward`), so an item that moves a third of all stock, even on one day,
+is still split across tasks.
 """
 
 from __future__ import annotations
@@ -10,13 +11,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.common import running_sum
+from wardline.operators.common import carry_forward, range_buckets, running_sum
 
 PURCHASE = "PURCHASE"
-LAST_PURCHASE = "struct<at:timestamp_ntz,movement_id:bigint,price:decimal(10,2)>"
 
 
 def inventory_ledger(items: DataFrame, movements: DataFrame) -> DataFrame:
@@ -28,20 +28,15 @@ def inventory_ledger(items: DataFrame, movements: DataFrame) -> DataFrame:
     at or before the row.
     """
     key = ["tenant_id", "item_id"]
-    day = F.to_date("ts")
-    summed = running_sum(movements, key, ["ts", "movement_id"], F.col("quantity_change").cast("bigint"), day, "_cum")
+    order = ["ts", "movement_id"]
+    # One set of sampled ranges over (item, time), written once, serves both ordered passes.
+    rows = range_buckets(movements, key, order).withColumnRenamed("_bucket", "_rb")
+    summed = running_sum(rows, key, order, F.col("quantity_change").cast("bigint"), F.col("_rb"), "_cum")
     purchase = F.when(F.col("transaction_type") == PURCHASE, F.struct(
         F.col("ts").alias("at"), F.col("movement_id").cast("bigint").alias("movement_id"),
         F.col("unit_cost").cast("decimal(10,2)").alias("price")))
-    rows = summed.withColumns({"_day": day, "_p": purchase})
-    in_day = Window.partitionBy(*key, "_day").orderBy("ts", "movement_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_p_day", F.max("_p").over(in_day))
-    per_day = rows.groupBy(*key, "_day").agg(F.max("_p").alias("_p_max"))
-    earlier = Window.partitionBy(*key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_day.select(*key, "_day", F.max("_p_max").over(earlier).alias("_p_before"))
-    rows = rows.join(carried, key + ["_day"], "left")
-    last = F.greatest(F.col("_p_day"), F.col("_p_before"))
+    rows = carry_forward(summed, key, order, purchase, F.col("_rb"), "_last").drop("_rb")
+    last = F.col("_last")
     opening = items.select(*key, F.col("item_quantity").cast("bigint").alias("_open"))
     rows = rows.join(opening, key, "left")
     after = F.coalesce(F.col("_open"), F.lit(0)) + F.col("_cum")
