@@ -407,17 +407,19 @@ def test_carry_forward_matches_a_whole_group_window(spark):
     df = _timeline(spark, 3)
     whole = Window.partitionBy("g").orderBy("at", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     want = df.select("id", F.last("v", ignorenulls=True).over(whole).alias("c")).collect()
-    got = carry_forward(df, ["g"], ["at", "id"], F.col("v"), F.to_date("at"), "c").select("id", "c").collect()
-    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+    for bucket in (F.to_date("at"), None):
+        got = carry_forward(df, ["g"], ["at", "id"], F.col("v"), bucket, "c").select("id", "c").collect()
+        assert sorted(map(tuple, got)) == sorted(map(tuple, want))
 
 
 def test_next_in_order_matches_a_whole_group_lead(spark):
     df = _timeline(spark, 4)
     whole = Window.partitionBy("g").orderBy("at", "id")
     want = df.select("id", F.lead("at").over(whole).alias("n_at"), F.lead("v").over(whole).alias("n_v")).collect()
-    got = next_in_order(df, ["g"], ["at", "id"], {"n_at": F.col("at"), "n_v": F.col("v")}, F.to_date("at")) \
-        .select("id", "n_at", "n_v").collect()
-    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+    for bucket in (F.to_date("at"), None):
+        got = next_in_order(df, ["g"], ["at", "id"], {"n_at": F.col("at"), "n_v": F.col("v")}, bucket) \
+            .select("id", "n_at", "n_v").collect()
+        assert sorted(map(tuple, got)) == sorted(map(tuple, want))
 
 
 def test_cascade_delete_follows_rows_reached_by_a_later_path(spark):

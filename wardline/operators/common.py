@@ -90,18 +90,22 @@ def carry_forward(
     group_cols: Sequence[str],
     order_cols: Sequence,
     value: Column,
-    bucket: Column,
+    bucket: Column | None,
     out: str,
 ) -> DataFrame:
     """Add ``out`` = the last non-NULL ``value`` among the group's rows up to and including this one.
 
     An as-of lookup without sorting a group whole: each bucket's last value comes from an
     aggregate, a small window over buckets carries it forward, and only one bucket's rows are
-    sorted together. ``bucket`` must not decrease along ``order_cols`` within a group.
+    sorted together. ``bucket`` must not decrease along ``order_cols`` within a group; None means
+    sampled ranges, as in :func:`ordered_number`.
     """
     group_cols = list(group_cols)
     order = [_as_col(c).alias(f"_k{i}") for i, c in enumerate(order_cols)]
-    b = df.withColumns({"_bucket": bucket, "_v": value})
+    if bucket is None:
+        b = range_buckets(df.withColumn("_v", value), group_cols, order_cols)
+    else:
+        b = df.withColumns({"_bucket": bucket, "_v": value})
     keys = group_cols + ["_bucket"]
     lasts = b.groupBy(*keys).agg(
         F.max_by("_v", F.when(F.col("_v").isNotNull(), F.struct(*order))).alias("_last"))
@@ -120,17 +124,19 @@ def next_in_order(
     group_cols: Sequence[str],
     order_cols: Sequence,
     values: dict[str, Column],
-    bucket: Column,
+    bucket: Column | None,
 ) -> DataFrame:
     """Add each named expression of ``values`` as taken on the group's next row in order (NULL on the last).
 
     A ``lead`` without sorting a group whole: inside a bucket the next row comes from a window over
     that bucket; the last row of a bucket takes the first row of the next non-empty bucket, found
-    with a small window over per-bucket minima. ``bucket`` must not decrease along ``order_cols``.
+    with a small window over per-bucket minima. ``bucket`` must not decrease along ``order_cols``;
+    None means sampled ranges, as in :func:`ordered_number`.
     """
     group_cols = list(group_cols)
     order = [_as_col(c).alias(f"_k{i}") for i, c in enumerate(order_cols)]
-    b = df.withColumns({"_bucket": bucket, "_first": F.struct(*order, *[v.alias(k) for k, v in values.items()])})
+    b = range_buckets(df, group_cols, order_cols) if bucket is None else df.withColumn("_bucket", bucket)
+    b = b.withColumn("_first", F.struct(*order, *[v.alias(k) for k, v in values.items()]))
     keys = group_cols + ["_bucket"]
     firsts = b.groupBy(*keys).agg(F.min("_first").alias("_first"))
     buckets = Window.partitionBy(*group_cols).orderBy(F.col("_bucket").asc_nulls_first())
