@@ -100,13 +100,13 @@ def receive_goods(
 def number_documents(df: DataFrame, prefix: str, date_col: str, id_col: str, out: str = "reference") -> DataFrame:
     """References such as ``PO-2024-001``: numbered from 1 per tenant and year in order of date, then id.
 
-    Numbers are padded to at least three digits and grow past 999. Each day's rows are sorted
-    apart from the rest of the year, with day offsets from a running total of daily counts.
+    Numbers are padded to at least three digits and grow past 999. Rows are numbered by sampled
+    ranges of (tenant, year, date, id), each sorted apart from the rest of the year, with offsets
+    from a running total of per-range counts, so a busy day is split too.
     """
     year = F.year(F.col(date_col))
     rows = df.withColumn("_year", year)
-    numbered = ordered_number(rows, ["tenant_id", "_year"], [F.col(date_col), F.col(id_col)],
-                              F.col(date_col).cast("date"), out="_n")
+    numbered = ordered_number(rows, ["tenant_id", "_year"], [F.col(date_col), F.col(id_col)], out="_n")
     return numbered.withColumn(out, F.format_string(f"{prefix}-%d-%03d", F.col("_year"), F.col("_n"))).drop(
         "_year", "_n")
 
