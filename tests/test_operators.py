@@ -561,3 +561,24 @@ def test_fanout_numbers_members_in_mrid_order(spark):
     want = sorted(members, key=lambda r: ("" if r[3] is None else "\x01" + r[3], r[2]))
     assert [r.patient_mrid for r in sorted(got, key=lambda r: r.member_number)] == [r[3] for r in want]
     assert sorted(r.member_number for r in got) == list(range(1, 301))
+
+
+def test_lab_flags_use_the_gender_range_whole(spark):
+    # Made-up lab rows: a male range open below, a general range, and values around the bounds.
+    results = ('[{"test_code": "HB", "component": "hb", "value": "3"}, {"test_code": "HB", "component": "hb", '
+               '"value": "20"}, {"test_code": "HB", "component": "hb", "value": "25"}, '
+               '{"test_code": "HB", "component": "hb", "value": "trace"}, {"test_code": "X", "component": "x", '
+               '"value": "1"}]')
+    reports = spark.createDataFrame([(1, "t1", "M1", results), (2, "t1", "F1", results), (3, "t1", "U1", results)],
+                                    "report_id bigint, tenant_id string, patient_mrid string, test_results string")
+    ranges = '[{"gender": "male", "low": null, "high": 10}, {"gender": "all", "low": 5, "high": 20}]'
+    comps = spark.createDataFrame([("t1", "HB", "hb", ranges)],
+                                  "tenant_id string, test_code string, component string, component_ranges string")
+    people = spark.createDataFrame([("t1", "M1", "Male", 1), ("t1", "F1", "f", 2), ("t1", "U1", None, 3)],
+                                   "tenant_id string, patient_mrid string, patient_gender string, patient_id bigint")
+    got = {(r.report_id, r.value): r.flag for r in patients.flag_lab_results(reports, comps, people).collect()}
+    assert [got[(1, v)] for v in ("3", "20", "25", "trace", "1")] == ["NORMAL", "HIGH", "HIGH", "QUALITATIVE",
+                                                                      "NO_RANGE"]
+    for report in (2, 3):
+        assert [got[(report, v)] for v in ("3", "20", "25", "trace", "1")] == ["LOW", "NORMAL", "HIGH",
+                                                                               "QUALITATIVE", "NO_RANGE"]
