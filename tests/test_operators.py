@@ -582,3 +582,21 @@ def test_lab_flags_use_the_gender_range_whole(spark):
     for report in (2, 3):
         assert [got[(report, v)] for v in ("3", "20", "25", "trace", "1")] == ["LOW", "NORMAL", "HIGH",
                                                                                "QUALITATIVE", "NO_RANGE"]
+
+
+def test_availability_lists_each_scheduled_weekday_once(spark):
+    slots = '[{"start": "09:00", "end": "09:30"}, {"start": "09:30", "end": "10:00"}]'
+    sched = spark.createDataFrame([("t1", 1, "Monday", slots), ("t1", 2, " friday ", slots), ("t1", 3, "Funday", slots)],
+                                  "tenant_id string, doctor_id bigint, day_of_week string, schedule_slots string")
+    appts = spark.createDataFrame(
+        [("t1", 1, dt.date(2025, 1, 6), '{"start": "09:00"}', "scheduled"),
+         ("t1", 1, dt.date(2025, 1, 6), '{"start": "09:00"}', "confirmed"),
+         ("t1", 2, dt.date(2025, 1, 3), '{"start": "09:30"}', "Cancelled")],
+        "tenant_id string, doctor_id bigint, appointment_date date, appointment_slot string, status string")
+    got = patients.appointment_availability(sched, appts, "2025-01-01", "2025-01-31").collect()
+    days = [dt.date(2025, 1, 1) + dt.timedelta(days=i) for i in range(31)]
+    want = {(1, d) for d in days if d.weekday() == 0} | {(2, d) for d in days if d.weekday() == 4}
+    assert {(r.doctor_id, r.date) for r in got} == want and len(got) == 2 * len(want)
+    flags = {(r.doctor_id, r.date, r.slot_start): r.availability for r in got}
+    assert flags[(1, dt.date(2025, 1, 6), "09:00")] == "overbooked"
+    assert flags[(2, dt.date(2025, 1, 3), "09:30")] == "free"
