@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from wardline.functions import percent
 from wardline.operators import billing, campaigns, maintenance, patients, pharmacy, purchasing, reports, tenants
-from wardline.operators.common import carry_forward, latest_per_key, next_in_order, ordered_number
+from wardline.operators.common import (
+    carry_forward,
+    connected_components,
+    latest_per_key,
+    next_in_order,
+    ordered_number,
+)
 
 T = dt.datetime
 
@@ -169,7 +175,7 @@ def test_admission_stay_example(spark):
 
 def test_connected_components_follow_long_chains(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101), (102, 101)], "src bigint, dst bigint")
-    got = {r.node: r.label for r in patients.connected_components(edges).collect()}
+    got = {r.node: r.label for r in connected_components(edges).collect()}
     assert all(got[i] == 1 for i in range(1, 41))
     assert got[100] == got[101] == got[102] == 100
 

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.session import checkpoint_dir
+
 
 def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -160,17 +162,12 @@ def rebalanced(df: DataFrame, *cols: str) -> DataFrame:
     return df.hint("rebalance", *cols)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint ``df`` for broadcast only after counting it within ``max_rows``; otherwise leave the join shuffled."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def range_buckets(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence) -> DataFrame:
     """``df`` range-partitioned on group and order columns from a sample, with the partition as ``_bucket``.
 
     Written once to the checkpoint folder, so every later use reads the same assignment.
     """
+    checkpoint_dir(df.sparkSession)
     ranged = df.repartitionByRange(*[_as_col(c) for c in group_cols], *[_as_col(c) for c in order_cols])
     return ranged.withColumn("_bucket", F.spark_partition_id()).checkpoint()
 
@@ -209,3 +206,32 @@ def running_sum(
         Window.unboundedPreceding, Window.currentRow)
     total = F.coalesce(F.col("_off"), F.lit(0)) + F.sum("_v").over(inner)
     return joined.withColumn(out, total).drop("_bucket", "_off", "_v")
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Label every node of an undirected graph with the lowest node id reachable from it.
+
+    Each round takes the lowest label among a node's neighbours, then jumps each label to its
+    own label (pointer jumping), which roughly halves path lengths per round. The edge list is
+    written to the checkpoint folder once and each round's labels are checkpointed, so a round
+    reads two materialized tables instead of replaying the whole lineage, and a lost executor
+    recomputes one round at most. The loop ends when no label changes; only that count reaches
+    the driver.
+    """
+    checkpoint_dir(edges.sparkSession)
+    both = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).unionByName(
+        edges.select(F.col(dst).alias("u"), F.col(src).alias("v"))).distinct().checkpoint()
+    labels = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("label")).withColumnRenamed(
+        "u", "node").checkpoint()
+    while True:
+        neighbour = both.join(labels.withColumnRenamed("node", "v"), "v").groupBy("u").agg(
+            F.min("label").alias("nl")).withColumnRenamed("u", "node")
+        step = labels.join(neighbour, "node", "left").select(
+            "node", F.least("label", F.coalesce("nl", "label")).alias("label"))
+        jumped = step.join(step.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left")
+        new = jumped.select("node", F.least("label", F.coalesce("ll", "label")).alias("label")).checkpoint()
+        changed = new.join(labels.withColumnRenamed("label", "old"), "node").filter(
+            F.col("label") != F.col("old")).limit(1).count()
+        labels = new
+        if changed == 0:
+            return labels
