@@ -22,7 +22,7 @@ BUCKETS = 1 << 16
 SMOOTHING = 1 << 14  # n-grams of the corpus mixed into the trusted counts
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-MIN_RATIO = -0.25  # nats for each n-gram
+MIN_RATIO = -0.5  # nats for each n-gram
 
 
 def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

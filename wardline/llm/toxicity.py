@@ -13,8 +13,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from wardline.llm._text import SPACE, blocks, labelled_sample, map_texts, recoded, runs
 from wardline.session import checkpoint_dir
@@ -22,9 +23,9 @@ from wardline.session import checkpoint_dir
 STEM = 4  # leading letters that words of one stem share
 PRIOR_DOCS = 2.0  # documents that the prior of a word counts for
 MIN_Z = 3.0  # standard errors from which a log-odds score counts
-SIGNIFICANT = 0.05  # segments this unlikely by chance, or less, are reported
+SIGNIFICANT = 0.05  # segments this unlikely by chance, or less, are reported and speak for a toxic text
 TOXIC_FROM = 0.7
-EULER = 0.5772156649
+REPEAT = 200  # words within which a word that comes again is no new evidence
 
 
 @dataclass
@@ -72,8 +73,15 @@ def _segments(texts: pa.Array, model: ToxicityModel) -> tuple[list[list[tuple]],
     score = np.array([model.words.get(w, model.stems.get(w[:STEM], model.other)) if w else 0.0
                       for w in values.to_pylist()])
     scores = score[codes] if len(codes) else np.zeros(0)
-    total = np.cumsum(scores)
     positive = np.flatnonzero(scores > 0)
+    owner = np.searchsorted(rows, positive, side="right")
+    order = np.lexsort([positive, codes[positive], owner])
+    one, two = order[:-1], order[1:]
+    again = (codes[positive[one]] == codes[positive[two]]) & (owner[one] == owner[two]) & (
+        positive[two] - positive[one] < REPEAT)
+    scores[positive[two[again]]] = model.other
+    positive = np.flatnonzero(scores > 0)
+    total = np.cumsum(scores)
     bounds = np.searchsorted(positive, rows)
     after, before = total[positive].tolist(), (total[positive] - scores[positive]).tolist()
     place = (positive - np.repeat(rows[:-1], np.diff(bounds))).tolist()
@@ -81,7 +89,19 @@ def _segments(texts: pa.Array, model: ToxicityModel) -> tuple[list[list[tuple]],
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)], np.diff(rows)
 
 
-def _log_odds(counts: DataFrame, prior: F.Column, share: float) -> DataFrame:
+def _with_lowest_run(sample: DataFrame) -> DataFrame:
+    """Adds ``run``, the lowest hash of any five words in a row: near copies mostly share it, other texts don't."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [t.lower().split() for t in batch.column("text").to_pylist()]
+            lowest = [min(xxh64_intdigest(" ".join(w[i:i + 5])) >> 1 for i in range(max(1, len(w) - 4))) for w in words]
+            yield batch.append_column("run", pa.array(lowest, pa.int64()))
+
+    return sample.select("label", "text").filter("text is not null").mapInArrow(add, "label int, text string, run long")
+
+
+def _log_odds(counts: DataFrame, prior: Column, share: float) -> DataFrame:
     """``odds`` of ``toxic`` against ``clean`` documents relative to all, with a prior toxic share, and its z-score."""
     toxic, clean = F.col("toxic") + PRIOR_DOCS * prior, F.col("clean") + PRIOR_DOCS * (1 - prior)
     odds = F.log(toxic / clean) - float(np.log(share / (1 - share)))
@@ -92,7 +112,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
                  docs_per_class: int = 10_000) -> ToxicityModel:
     """Learn from about ``docs_per_class`` toxic (1) and as many clean (0) documents.
 
-    A word counts once for each document that has it. Four fifths of the documents give the log-odds, of which only
+    A word counts once for each document that has it, and near copies are one document. Four fifths of the documents give the log-odds, of which only
     those clearly off zero reach the driver; the clean ones among the rest give the extreme-value fit.
     """
     checkpoint_dir(docs.sparkSession)
@@ -100,8 +120,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
         F.col(label).cast("int").alias("label")).count().collect()}
     if len(kinds) < 2:
         raise ValueError("log-odds need both toxic and clean documents")
-    sample = labelled_sample(docs, labels, key, text, label, docs_per_class).withColumn(
-        "fit", F.pmod(F.xxhash64(F.lit(1), "key"), F.lit(5)) > 0)
+    sample = _with_lowest_run(labelled_sample(docs, labels, key, text, label, docs_per_class)).dropDuplicates(
+        ["label", "run"]).withColumn(
+        "fit", F.pmod(F.xxhash64(F.lit(1), "run"), F.lit(5)) > 0).checkpoint()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in blocks(batches, "text"):
@@ -138,11 +159,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
             top = np.array([max((s[0] for s in found), default=0.0) for found in segments])
             yield pa.RecordBatch.from_pydict({"excess": top - np.log(np.maximum(words, 1))})
 
-    mean, deviation = sample.filter("not fit and label = 0").select("text").mapInArrow(best, "excess double").agg(
-        F.avg("excess"), F.stddev_pop("excess")).first()
-    if mean is not None:
-        model.spread = max(1.0, deviation * float(np.sqrt(6)) / float(np.pi))
-        model.location = mean - EULER * model.spread
+    clean_best = sample.filter("not fit and label = 0").select("text").mapInArrow(best, "excess double")
+    quantiles = clean_best.agg(F.percentile("excess", F.array(F.lit(0.5), F.lit(0.9)))).first()[0]
+    if quantiles:
+        middle, high = (-float(np.log(-np.log(p))) for p in (0.5, 0.9))  # of the standard Gumbel distribution
+        model.spread = max(1.0, (quantiles[1] - quantiles[0]) / (high - middle))
+        model.location = quantiles[0] - middle * model.spread
     return model
 
 
@@ -164,7 +186,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
                 evidence = sum(rarity[k] for k in strong) if strong else max(
                     rarity, default=(-length[i] - model.location) / model.spread)
                 chance = np.exp(np.clip(-evidence, -50, 50))
-                scores[i] = model.prior / (model.prior + (1 - model.prior) * chance)
+                scores[i] = model.prior / (model.prior + (1 - model.prior) * chance / SIGNIFICANT)
                 passages.append([{"first_word": found[k][1], "last_word": found[k][2], "score": found[k][0],
                                   "by_chance": float(np.exp(-rarity[k]))} for k in strong])
             yield pa.RecordBatch.from_arrays(
