@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 # Text bytes handled at once; a longer single text is a block of its own and is never cut.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 6 << 20
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
