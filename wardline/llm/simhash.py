@@ -24,7 +24,7 @@ from wardline.session import checkpoint_dir
 
 HASH_SEED = 42
 VANTAGE = 0x9E3779B97F4A7C15 - (1 << 64)  # one 64-bit word; each part's bits are the vantage point of that part
-PER_SHARD = 1000  # fingerprints expected in the fullest shard
+PER_SHARD = 300  # fingerprints expected in the fullest shard
 PART_LIMIT = 8
 
 
