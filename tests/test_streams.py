@@ -5,7 +5,9 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 
 from tests._compare import assert_same
-from wardline.operators.maintenance import INGEST_SLIP_FEED_SQL
+from wardline.operators.maintenance import INGEST_SLIP_FEED_SQL, merge_latest_into
+from wardline.streaming.common import file_stream
+from wardline.streaming.metering import count_daily_calls
 from wardline.streaming.slips import ingest_slip_stream
 
 
@@ -32,3 +34,25 @@ def test_slip_stream_survives_restarts_and_late_files(spark, data_dir, tmp_path)
     bad_files = list((tmp_path / "stream" / "quarantine").rglob("*.parquet"))
     if bad_files:
         assert set(spark.read.parquet(f"{home}/quarantine").columns) >= {"reason", "batch_id"}
+
+
+def test_merge_follows_a_record_to_its_new_tenant(spark, tmp_path):
+    path = str(tmp_path / "bills")
+    schema = "bill_id long, tenant_id string, updated_at long, created_at long"
+
+    def merge(*rows):
+        return sorted(map(tuple, merge_latest_into(spark, spark.createDataFrame(rows, schema), path, "bill_id").collect()))
+
+    merge((1, "007", 1, 1), (2, "007", 1, 1), (3, "b", 1, 1))
+    assert merge((1, "b", 2, 1)) == [(1, "b", 2, 1), (2, "007", 1, 1), (3, "b", 1, 1)]
+    assert merge((2, "c", 2, 1)) == [(1, "b", 2, 1), (2, "c", 2, 1), (3, "b", 1, 1)]
+
+
+def test_calls_count_from_files_and_folders_in_any_order(spark, tmp_path):
+    calls = spark.range(900).selectExpr("id AS event_id", "concat('t', id % 3) AS tenant_id",
+                                        "CAST(timestamp_seconds(id * 86400 DIV 3) AS timestamp_ntz) AS ts")
+    calls.repartition(4).write.parquet(str(tmp_path / "calls-a.parquet"))
+    calls.filter("event_id < 50").coalesce(1).write.parquet(str(tmp_path / "calls-b.parquet"))  # delivered twice
+    stream = file_stream(spark, str(tmp_path), "calls*.parquet", calls.schema, max_files=1)
+    daily = count_daily_calls(spark, stream, str(tmp_path / "home"))
+    assert daily.groupBy().sum("calls").first()[0] == 900

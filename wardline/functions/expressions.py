@@ -101,8 +101,8 @@ _ACCENTED, _UNACCENTED = _accent_table()
 
 
 def fold_accents(text: Column) -> Column:
-    """Text with accents removed from Latin letters (a JVM-side ``translate``, no Python UDF)."""
-    return F.translate(text, _ACCENTED, _UNACCENTED)
+    """Text without accents: Latin letters that carry one lose it, and accents written as separate marks go."""
+    return F.regexp_replace(F.translate(text, _ACCENTED, _UNACCENTED), r"\p{M}+", "")
 
 
 def strip_space(text: Column, leading: bool = True) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions import as_of_literal, canon_lower
@@ -163,13 +163,21 @@ def segment_members(patient: DataFrame, segment: DataFrame) -> DataFrame:
     return members.join(counts, ["tenant_id", "segment_id"], "inner")
 
 
+def fill_placeholders(template: Column, name: Column, mrid: Column, date: Column) -> Column:
+    """A message with ``{{name}}``, ``{{mrid}}`` and ``{{date}}`` (as yyyy-mm-dd) filled; a NULL value leaves a blank."""
+    values = {"{{name}}": name, "{{mrid}}": mrid, "{{date}}": F.date_format(date, "yyyy-MM-dd")}
+    for placeholder, value in values.items():
+        template = F.replace(template, F.lit(placeholder), F.coalesce(value, F.lit("")))
+    return template
+
+
 def campaign_fanout(campaign: DataFrame, members: DataFrame, as_of, batch_size: int = 100) -> DataFrame:
     """One pending queue row per member of each due, unexpired scheduled campaign, in numbered batches.
 
     Due means status ``scheduled``, any type but ``triggered``, ``scheduled_at`` at or before
     ``as_of`` and ``expires_at`` NULL or after it. Members are numbered per campaign in MRID order;
-    batch = (number - 1) div batch size + 1. ``{{name}}`` and ``{{mrid}}`` in the template are
-    filled per member.
+    batch = (number - 1) div batch size + 1. ``{{name}}``, ``{{mrid}}`` and ``{{date}}`` (the day that the
+    campaign was scheduled for) in the template are filled per member.
 
     Numbering sorts one sampled range of (campaign, MRID, patient id) at a time, so one huge
     campaign is split over many tasks whatever its MRIDs look like.
@@ -179,13 +187,12 @@ def campaign_fanout(campaign: DataFrame, members: DataFrame, as_of, batch_size:
         (F.col("campaign_status") == "scheduled") & (F.coalesce(F.col("campaign_type"), F.lit("")) != "triggered")
         & (F.col("scheduled_at") <= now) & (F.col("expires_at").isNull() | (F.col("expires_at") > now))
     ).select("tenant_id", "campaign_id", F.col("campaign_segment").alias("segment_id"), "campaign_channel",
-             "message_template")
+             "message_template", F.col("scheduled_at").alias("_due"))
     rows = due.join(members.select("tenant_id", "segment_id", "patient_id", "patient_mrid", "patient_name",
                                    "patient_mobile"), ["tenant_id", "segment_id"], "inner")
     numbered = ordered_number(rows, ["tenant_id", "campaign_id"], ["patient_mrid", "patient_id"], out="_n")
     template = F.coalesce(F.col("message_template"), F.lit(""))
-    message = F.replace(F.replace(template, F.lit("{{name}}"), F.coalesce("patient_name", F.lit(""))),
-                        F.lit("{{mrid}}"), F.coalesce("patient_mrid", F.lit("")))
+    message = fill_placeholders(template, F.col("patient_name"), F.col("patient_mrid"), F.col("_due"))
     return numbered.select(
         "tenant_id", "campaign_id", "patient_mrid", F.col("patient_mobile").alias("contact_info"),
         F.to_json(F.struct(message.alias("message"))).alias("message_data"),

@@ -12,6 +12,7 @@ import re
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -354,7 +355,7 @@ def cascade_rekey(db: dict[str, DataFrame], table: str, column: str, mapping: Da
     return out, blocked
 
 
-TARGET_NAME = re.compile(r"^[A-Za-z0-9_-]+$")
+TARGET_NAME = re.compile(r"[A-Za-z0-9_-]+")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -368,15 +369,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def copy_database(spark: SparkSession, db: dict[str, DataFrame], target_root: str, target: str) -> DataFrame:
     """Copy every table's structure and rows into ``target_root/target``; returns rows per table.
 
-    The name must be 1 to 64 bytes of letters, digits, ``_`` and ``-``. If any target table
-    already exists, nothing is written and ``FileExistsError`` is raised.
+    The name must be 1 to 64 bytes of letters, digits, ``_`` and ``-``. If the target holds
+    any table already, nothing is written and ``FileExistsError`` is raised.
     """
-    if not TARGET_NAME.match(target or "") or len(target.encode("utf-8")) > 64:
+    if not TARGET_NAME.fullmatch(target or "") or len(target.encode("utf-8")) > 64:
         raise ValueError(f"invalid target database name: {target!r}")
     base = f"{target_root.rstrip('/')}/{target}"
-    taken = [n for n in db if _exists(spark, f"{base}/{n}")]
-    if taken:
-        raise FileExistsError(f"target {target!r} already holds tables: {', '.join(sorted(taken))}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(base)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(folder) and len(files.listStatus(folder)):
+        raise FileExistsError(f"target {target!r} already holds tables")
     written = write_observed(db, lambda name, df: df.write.mode("errorifexists").parquet(f"{base}/{name}"))
     return spark.createDataFrame([(n, written[n]["rows"]) for n in db], "table_name string, rows bigint")
 
@@ -406,7 +408,7 @@ def write_observed(db: dict[str, DataFrame], write: Callable[[str, DataFrame], N
 
 def table_checksum(df: DataFrame) -> F.Column:
     """Order-independent checksum of all rows: the exact sum of a 64-bit hash of each row, as text."""
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    row_hash = F.xxhash64(*[part for c in df.columns for part in (F.col(c), F.col(c).isNull())]).cast("decimal(38,0)")
     return F.coalesce(F.sum(row_hash), F.lit(0).cast("decimal(38,0)")).cast("string")
 
 
@@ -495,19 +497,17 @@ def tenant_backup(db: dict[str, DataFrame], tenant: DataFrame, root: str, as_of,
                   tables: Sequence[str] = BACKUP_TABLES) -> DataFrame:
     """Export each active tenant's own rows of ``tables`` to a folder per tenant; returns a step log.
 
-    Rows are written under ``root/<stamp>/<table>/tenant_id=<id>`` by one partitioned write per
+    Rows are written under ``root/<stamp>/tenant_id=<id>/table_name=<table>`` by one partitioned write per
     table. The log has one row per active tenant and table with the rows written (0 allowed).
     """
-    spark = tenant.sparkSession
     active = tenant.filter(F.col("tenant_status") == "active").select("tenant_id").distinct()
     folder = f"{root.rstrip('/')}/{snapshot_name(as_of)}"
-    run_side_by_side([
-        lambda name=name: rebalanced(db[name].join(active, "tenant_id", "left_semi"), "tenant_id").write
-        .mode("errorifexists").partitionBy("tenant_id").parquet(f"{folder}/{name}")
-        for name in tables])
     parts = []
     for name in tables:
-        counts = spark.read.parquet(f"{folder}/{name}").groupBy("tenant_id").agg(F.count(F.lit(1)).alias("rows"))
+        own = db[name].join(active, "tenant_id", "left_semi")
+        rebalanced(own.withColumn("table_name", F.lit(name)), "tenant_id").write.mode("append").partitionBy(
+            "tenant_id", "table_name").parquet(folder)
+        counts = own.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("rows"))
         parts.append(active.join(counts, "tenant_id", "left").select(
             "tenant_id", F.lit(name).alias("table_name"), F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
             F.lit("ok").alias("status")))
@@ -549,32 +549,40 @@ def clean_slips(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, bad
 
 
+PLAIN_IN_PATHS = " !$&()+,-.;<>@_`|}~"  # signs that Spark leaves as they are in a partition's folder name
+
+
 def merge_latest_into(spark: SparkSession, feed: DataFrame, path: str, key: str,
                       order: Sequence[str] = ("updated_at", "created_at"), partition_col: str = "tenant_id"
                       ) -> DataFrame:
     """Upsert ``feed`` into the table at ``path``: one row per ``key``, the latest version by ``order`` winning.
 
-    The table is partitioned by ``partition_col``. Only partitions that the feed touches are read
-    (partition pruning on the semi-join's small key list), merged with the feed and replaced by a
-    dynamic partition overwrite; untouched tenants are never rewritten. The merged rows are first
+    The table is partitioned by ``partition_col``. Partitions that the feed names, and those that hold an older
+    version of one of its keys, are merged with the feed and replaced by a dynamic partition overwrite; other
+    tenants are never rewritten. A partition whose last key moved away is left with no rows. The merged rows are first
     written to the shared checkpoint folder, so overwriting the partitions read is safe and a lost
     executor recomputes from the checkpoint, not from the half-replaced table.
     """
-    touched = feed.select(partition_col).distinct()
+    stored = spark.read.schema(feed.schema)
+    left_empty = []
     if _exists(spark, path):
-        current = spark.read.parquet(path).join(F.broadcast(touched), partition_col, "left_semi")
-        current = current.select(*feed.columns)
+        whole = stored.parquet(path)
+        touched = feed.select(partition_col).union(
+            whole.select(key, partition_col).join(feed.select(key), key, "left_semi").select(partition_col)).distinct().checkpoint()
+        current = whole.join(touched, partition_col, "left_semi").select(*feed.columns)
         merged = latest_per_key(current.unionByName(feed), [key], list(order))
     else:
         merged = latest_per_key(feed, [key], list(order))
     merged = merged.checkpoint()
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rebalanced(merged, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return spark.read.parquet(path).select(*feed.columns)
+    if _exists(spark, path):
+        filled = merged.select(F.col(partition_col).alias("_filled")).distinct()
+        left_empty = [r[0] for r in touched.join(filled, F.col(partition_col) == F.col("_filled"), "left_anti").collect()]
+    rebalanced(merged, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        partition_col).parquet(path)
+    for value in left_empty:
+        merged.drop(partition_col).limit(0).write.mode("overwrite").parquet(
+            f"{path}/{partition_col}={quote(str(value), safe=PLAIN_IN_PATHS)}")
+    return stored.parquet(path).select(*feed.columns)
 
 
 def write_clean_slips(raw: DataFrame, clean_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.operators.campaigns import fill_placeholders
 from wardline.streaming.common import read_or_empty, replace_batch, run_until_caught_up
 
 ACTIVE_STATUSES = ("scheduled", "processing")
@@ -23,25 +24,23 @@ def active_triggers(campaign: DataFrame) -> DataFrame:
 
 
 def trigger_queue_stream(spark: SparkSession, events: DataFrame, campaign: DataFrame, contacts: DataFrame,
-                         home: str, lateness: str = "1 day") -> DataFrame:
+                         home: str) -> DataFrame:
     """Emit one pending queue row per (patient event, matching active trigger); returns the emitted rows.
 
     ``events`` is a stream of (event_id, tenant_id, patient_mrid, event_type, ts); ``contacts`` maps
-    (tenant_id, patient_mrid) to a mobile. The stream is joined to the static trigger table on
-    (tenant, event type); repeated deliveries of an event within the watermark emit nothing new.
-    Each micro-batch's rows replace that batch's partition, so a replay after restart does not
-    add rows.
+    (tenant_id, patient_mrid) to a mobile and ``patient_name``. The stream is joined to the static trigger table
+    on (tenant, event type). An event emits rows once, however late or often it is delivered: a micro-batch leaves out
+    events that earlier batches have queued. Its rows replace that batch's partition, so a replay after a
+    restart adds none. ``{{name}}``, ``{{mrid}}`` and ``{{date}}`` (the event's day) are filled in the message.
     """
     triggers = active_triggers(campaign)
     matched = (
-        events.withColumn("_at", F.col("ts").cast("timestamp")).withWatermark("_at", lateness)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .withColumn("trigger_event", F.lower(F.trim("event_type")))
+        events.withColumn("trigger_event", F.lower(F.trim("event_type")))
         .join(triggers, ["tenant_id", "trigger_event"], "inner")
         .join(contacts, ["tenant_id", "patient_mrid"], "left")
     )
     template = F.coalesce(F.col("message_template"), F.lit(""))
-    message = F.replace(template, F.lit("{{mrid}}"), F.col("patient_mrid"))
+    message = fill_placeholders(template, F.col("patient_name"), F.col("patient_mrid"), F.col("ts"))
     rows = matched.select(
         "event_id", "tenant_id", "campaign_id", "patient_mrid",
         F.coalesce("contact_info", F.lit("")).alias("contact_info"),
@@ -51,10 +50,13 @@ def trigger_queue_stream(spark: SparkSession, events: DataFrame, campaign: DataF
     )
     path = f"{home}/queue"
 
+    schema = ("event_id bigint, tenant_id string, campaign_id bigint, patient_mrid string, contact_info string, "
+              "message_data string, status string, scheduled_at timestamp_ntz, channel_type string, batch_id bigint")
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        replace_batch(batch, path, batch_id)
+        queued = read_or_empty(spark, path, schema).filter(F.col("batch_id") != batch_id).select("event_id").distinct()
+        fresh = batch.dropDuplicates(["event_id", "campaign_id"]).join(queued, "event_id", "left_anti")
+        replace_batch(fresh.select(*QUEUE_COLUMNS).checkpoint(), path, batch_id)
 
     run_until_caught_up(rows.writeStream.foreachBatch(apply), f"{home}/_checkpoint")
-    schema = ("event_id bigint, tenant_id string, campaign_id bigint, patient_mrid string, contact_info string, "
-              "message_data string, status string, scheduled_at timestamp_ntz, channel_type string, batch_id bigint")
     return read_or_empty(spark, path, schema)

@@ -6,6 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardline.operators.common import rebalanced
 from wardline.session import checkpoint_dir, output_root
@@ -18,24 +19,22 @@ def stream_home(spark: SparkSession, job: str, source: str) -> str:
     return f"{output_root(spark)}/streams/{job}-{tag}"
 
 
-def file_stream(spark: SparkSession, folder: str, glob: str, schema, max_files: int = 1) -> DataFrame:
-    """Parquet files matching ``glob`` in ``folder`` as a stream, ``max_files`` per micro-batch."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", str(max_files)).parquet(folder))
+def file_stream(spark: SparkSession, folder: str, glob: str, schema, max_files: int = 1000) -> DataFrame:
+    """The files under ``folder/glob`` as a stream, ``max_files`` per micro-batch.
+
+    A match may be a Parquet file or a folder of part files, as Spark writes tables.
+    """
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files)).parquet(
+        f"{folder.rstrip('/')}/{glob}")
 
 
 def replace_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
     """Write one micro-batch's rows under its own ``batch_id`` partition, replacing a replayed batch."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if partition_cols:
-            rows = rebalanced(rows, *partition_cols)
-        rows.write.mode("overwrite").partitionBy("batch_id", *partition_cols).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    if partition_cols:
+        rows = rebalanced(rows, *partition_cols)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "batch_id", *partition_cols).parquet(path)
 
 
 def run_until_caught_up(writer, checkpoint: str) -> None:
@@ -46,7 +45,7 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The table at ``path`` read with ``schema``; an empty table when no batch has written rows yet."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())

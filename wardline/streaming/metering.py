@@ -5,45 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.operators.maintenance import merge_latest_into
-from wardline.streaming.common import replace_batch, run_until_caught_up
+from wardline.streaming.common import read_or_empty, replace_batch, run_until_caught_up
 
 
-def count_daily_calls(spark: SparkSession, calls: DataFrame, home: str, lateness: str = "1 day") -> DataFrame:
+def count_daily_calls(spark: SparkSession, calls: DataFrame, home: str) -> DataFrame:
     """Distinct calls per tenant and UTC day from a stream of (event_id, tenant_id, ts); returns the day table.
 
-    Repeated deliveries of one ``event_id`` count once per tenant and day (deduplicated within the
-    watermark); calls without a time are written to ``<home>/untimed`` instead of a day. Counts
-    are emitted in update mode and upserted by (tenant, day), the newest batch winning, so a
-    replayed batch after a restart writes the same counts; the dedup and count state live in the
-    checkpoint, so nothing is counted twice.
+    Every micro-batch's calls are kept under ``<home>/calls`` and counted from there, so a call counts whenever
+    it arrives, and one ``event_id`` delivered again counts once per tenant and day. A replayed batch replaces its own
+    rows. Calls without a time stay in that table but belong to no day.
     """
-    timed = calls.filter(F.col("ts").isNotNull())
-    per_day = (
-        timed.withColumn("_at", F.col("ts").cast("timestamp"))
-        .withWatermark("_at", lateness)
-        .withColumn("day", F.to_date("_at"))
-        .dropDuplicatesWithinWatermark(["event_id", "tenant_id", "day"])
-        .groupBy("tenant_id", F.window("_at", "1 day").alias("w"))
-        .agg(F.count(F.lit(1)).alias("calls"))
-        .select("tenant_id", F.to_date(F.col("w.start")).alias("day"),
-                F.concat_ws("|", "tenant_id", F.col("w.start").cast("string")).alias("_key"), "calls")
-    )
-    # Calls without a time cannot be put on a day; they are kept apart, not dropped.
-    untimed = calls.filter(F.col("ts").isNull())
-
-    def keep_untimed(batch: DataFrame, batch_id: int) -> None:
-        replace_batch(batch, f"{home}/untimed", batch_id)
-
-    run_until_caught_up(untimed.writeStream.foreachBatch(keep_untimed), f"{home}/_checkpoint_untimed")
-    path = f"{home}/daily_calls"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_latest_into(spark, batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), path, "_key",
-                          order=("_batch",))
-
-    run_until_caught_up(per_day.writeStream.outputMode("update").foreachBatch(apply), f"{home}/_checkpoint")
-    return spark.read.parquet(path).select("tenant_id", "day", "calls")
+    path = f"{home}/calls"
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        replace_batch(batch.distinct(), path, batch_id)
+
+    run_until_caught_up(calls.writeStream.foreachBatch(keep), f"{home}/_checkpoint")
+    kept = read_or_empty(spark, path, calls.schema.add("batch_id", "long"))
+    return kept.filter(F.col("ts").isNotNull()).select("event_id", "tenant_id", F.to_date("ts").alias("day")).distinct(
+    ).groupBy("tenant_id", "day").agg(F.count(F.lit(1)).alias("calls"))
 
 
 def flag_over_limit(daily: DataFrame, tenant: DataFrame, subscription_plan: DataFrame) -> DataFrame:
@@ -51,6 +31,6 @@ def flag_over_limit(daily: DataFrame, tenant: DataFrame, subscription_plan: Data
     plans = subscription_plan.select("plan_id", F.col("max_api_calls_per_day").alias("daily_limit"))
     limits = tenant.select("tenant_id", F.coalesce("current_plan_id", "subscription_plan").alias("plan_id")) \
         .join(plans, "plan_id", "left").select("tenant_id", "daily_limit")
-    return daily.join(F.broadcast(limits), "tenant_id", "left").select(
+    return daily.join(limits, "tenant_id", "left").select(
         "tenant_id", "day", F.col("calls").cast("bigint").alias("calls"), "daily_limit",
         F.coalesce(F.col("calls") > F.col("daily_limit"), F.lit(False)).alias("over_limit"))

@@ -9,7 +9,7 @@ from wardline.sources import SPECS, conform
 from wardline.streaming.common import file_stream, replace_batch, run_until_caught_up, stream_home
 
 
-def ingest_slip_stream(spark: SparkSession, folder: str, glob: str = "slip*.parquet", max_files: int = 1,
+def ingest_slip_stream(spark: SparkSession, folder: str, glob: str = "slip*.parquet", max_files: int = 1000,
                        home: str | None = None) -> DataFrame:
     """Stream slip files from ``folder`` into the clean slip table; returns the clean table.
 
