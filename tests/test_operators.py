@@ -606,3 +606,13 @@ def test_availability_lists_each_scheduled_weekday_once(spark):
     flags = {(r.doctor_id, r.date, r.slot_start): r.availability for r in got}
     assert flags[(1, dt.date(2025, 1, 6), "09:00")] == "overbooked"
     assert flags[(2, dt.date(2025, 1, 3), "09:30")] == "free"
+
+
+def test_a_patient_with_two_versions_is_one_segment_member(spark):
+    fields = sorted({"patient_mrid", "patient_name", "patient_mobile", *campaigns.SEGMENT_FIELDS} - {"created_at", "updated_at"})
+    rows = [("t", 1, dt.datetime(2025, 1, day), dt.datetime(2025, 1, 1), *[f"{f}-{day}" for f in fields]) for day in (1, 2)]
+    patient = spark.createDataFrame(rows, "tenant_id string, patient_id long, updated_at timestamp, created_at timestamp, "
+                                    + ", ".join(f"{f} string" for f in fields))
+    segment = spark.createDataFrame([(7, "t", 1, None)], "segment_id long, tenant_id string, is_active int, segment_filter string")
+    got = campaigns.segment_members(patient, segment).collect()
+    assert [(r.patient_mrid, r.contacts) for r in got] == [("patient_mrid-2", 1)]

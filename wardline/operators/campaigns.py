@@ -136,8 +136,12 @@ def segment_members(patient: DataFrame, segment: DataFrame) -> DataFrame:
     ``segment`` has ``segment_id``, ``tenant_id``, ``is_active`` and ``segment_filter`` (JSON array of
     ``{field, op, value}``). Conditions are joined to patient field values on (tenant, field), so a
     patient meets only the conditions on fields it has; a segment without conditions takes every
-    patient of its tenant. Returns (tenant_id, segment_id, patient_id, patient_mrid, contacts).
+    patient of its tenant. Of several versions of a patient the latest counts.
+    Returns (tenant_id, segment_id, patient_id, patient_mrid, contacts).
     """
+    needed = {"patient_mrid", "patient_name", "patient_mobile", *SEGMENT_FIELDS} - {"updated_at", "created_at"}
+    patient = latest_per_key(patient.select("tenant_id", "patient_id", "updated_at", "created_at", *sorted(needed)),
+                             ["tenant_id", "patient_id"], ["updated_at", "created_at"])
     people = patient.select("tenant_id", "patient_id", "patient_mrid", "patient_name", "patient_mobile").distinct()
     active = segment.filter(F.col("is_active") == 1).select(
         "tenant_id", "segment_id", F.coalesce(F.from_json("segment_filter", CONDITION_TYPE), F.array())
