@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from wardline.llm._text import SPACE, blocks, class_shares, map_texts, recoded, row_sums, runs, sampled
+from wardline.llm._text import SPACE, blocks, class_shares, map_texts, row_sums, runs, sampled
 
 WORD_MARK = "▁"  # stands before the first letter of a word in the vocabulary
 LONGEST_WORD = 31  # letters; a longer run is scored in parts of this length
