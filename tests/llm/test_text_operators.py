@@ -233,7 +233,8 @@ def test_no_close_pair_is_lost(spark, distance):
 
 
 def test_repeated_passages_go_but_their_first_copy_stays(spark, odd):
-    shared = "One two three four five six. Seven eight nine ten eleven. Twelve thirteen fourteen fifteen sixteen."
+    shared = ("One two three four five six. Seven eight nine ten eleven. Twelve thirteen fourteen fifteen sixteen. "
+              "Seventeen eighteen nineteen twenty, then five more words follow.")
     made = spark.createDataFrame(
         [(1, f"Its own start here. {shared} And its own end.", "x"), (2, f"Another one begins.\n{shared} It ends too.", "x"),
          (3, "Nothing is shared here. Not at all. No.", "x"), (4, shared, "x"), (5, f"{shared} Between. {shared}", "x")],
@@ -246,6 +247,23 @@ def test_repeated_passages_go_but_their_first_copy_stays(spark, odd):
     assert all(same[i] == ODD_TEXTS[i] for i in range(len(ODD_TEXTS)))
 
 
+def test_a_passage_inside_long_sentences_goes_and_a_short_notice_stays(spark):
+    draw = random.Random(3)
+
+    def words(n):
+        return " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(n))
+
+    passage = ", ".join(words(9) for _ in range(7))
+    notice = f"{words(8)}. {words(6)}."
+    texts = [f"{words(20)} {passage} {words(20)}. {notice}" for _ in range(3)]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in substring.remove_repeats(made).collect()}
+    assert got[0] == texts[0]
+    for i in (1, 2):
+        assert got[i].endswith(notice) and got[i].startswith(texts[i][:140])
+        assert len(got[i].split()) == len(texts[i].split()) - 45  # five whole clauses of nine words
+
+
 def test_top_k_matches_brute_force_with_ties(spark):
     draw = np.random.default_rng(5)
     x = np.floor(256 * draw.normal(size=(400, 8)) * 0.2)

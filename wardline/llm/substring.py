@@ -1,7 +1,8 @@
 """Repeated passages removed from texts, found by hashing runs of consecutive sentences.
 
 Every run of a few sentences is hashed, and equal hashes are counted over all texts. The run that comes first, by
-document, keeps its text; the sentences of every later one go.
+document, keeps its text; the sentences of every later one go. A sentence also ends at a comma, colon or semicolon, as
+a passage copied into the middle of long sentences may hold no whole one.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from wardline.llm._text import SPACE, Pieces, blocks, row_sums, runs, text_bytes
 
-SENTENCES = 3
-MIN_WORDS = 12  # a run of fewer words may repeat by chance and is left alone
+SENTENCES = 2
+MIN_WORDS = 25  # a run goes on until it has so many; fewer may repeat by chance
 STEP = 0x9E3779B97F4A7C15
-SENTENCE_END = r"""[.!?…。！？]["')\]»”’]*$"""
+SENTENCE_END = r"""[.!?…。！？,;:]["')\]»”’]*$"""
 
 
 def _sentences(texts: pa.Array) -> tuple[Pieces, np.ndarray, np.ndarray]:
@@ -41,29 +42,37 @@ def _sentences(texts: pa.Array) -> tuple[Pieces, np.ndarray, np.ndarray]:
     return words, first, np.searchsorted(first, words.rows)
 
 
+def _run_ends(words: Pieces, first: np.ndarray, rows: np.ndarray, sentences: int) -> np.ndarray:
+    """For the run that begins at each sentence, the sentence after its last; 0 if the text ends before."""
+    place = np.arange(len(first))
+    ends = np.searchsorted(np.append(first, len(words.codes)), first + MIN_WORDS)
+    ends = np.maximum(ends, place + sentences)
+    return np.where(ends <= np.repeat(rows[1:], np.diff(rows)), ends, 0)
+
+
 def _run_hashes(words: Pieces, first: np.ndarray, rows: np.ndarray, sentences: int) -> tuple[np.ndarray, np.ndarray]:
     """The first sentence of every run within one text, and the run's hash over its words.
 
     The hash is a polynomial over 64-bit word hashes, so sums up to each word give that of any run.
     """
-    count = len(first) - sentences + 1
-    if count <= 0:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
+    ends = _run_ends(words, first, rows, sentences)
+    at = np.flatnonzero(ends)
+    if not len(at):
+        return at, np.zeros(0, dtype=np.uint64)
     word = np.array([xxhash.xxh64_intdigest(w) for w in words.values.to_pylist()], dtype=np.uint64)[words.codes]
     power = np.cumprod(np.full(len(word), STEP, dtype=np.uint64))
     back = np.cumprod(np.full(len(word), pow(STEP, -1, 1 << 64), dtype=np.uint64))
     total = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(word * power, dtype=np.uint64)])
-    owner = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
-    start, end = first[:count], np.append(first, len(word))[sentences:]
-    whole = (owner[:count] == owner[sentences - 1:]) & (end - start >= MIN_WORDS)
-    return np.flatnonzero(whole), ((total[end] - total[start]) * back[start])[whole]
+    start, end = first[at], np.append(first, len(word))[ends[at]]
+    return at, (total[end] - total[start]) * back[start]
 
 
 def remove_repeats(docs: DataFrame, sentences: int = SENTENCES, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Remove every sentence in a run of ``sentences`` that an earlier document, or the same text before, has too.
 
     Returns all columns of ``docs`` with the shortened text, and ``removed_sentences``. Documents come in the order
-    of their key. Only runs of 12 words or more count, compared word by word, whatever white space is between.
+    of their key. A run shorter than 20 words takes in the sentences after it until it has them. Runs are compared
+    word by word, whatever white space is between.
     What remains of a text is unchanged; one without repeats, a null and an empty text stay as they are, and a text
     that repeats whole becomes empty. Rows with one key count as one document: they keep what they share.
     """
@@ -85,10 +94,10 @@ def remove_repeats(docs: DataFrame, sentences: int = SENTENCES, key: str = "doc_
             for part, texts in blocks(iter([batch]), "text"):
                 words, first, rows = _sentences(texts)
                 later = part.column("later")
-                gone = np.zeros(len(first) + sentences, dtype=bool)
-                for i in range(sentences):
-                    gone[rows[pc.list_parent_indices(later).to_numpy()] + later.flatten().to_numpy() + i] = True
-                gone = gone[:len(first)]
+                start = rows[pc.list_parent_indices(later).to_numpy()] + later.flatten().to_numpy()
+                end = _run_ends(words, first, rows, sentences)[start]
+                change = np.bincount(start, minlength=len(first) + 1) - np.bincount(end, minlength=len(first) + 1)
+                gone = np.cumsum(change)[:len(first)] > 0
                 removed = row_sums(gone, rows)
                 bounds = text_bytes(texts)[1]
                 result = part.column("text").to_pylist()
