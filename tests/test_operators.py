@@ -608,6 +608,40 @@ def test_availability_lists_each_scheduled_weekday_once(spark):
     assert flags[(2, dt.date(2025, 1, 3), "09:30")] == "free"
 
 
+def test_availability_runs_from_the_first_appointment_to_the_last(spark):
+    sched = spark.createDataFrame([("t1", 1, "Monday", '[{"start": "09:00", "end": "09:30"}]')],
+                                  "tenant_id string, doctor_id bigint, day_of_week string, schedule_slots string")
+    appts = spark.createDataFrame(
+        [("t1", 1, day, '{"start": "09:00"}', "booked") for day in (dt.date(2024, 2, 5), dt.date(2024, 2, 20))],
+        "tenant_id string, doctor_id bigint, appointment_date date, appointment_slot string, status string")
+    got = {r.date.day: r.availability for r in patients.appointment_availability(sched, appts).collect()}
+    assert got == {5: "booked", 12: "free", 19: "free"}
+    assert patients.appointment_availability(sched, appts.limit(0)).count() == 0
+
+
+def test_settings_have_one_value_of_their_type(spark):
+    day = dt.datetime(2025, 1, 1)
+    rows = [("a", 1, "limit", "12.5", 1, 0, day), ("a", 2, "limit", "20", 1, 0, day + dt.timedelta(days=1)),
+            ("a", 3, "sms", "yes", 1, 0, day), ("a", 4, "key", "made up", 1, 1, day),
+            ("b", 5, "limit", "many", 1, 0, day), ("b", 6, "sms", "false", 1, 0, day), ("b", 7, "key", "x", 0, 0, day)]
+    config = spark.createDataFrame(rows, "tenant_id string, config_id long, config_key string, config_value string, "
+                                         "is_active int, is_encrypted int, updated_at timestamp")
+    got = tenants.tenant_settings(config, {"limit": "number", "sms": "boolean", "key": "string"})
+    assert {tuple(r) for r in got.collect()} == {("a", Decimal(20), True, None), ("b", None, False, None)}
+
+
+def test_household_links_grow_with_patients_when_all_share_one_id(spark):
+    stamp = dt.datetime(2025, 1, 1)
+    same = "00000-0000000-0"  # a placeholder typed for everyone
+    rows = [(i, "t", f"Name {i}", stamp, stamp, same if i % 2 else None, same, None) for i in range(1, 3001)]
+    patient = spark.createDataFrame(rows, "patient_id long, tenant_id string, patient_name string, updated_at timestamp, "
+                                          "created_at timestamp, patient_cnic string, guardian_cnic string, patient_mobile string")
+    assert patients.household_links(patient).count() == 2999
+    groups = patients.family_groups(patient)
+    assert {tuple(r) for r in groups.select("group_id", "size").distinct().collect()} == {(1, 3000)}
+    assert groups.count() == 3000
+
+
 def test_a_patient_with_two_versions_is_one_segment_member(spark):
     fields = sorted({"patient_mrid", "patient_name", "patient_mobile", *campaigns.SEGMENT_FIELDS} - {"created_at", "updated_at"})
     rows = [("t", 1, dt.datetime(2025, 1, day), dt.datetime(2025, 1, 1), *[f"{f}-{day}" for f in fields]) for day in (1, 2)]

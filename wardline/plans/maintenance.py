@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardline.functions import DEFAULT_AS_OF
 from wardline.operators import maintenance as ops
 from wardline.plans._io import tables
-from wardline.session import fresh_dir, output_root
+from wardline.session import fresh_dir, source_dir
 from wardline.sources import CORE_TABLES, SPECS, load_all_tables as _load_all_tables, load_table
 
 
@@ -200,10 +200,10 @@ def ingest_slip_feed(spark: SparkSession, root: str, out: str | None = None) ->
     """Typed load of the raw slip feed into the clean slip table, with bad rows quarantined.
 
     The feed is read with the declared slip schema. The clean table (partitioned by tenant) and
-    the quarantine table go to ``out`` (default ``<output root>/slip_ingest``); a rerun over the
+    the quarantine table go to ``out`` (default: the fixed output folder of this source); a rerun over the
     same input replaces them with the same rows.
     """
     raw = load_table(spark, f"{root.rstrip('/')}/slip.parquet", SPECS["slip"], canonicalize=False)
-    base = out or f"{output_root(spark)}/slip_ingest"
+    base = out or source_dir(spark, "slip_ingest", root)
     clean, _ = ops.write_clean_slips(raw, f"{base}/clean", f"{base}/quarantine")
     return clean

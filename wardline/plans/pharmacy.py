@@ -10,7 +10,7 @@ from wardline.operators import pharmacy as ops
 from wardline.operators import reports
 from wardline.operators.common import rebalanced
 from wardline.plans._io import tables
-from wardline.session import fresh_dir, output_root
+from wardline.session import fresh_dir, source_dir
 
 
 def pharmacy_stock_fifo(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -82,11 +82,11 @@ def pharmacy_daily_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                            ) -> DataFrame:
     """Nightly refresh: batch list, valuation per medicine and stock levels, each written as a table.
 
-    Each report replaces its table under ``out`` (default ``<output root>/pharmacy_reports``),
+    Each report replaces its table under ``out`` (default: the fixed output folder of this source),
     partitioned by tenant; a rerun overwrites, never appends. Returns the row count of each
     report as read back from its table.
     """
-    base = out or f"{output_root(spark)}/pharmacy_reports"
+    base = out or source_dir(spark, "pharmacy_reports", root)
     built = {
         "pharmacy_stock_fifo": pharmacy_stock_fifo(spark, root, as_of),
         "pharmacy_stock_valuation": pharmacy_stock_valuation(spark, root, as_of),

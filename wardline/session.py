@@ -8,6 +8,7 @@ skew-join splitting.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,6 +55,12 @@ def output_root(spark: SparkSession) -> str:
     return checkpoint_dir(spark) + "/wardline-output"
 
 
+def source_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The fixed folder of one job over one source: reruns find it again, other sources have their own."""
+    tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{output_root(spark)}/{job}-{tag}"
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, never-used folder under the output root for one run of a job."""
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

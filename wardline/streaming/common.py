@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardline.operators.common import rebalanced
-from wardline.session import checkpoint_dir, output_root
+from wardline.session import checkpoint_dir, source_dir
 
 
 def stream_home(spark: SparkSession, job: str, source: str) -> str:
     """Fixed folder of one job over one source: its checkpoint and tables survive restarts there."""
     checkpoint_dir(spark)
-    tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{output_root(spark)}/streams/{job}-{tag}"
+    return source_dir(spark, f"streams/{job}", source)
 
 
 def file_stream(spark: SparkSession, folder: str, glob: str, schema, max_files: int = 1000) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from wardline.operators.store import ALERT_SCHEMA, ALERT_STATE, alert_step
@@ -15,11 +16,15 @@ def stock_alert_stream(spark: SparkSession, movements: DataFrame, thresholds: Da
     """Alert when an item's balance reaches its reorder level, at most once per ``cooldown``; returns alerts.
 
     ``movements`` is a stream of (movement_id, tenant_id, item_id, ts, quantity_change);
-    ``thresholds`` a table of (tenant_id, item_id, opening, reorder_level). Each item's balance and
+    ``thresholds`` a table of (tenant_id, item_id, opening, reorder_level, alert_enabled). An item whose
+    ``alert_enabled`` is 0 never alerts, though its balance is followed. Each item's balance and
     last alert time are kept as streaming state per item, so restarts continue from the
     checkpoint; each micro-batch's alerts replace that batch's partition of the alert table.
     """
-    rows = movements.join(thresholds, ["tenant_id", "item_id"], "inner")
+    # Without a level an item is never at or below it.
+    levels = thresholds.withColumn("reorder_level", F.when(
+        F.coalesce("alert_enabled", F.lit(1)) != 0, F.col("reorder_level"))).drop("alert_enabled")
+    rows = movements.join(levels, ["tenant_id", "item_id"], "inner")
     alerts = rows.groupBy("tenant_id", "item_id").applyInPandasWithState(
         alert_step(pd.Timedelta(cooldown)), ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
     path = f"{home}/alerts"
