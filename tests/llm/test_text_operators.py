@@ -264,6 +264,27 @@ def test_a_passage_inside_long_sentences_goes_and_a_short_notice_stays(spark):
         assert len(got[i].split()) == len(texts[i].split()) - 45  # five whole clauses of nine words
 
 
+@pytest.mark.parametrize("gap", [" ", ""])
+def test_a_passage_within_one_sentence_goes(spark, gap):
+    draw = random.Random(6)
+
+    def words(n):
+        letters = "abcdefghij" if gap else [chr(c) for c in range(0x4E00, 0x5E00)]
+        return gap.join("".join(draw.choices(letters, k=6 if gap else 1)) for _ in range(n)) + gap
+
+    copied, short, passage = words(101), words(30), words(50)
+    texts = [copied, copied, short, short, *[words(40) + passage + words(40) for _ in range(20)], words(30) + passage * 2]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in substring.remove_repeats(made).collect()}
+    assert [got[i].text for i in range(5)] == [copied, "", short, "", texts[4]]
+    size = len(words(1))
+    for i in range(5, len(texts)):
+        assert got[i].removed_sentences == 1
+        assert got[i].text.startswith(texts[i][:30 * size])
+        assert len(texts[i]) - len(got[i].text) >= 25 * size
+        assert i == 24 or (got[i].text.endswith(texts[i][-40 * size:]) and got[i].text.startswith(texts[i][:40 * size]))
+
+
 def test_top_k_matches_brute_force_with_ties(spark):
     draw = np.random.default_rng(5)
     x = np.floor(256 * draw.normal(size=(400, 8)) * 0.2)

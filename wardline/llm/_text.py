@@ -24,6 +24,10 @@ SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 NEWLINE = np.zeros(256, dtype=bool)
 NEWLINE[0x0A] = True
+# By code point / 64: Thai to Burmese, Khmer, Chinese and Japanese.
+UNSPACED = np.zeros(1024, dtype=bool)
+for _first, _last in ((0x0E00, 0x107F), (0x1780, 0x17FF), (0x3000, 0x9FFF), (0xF900, 0xFAFF)):
+    UNSPACED[_first >> 6:(_last >> 6) + 1] = True
 
 
 @dataclass
@@ -78,12 +82,27 @@ def string_array(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data)))
 
 
-def runs(texts: pa.Array, outside: np.ndarray) -> Pieces:
-    """Every maximal run of bytes that ``outside`` does not mark: words with SPACE, lines with NEWLINE."""
+def _unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each character of a script written without spaces begins and ends in UTF-8 bytes."""
+    begin = np.flatnonzero(data >= 0xE0)
+    lead, second = data[begin].astype(np.int64), data[begin + 1]
+    long = lead >= 0xF0
+    alone = np.where(long, (lead == 0xF0) & (second >= 0xA0), UNSPACED[(lead & 0x0F) << 6 | second & 0x3F])
+    return begin[alone], begin[alone] + np.where(long, 4, 3)[alone]
+
+
+def runs(texts: pa.Array, outside: np.ndarray, characters: bool = False) -> Pieces:
+    """Every maximal run of bytes that ``outside`` does not mark: words with SPACE, lines with NEWLINE.
+
+    With ``characters``, each character of a script written without spaces is a piece of its own.
+    """
     data, bounds = text_bytes(texts)
     solid = ~outside[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[bounds] = True
+    if characters:
+        for at in _unspaced(data):
+            edge[at] = True
     after_gap = np.ones(len(data), dtype=bool)
     after_gap[1:] = ~solid[:-1]
     before_gap = np.ones(len(data), dtype=bool)
