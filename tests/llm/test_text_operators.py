@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 
 from wardline.llm import bpe, language_id, packing, quality_rank, quality_rules, search, sharding, simhash, substring, toxicity
 from wardline.llm._surface import surface_counts
+from wardline.llm.queries import judge_documents
 
 ODD_TEXTS = [
     None, "", " \n\t ", "a", "Hello  World\n\n x", "É é — a　b  c   ", "a" * 3000, "it's we'll 123 ### $$$\t\tx \n",
@@ -204,6 +205,15 @@ def test_quality_rules_and_ranks_tell_junk_from_prose(spark, odd):
     assert quality_rank.score_quality(odd, model).filter("score between 0 and 1").count() == odd.count()
 
 
+def test_every_good_document_is_trusted(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    labels = docs.select("doc_id", F.when(F.col("doc_id") % 10 > 0, 1).otherwise(0).alias("quality"))
+    ratio = quality_rules.trusted_ratio(docs.filter("doc_id % 10 > 0"), docs)
+    want = quality_rules.apply_quality_rules(docs.limit(50), ratio).collect()
+    got = {r.doc_id: r for r in judge_documents(docs, labels.union(labels.limit(100))).collect()}
+    assert len(got) == 30_000 and all(got[r.doc_id] == r for r in want)
+
+
 def brute_fingerprint(text, size=3):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     runs = [b" ".join(words[i:i + size]) for i in range(max(1, len(words) - size + 1))] if words else []

@@ -12,10 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm import bpe, language_id, packing, quality_rank, quality_rules, search, sharding, simhash, substring, toxicity
-from wardline.llm._text import labelled_sample
 
 SHARDS = 40
-TRUSTED_DOCUMENTS = 20_000
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -92,8 +90,8 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The quality rules' verdict on every document; texts labelled good are the trusted ones."""
-    trusted = labelled_sample(docs, labels, "doc_id", "text", "quality", TRUSTED_DOCUMENTS).filter("label = 1")
+    """The quality rules' verdict on every document; all texts labelled good are the trusted ones."""
+    trusted = docs.join(labels.filter("quality = 1").select("doc_id"), "doc_id", "left_semi")
     return quality_rules.apply_quality_rules(docs, quality_rules.trusted_ratio(trusted, docs), key)
 
 
