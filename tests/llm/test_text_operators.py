@@ -205,6 +205,21 @@ def test_quality_rules_and_ranks_tell_junk_from_prose(spark, odd):
     assert quality_rank.score_quality(odd, model).filter("score between 0 and 1").count() == odd.count()
 
 
+def test_the_quality_threshold_does_not_depend_on_the_sample(spark):
+    draw = random.Random(7)
+
+    def text(good):
+        symbols = draw.gauss(8 if good else 12, 4)
+        return " ".join(f"word{'$' * (i < symbols)}" for i in range(40))
+
+    made = spark.createDataFrame([(i, text(i % 5 > 0), int(i % 5 > 0)) for i in range(4000)],
+                                 "doc_id long, text string, quality int")
+    for size in (5000, 400):
+        model = quality_rank.fit_quality(made, made, docs_per_class=size)
+        poor = quality_rank.score_quality(made, model).filter("predicted = 0").count()
+        assert 0.12 < poor / 4000 < 0.28
+
+
 def test_every_good_document_is_trusted(spark):
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
     labels = docs.select("doc_id", F.when(F.col("doc_id") % 10 > 0, 1).otherwise(0).alias("quality"))

@@ -187,14 +187,19 @@ def sampled(label: Column, key: Column, shares: dict, seed: int = 0) -> Column:
     return F.coalesce(kept, F.lit(False))
 
 
+def known_labels(labels: DataFrame, key: str, label: str) -> DataFrame:
+    """``key`` and ``label`` of every key labelled 0 or 1; one labelled more than once takes its highest label."""
+    return labels.filter(F.col(key).isNotNull() & F.col(label).isin(0, 1)).groupBy(key).agg(
+        F.max(label).cast("int").alias("label"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_class: int) -> DataFrame:
     """``key``, ``text`` and ``label`` of about ``per_class`` documents of each of the labels 0 and 1.
 
     A key labelled more than once takes its highest label; null keys and labels are left out. The chosen labels
     are broadcast, as ``per_class`` bounds them, so the documents are read once and not shuffled.
     """
-    known = labels.filter(F.col(key).isNotNull() & F.col(label).isin(0, 1)).groupBy(key).agg(
-        F.max(label).cast("int").alias("label"))
+    known = known_labels(labels, key, label)
     shares = class_shares(known, F.col("label"), per_class, 2)
     chosen = known.filter(sampled(F.col("label"), F.col(key), shares))
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(
