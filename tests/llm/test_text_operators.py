@@ -134,6 +134,16 @@ def test_languages_sum_over_all_segmentations(spark, odd):
         language_id.fit_languages(docs.limit(0), tokenizer("piece_bpe_32k.model"))
 
 
+def test_rare_languages_are_learned_too(spark):
+    draw = random.Random(8)
+    own = [" ".join("".join(draw.choices("abcdefghijklmnop", k=7)) for _ in range(12)) for _ in range(210)]
+    made = spark.createDataFrame([(2 * i + j, t, f"x{i:03}") for i, t in enumerate(own) for j in range(1 + (i < 200))],
+                                 "doc_id long, text string, lang string")
+    model = language_id.fit_languages(made, tokenizer("piece_bpe_32k.model"))
+    rows = language_id.identify_language(made, model).join(made, "doc_id").collect()
+    assert len(rows) == 410 and all(r.lang_pred == r.lang for r in rows)
+
+
 def brute_segments(scores):
     """Maximal segments by definition: the best segment, then the same left and right of it."""
     best = max(((sum(scores[a:b]), -(b - a), a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)),

@@ -171,20 +171,19 @@ def map_texts(docs: DataFrame, key: str, text: str, work: Callable, result: str)
         work, schema).withColumnRenamed("id", key)
 
 
-def class_shares(rows: DataFrame, label: Column, per_class: int, classes: int) -> dict:
-    """For the ``classes`` most frequent labels, the share of rows that leaves about ``per_class`` of each."""
-    sizes = rows.filter(label.isNotNull()).groupBy(label.alias("label")).count()
-    largest = sizes.orderBy(F.desc("count"), "label").limit(classes).collect()
-    return {r["label"]: min(1.0, per_class / r["count"]) for r in largest}
+def class_shares(rows: DataFrame, label: Column, per_class: int) -> dict:
+    """For every label, the share of its rows that leaves about ``per_class`` of them."""
+    sizes = rows.filter(label.isNotNull()).groupBy(label.alias("label")).count().collect()
+    return {r["label"]: min(1.0, per_class / r["count"]) for r in sizes}
 
 
 def sampled(label: Column, key: Column, shares: dict, seed: int = 0) -> Column:
     """True for the rows that the shares of ``class_shares`` keep, chosen by a hash of ``key``."""
     place = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 30)) / float(1 << 30)
-    kept = F.lit(False)
-    for value, share in shares.items():
-        kept = kept | ((label == F.lit(value)) & (place < share))
-    return F.coalesce(kept, F.lit(False))
+    if not shares:
+        return F.lit(False)
+    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[label]
+    return F.coalesce(place < share, F.lit(False))
 
 
 def known_labels(labels: DataFrame, key: str, label: str) -> DataFrame:
@@ -200,7 +199,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, lab
     are broadcast, as ``per_class`` bounds them, so the documents are read once and not shuffled.
     """
     known = known_labels(labels, key, label)
-    shares = class_shares(known, F.col("label"), per_class, 2)
+    shares = class_shares(known, F.col("label"), per_class)
     chosen = known.filter(sampled(F.col("label"), F.col(key), shares))
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(
         F.broadcast(chosen.withColumnRenamed(key, "key")), "key")

@@ -25,6 +25,7 @@ LONGEST_WORD = 31  # letters; a longer run is scored in parts of this length
 LONGEST_PIECE = 16
 BASE = np.uint64(0x9E3779B97F4A7C15)
 UNDETERMINED = "und"
+TOGETHER = 8  # languages scored at once, which bounds the memory for any number of them
 
 
 @dataclass
@@ -96,23 +97,23 @@ def _letter_runs(texts: pa.Array) -> tuple:
 
 
 def fit_languages(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text", lang: str = "lang",
-                  docs_per_language: int = 2000, languages: int = 200) -> LanguageModel:
+                  docs_per_language: int = 2000) -> LanguageModel:
     """Learn piece probabilities from texts with a known language.
 
-    Reads about ``docs_per_language`` documents of each of the ``languages`` most frequent labels, chosen by
-    a hash of the key. Pieces are counted as the vocabulary's own tokenizer cuts the words; a piece that a
+    Reads about ``docs_per_language`` documents of every label that occurs, chosen by a hash of the key. Pieces are counted as the vocabulary's own tokenizer cuts the words; a piece that a
     language lacks keeps a share of its frequency over all languages. Rows without a label are not used.
     """
-    shares = class_shares(docs, F.col(lang), docs_per_language, languages)
+    shares = class_shares(docs, F.col(lang), docs_per_language)
     if not shares:
         raise ValueError("no labelled text to learn languages from")
     names = sorted(shares)
+    number = {name: k for k, name in enumerate(names)}
     chosen = docs.filter(sampled(F.col(lang), F.col(key), shares)).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = _vocabulary(vocabulary)[0]
         for batch, texts in blocks(batches, "text"):
-            label = np.array([names.index(x) for x in batch.column("lang").to_pylist()])
+            label = np.array([number[x] for x in batch.column("lang").to_pylist()])
             words, flat, offsets, letters = _letter_runs(texts)
             pieces = processor.encode(letters, num_threads=1)
             for k in np.unique(label):
@@ -144,14 +145,17 @@ def identify_language(docs: DataFrame, model: LanguageModel, key: str = "doc_id"
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in blocks(batches, "text"):
             words, flat, offsets, letters = _letter_runs(texts)
-            scores = np.zeros((len(letters), len(model.languages)))
             real = [i for i, w in enumerate(letters) if w]
-            for first in range(0, len(real), 20_000):
-                part = real[first:first + 20_000]
-                scores[part] = word_log_likelihoods([letters[i] for i in part], model)
+            total = np.zeros((len(texts), len(model.languages)))
+            for k in range(0, len(model.languages), TOGETHER):
+                few = LanguageModel(model.languages[k:k + TOGETHER], model.probability[:, k:k + TOGETHER], model.vocabulary)
+                scores = np.zeros((len(letters), len(few.languages)))
+                for first in range(0, len(real), 20_000):
+                    part = real[first:first + 20_000]
+                    scores[part] = word_log_likelihoods([letters[i] for i in part], few)
+                total[:, k:k + TOGETHER] = row_sums(row_sums(scores[flat], offsets)[words.codes], words.rows)
             lettered = np.zeros(len(letters), dtype=np.int64)
             lettered[real] = 1
-            total = row_sums(row_sums(scores[flat], offsets)[words.codes], words.rows)
             some = row_sums(row_sums(lettered[flat], offsets)[words.codes], words.rows) > 0
             best = total.argmax(axis=1)
             share = 1.0 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
