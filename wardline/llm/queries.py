@@ -11,7 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import bpe, language_id, packing, quality_rank, quality_rules, search, sharding, simhash, substring, toxicity
+from wardline.llm import (
+    bpe,
+    filter_audit,
+    forest,
+    language_id,
+    packing,
+    quality_rank,
+    quality_rules,
+    search,
+    sharding,
+    simhash,
+    substring,
+    toxicity,
+)
 
 SHARDS = 40
 
@@ -109,3 +122,15 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's fingerprint and its group of near duplicates."""
     return simhash.near_duplicates(_documents(spark, root), shingle=3, distance=2)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove, in every order, for each language: A short, B repetitive, C shouting, D signs, E copied."""
+    counts = filter_audit.count_failures(_documents(spark, root), _labels(spark, root), "lang")
+    return filter_audit.audit_filters(counts, "ABCDE")
+
+
+def neighbouring_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """About the twenty nearest vectors, by inner product, of every twentieth vector."""
+    vectors = forest.clean_vectors(spark.read.parquet(f"{root}/embeddings.parquet"), "vec_id", "embedding")
+    return forest.nearest(vectors.filter(F.col("id") % 20 == 0), vectors, 20)
