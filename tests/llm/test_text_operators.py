@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardline.llm import bpe, language_id, packing, quality_rank, quality_rules, search, sharding, simhash, substring, toxicity
+from wardline.llm import _text, bpe, language_id, packing, quality_rank, quality_rules, search, sharding, simhash, substring, toxicity
 from wardline.llm._surface import surface_counts
 from wardline.llm.queries import judge_documents
 
@@ -130,8 +130,36 @@ def test_languages_sum_over_all_segmentations(spark, odd):
     assert all(found[i].lang_pred == "und" for i in (0, 1, 2)) and found[3].lang_pred in ("en", "de")
     fresh = spark.createDataFrame([(1, "Water AND the house!"), (2, "wasser, UND das haus")], "doc_id long, text string")
     assert [r.lang_pred for r in language_id.identify_language(fresh, model).orderBy("doc_id").collect()] == ["en", "de"]
-    with pytest.raises(ValueError):
-        language_id.fit_languages(docs.limit(0), tokenizer("piece_bpe_32k.model"))
+    for letters in ("ႠႡႢႣႤႥႦႧႨႩ" * 4, "ꦲꦤꦕꦫꦏ" * 200):  # the vocabulary has none of these letters
+        mixed = docs.limit(1).select("doc_id", F.lit(f"the house and {letters}").alias("text"))
+        row = language_id.identify_language(mixed, model).first()
+        assert row.lang_pred == "en" and 0.5 < row.score <= 1
+
+
+def test_models_of_nothing_have_defined_results(spark, odd):
+    docs = spark.createDataFrame([(1, "a few words", "en"), (2, None, None)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(1, 1, 1)], "doc_id long, quality int, toxic int")
+    for known, labelled in ((docs.limit(0), labels), (docs, labels.limit(0)), (docs, labels)):
+        tongues = language_id.fit_languages(known.filter("lang is null"), tokenizer("piece_bpe_32k.model"))
+        found = language_id.identify_language(docs, tongues).collect()
+        assert [(r.lang_pred, r.score) for r in found] == [("und", 0.0)] * 2
+        clean = toxicity.score_toxicity(docs, toxicity.fit_toxicity(known, labelled)).collect()
+        assert [(r.score, r.predicted) for r in clean] == [(0.0, 0)] * 2
+        good = quality_rank.score_quality(docs, quality_rank.fit_quality(known, labelled)).collect()
+        assert [(round(r.score, 9), r.predicted) for r in good] == [(0.7, 1)] * 2
+        assert judge_documents(known, labelled).count() == known.count()
+
+
+@pytest.mark.parametrize("limit", [0, 1 << 20])
+def test_documents_among_given_keys(spark, monkeypatch, limit):
+    """By bitmaps, and by a join where they would be too large."""
+    monkeypatch.setattr(_text, "BITMAPS_TOGETHER", limit)
+    keys = [-70_000, -32_768, -1, 0, 1, 7, 8, 32_767, 32_768, 32_769, 99_999, 1 << 40, None]
+    docs = spark.createDataFrame([(k, "t", 0) for k in [*keys, 7, *range(2, 7), 65_536]], "doc_id long, bits string, bucket int")
+    picked = [-70_000, -1, 1, 7, 7, 32_768, 1 << 40, None, 55]
+    found = _text.among(docs, spark.createDataFrame([(k,) for k in picked], "doc_id long"), "doc_id")
+    assert found.columns == docs.columns
+    assert sorted(r.doc_id for r in found.collect()) == sorted([-70_000, -1, 1, 7, 7, 32_768, 1 << 40])
 
 
 def test_rare_languages_are_learned_too(spark):

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from wardline.session import checkpoint_dir
+
 # Text bytes handled at once; a longer single text is a block of its own and is never cut.
 BLOCK_BYTES = 6 << 20
 
@@ -171,6 +173,30 @@ def map_texts(docs: DataFrame, key: str, text: str, work: Callable, result: str)
         work, schema).withColumnRenamed("id", key)
 
 
+BITMAP_BYTES = 4096  # of one bitmap, which covers 32768 neighbouring keys
+BITMAPS_TOGETHER = 32 << 20  # bytes of bitmaps that every task may hold
+
+
+def among(docs: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of ``docs`` whose whole-number key occurs in ``keys``, each once however often it occurs there.
+
+    The keys go to the documents as exact bitmaps, so texts are not shuffled. Keys too far apart for bitmaps of 32 MB in all are
+    joined in the usual way. A null key is in no set.
+    """
+    checkpoint_dir(docs.sparkSession)
+    wanted = keys.filter(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("wanted"))
+    bitmaps = wanted.groupBy(F.bitmap_bucket_number("wanted").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("wanted")).alias("bits")).checkpoint()
+    if bitmaps.count() * BITMAP_BYTES > BITMAPS_TOGETHER:
+        return docs.join(wanted, F.col(key) == F.col("wanted"), "left_semi")
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).cast("long").alias("wanted"))
+    place = F.bitmap_bit_position("wanted")
+    byte = F.conv(F.hex(F.substring("bits", (1 + F.floor(place / 8)).cast("int"), F.lit(1))), 16, 10).cast("int")
+    held = F.getbit(byte, (place % 8).cast("int")) == 1
+    return rows.withColumn("bucket", F.bitmap_bucket_number("wanted")).join(F.broadcast(bitmaps), "bucket").filter(
+        held).select("row.*")
+
+
 def class_shares(rows: DataFrame, label: Column, per_class: int) -> dict:
     """For every label, the share of its rows that leaves about ``per_class`` of them."""
     sizes = rows.filter(label.isNotNull()).groupBy(label.alias("label")).count().collect()

@@ -67,21 +67,27 @@ def word_log_likelihoods(words: list[str], model: LanguageModel) -> np.ndarray:
     width = int(lengths[0])
     hashes = _prefix_hashes([WORD_MARK + words[i] for i in order], width)
     power = np.cumprod(np.concatenate([np.ones(1, dtype=np.uint64), np.full(width, BASE)]))
+    # Divided at every letter by its largest value, whose logarithm adds up in ``size``: long words would vanish otherwise.
     forward = np.zeros((width + 1, len(words), len(model.languages)))
     forward[0] = 1.0
+    size = np.zeros((width + 1, len(words)))
     for end in range(1, width + 1):
         live = int(np.searchsorted(-lengths, -end, side="right"))
         for start in range(max(0, end - LONGEST_PIECE), end):
             wanted = hashes[end, :live] - hashes[start, :live] * power[end - start]
             place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
             hit = np.flatnonzero(known[place] == wanted)
-            forward[end, hit] += model.probability[piece_of[place[hit]]] * forward[start, hit]
+            reached = forward[start, :live] * np.exp(size[start, :live] - size[end - 1, :live])[:, None]
+            forward[end, hit] += model.probability[piece_of[place[hit]]] * reached[hit]
             if start == end - 1 and len(hit) < live:
                 missing = np.ones(live, dtype=bool)
                 missing[hit] = False
-                forward[end, :live][missing] += model.probability[-1] * forward[start, :live][missing]
+                forward[end, :live][missing] += model.probability[-1] * reached[missing]
+        largest = forward[end, :live].max(axis=1)
+        forward[end, :live] /= largest[:, None]
+        size[end, :live] = size[end - 1, :live] + np.log(largest)
     result = np.empty((len(words), len(model.languages)))
-    result[order] = np.log(forward[lengths, np.arange(len(words))])
+    result[order] = np.log(forward[lengths, np.arange(len(words))]) + size[lengths, np.arange(len(words))][:, None]
     return result
 
 
@@ -100,12 +106,13 @@ def fit_languages(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: s
                   docs_per_language: int = 2000) -> LanguageModel:
     """Learn piece probabilities from texts with a known language.
 
-    Reads about ``docs_per_language`` documents of every label that occurs, chosen by a hash of the key. Pieces are counted as the vocabulary's own tokenizer cuts the words; a piece that a
-    language lacks keeps a share of its frequency over all languages. Rows without a label are not used.
+    Reads about ``docs_per_language`` documents of every label that occurs, chosen by a hash of the key. Pieces are counted
+    as the vocabulary's own tokenizer cuts the words; a piece that a language lacks keeps a share of its frequency over all
+    languages. Rows without a label are not used; without any label no language is known.
     """
     shares = class_shares(docs, F.col(lang), docs_per_language)
     if not shares:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.zeros((1, 0)), vocabulary)
     names = sorted(shares)
     number = {name: k for k, name in enumerate(names)}
     chosen = docs.filter(sampled(F.col(lang), F.col(key), shares)).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
@@ -139,8 +146,11 @@ def identify_language(docs: DataFrame, model: LanguageModel, key: str = "doc_id"
 
     Returns the key, ``lang_pred`` and ``score``, the language's share of the summed likelihoods. Case,
     digits and punctuation do not count. A null text or one without a letter gets ``und`` with score 0;
-    a tie goes to the first language in alphabetical order. Repeated rows each get a result.
+    a tie goes to the first language in alphabetical order. Repeated rows each get a result. A model without languages
+    finds every text undetermined.
     """
+    if not model.languages:
+        return docs.select(key, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in blocks(batches, "text"):

@@ -25,6 +25,7 @@ from wardline.llm import (
     substring,
     toxicity,
 )
+from wardline.llm._text import among
 
 SHARDS = 40
 
@@ -104,7 +105,7 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 
 def judge_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
     """The quality rules' verdict on every document; all texts labelled good are the trusted ones."""
-    trusted = docs.join(labels.filter("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    trusted = among(docs.select("doc_id", "text"), labels.filter("quality = 1"), "doc_id")
     return quality_rules.apply_quality_rules(docs, quality_rules.trusted_ratio(trusted, docs), key)
 
 

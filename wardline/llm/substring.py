@@ -145,7 +145,8 @@ def _gone(words: Pieces, first: np.ndarray, rows: np.ndarray, sentences: int, la
 def remove_repeats(docs: DataFrame, sentences: int = SENTENCES, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Remove every sentence in a run of ``sentences`` that an earlier document, or the same text before, has too.
 
-    Returns all columns of ``docs`` with the shortened text, and ``removed_sentences``. Documents come in the order
+    Returns all columns of ``docs`` with the shortened text, and ``removed_sentences``, which replaces a column of that
+    name. Documents come in the order
     of their key. A run shorter than 25 words takes in the sentences after it until it has them. Runs are compared
     word by word, whatever white space is between. Where 49 words in a row hold no such run, 25 of them are compared and
     go without the rest of their sentence, which then counts as removed.
@@ -197,5 +198,6 @@ def remove_repeats(docs: DataFrame, sentences: int = SENTENCES, key: str = "doc_
     schema = StructType([StructField("row", docs.schema), StructField("text", StringType()),
                          StructField("removed", LongType())])
     shortened = marked.select("row", "text", "later").mapInArrow(cut, schema)
-    return shortened.select(*[F.col("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns],
+    return shortened.select(*[F.col("text").alias(c) if c == text else F.col("row")[c].alias(c)
+                              for c in docs.columns if c != "removed_sentences"],
                             F.col("removed").alias("removed_sentences"))

@@ -40,6 +40,9 @@ class ToxicityModel:
     spread: float = 1.0
 
 
+NOTHING_LEARNED = ToxicityModel({}, {}, 0.0, 0.0)
+
+
 def _letters(texts: pa.Array) -> tuple:
     """The words of all texts as lower-case letters, without other signs."""
     words = runs(texts, SPACE)
@@ -113,13 +116,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     """Learn from about ``docs_per_class`` toxic (1) and as many clean (0) documents.
 
     A word counts once for each document that has it, and near copies are one document. Four fifths of the documents give the log-odds, of which only
-    those clearly off zero reach the driver; the clean ones among the rest give the extreme-value fit.
+    those clearly off zero reach the driver; the clean ones among the rest give the extreme-value fit. Without words of
+    both kinds nothing is learned, and the model finds every text clean with score 0.
     """
     checkpoint_dir(docs.sparkSession)
     kinds = {r["label"]: r["count"] for r in labels.filter(F.col(label).isin(0, 1)).groupBy(
         F.col(label).cast("int").alias("label")).count().collect()}
     if len(kinds) < 2:
-        raise ValueError("log-odds need both toxic and clean documents")
+        return NOTHING_LEARNED
     sample = _with_lowest_run(labelled_sample(docs, labels, key, text, label, docs_per_class)).dropDuplicates(
         ["label", "run"]).withColumn(
         "fit", F.pmod(F.xxhash64(F.lit(1), "run"), F.lit(5)) > 0).checkpoint()
@@ -139,7 +143,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).checkpoint()
     toxic, clean = words.agg(F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
-        raise ValueError("log-odds need words of both toxic and clean documents")
+        return NOTHING_LEARNED
     share = toxic / (toxic + clean)
     stems = _log_odds(words.groupBy(F.substring("word", 1, STEM).alias("stem")).agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), F.lit(share), share)
