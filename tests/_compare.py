@@ -8,7 +8,8 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("tenant", "subscription_plan", "tenant_subscription", "patient", "slip", "bill", "medicine",
-          "pharmacy_stock", "pharmacy_dispensing", "purchase_orders", "campaign", "campaign_queue")
+          "pharmacy_stock", "pharmacy_dispensing", "purchase_orders", "campaign", "campaign_queue",
+          "campaign_triggers", "patient_event", "prescriptions", "inventory_transactions", "events")
 
 
 def _norm(v):

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+from random import Random
+
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tests._compare import assert_same
 from wardline.operators.maintenance import INGEST_SLIP_FEED_SQL, merge_latest_into
+from wardline.streaming.campaigns import trigger_queue_stream
 from wardline.streaming.common import file_stream
 from wardline.streaming.metering import count_daily_calls
 from wardline.streaming.slips import ingest_slip_stream
@@ -56,3 +61,63 @@ def test_calls_count_from_files_and_folders_in_any_order(spark, tmp_path):
     stream = file_stream(spark, str(tmp_path), "calls*.parquet", calls.schema, max_files=1)
     daily = count_daily_calls(spark, stream, str(tmp_path / "home"))
     assert daily.groupBy().sum("calls").first()[0] == 900
+
+
+def test_a_batch_adds_only_to_the_days_it_touches(spark, tmp_path):
+    schema = "event_id long, tenant_id string, ts timestamp_ntz"
+    noon = datetime(2024, 5, 10, 12)
+    files = [
+        [(1, "a", noon), (2, "a", noon), (2, "a", noon), (3, "b", noon), (4, "b", None)],
+        [(5, "a", noon + timedelta(days=4)), (1, "a", noon)],  # closes the first day; call 1 is delivered again
+        [(6, "a", noon - timedelta(days=700)), (7, "b", noon)],  # one very late call, and one that reopens a day
+    ]
+    for part, rows in enumerate(files):  # a restart before each file
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / f"calls-{part}.parquet"))
+        stream = file_stream(spark, str(tmp_path), "calls*.parquet", spark.createDataFrame([], schema).schema, max_files=1)
+        daily = count_daily_calls(spark, stream, str(tmp_path / "home"))
+    day = noon.date()
+    assert {tuple(row) for row in daily.select("tenant_id", "day", "calls", "closed").collect()} == {
+        ("a", day, 2, True), ("b", day, 2, True), ("a", day + timedelta(days=4), 1, False), ("a", day - timedelta(days=700), 1, True)}
+    added = spark.read.parquet(str(tmp_path / "home" / "added")).groupBy("batch_id").agg(F.collect_set("day").alias("days"))
+    assert sorted(sorted(r.days) for r in added.collect()) == [
+        [day - timedelta(days=700), day], [day], [day + timedelta(days=4)]]
+
+
+def test_each_event_is_queued_once_for_each_campaign_whose_conditions_it_meets(spark, tmp_path):
+    """The events, patients and campaigns are made up for the test."""
+    campaigns = spark.createDataFrame(
+        [(c, t, kind, status, "sms", "Dear {{name}} ({{mrid}})", expires) for c, t, kind, status, expires in [
+            (1, "t", "triggered", "scheduled", None), (2, "t", " Triggered", "processing", None), (3, "t", "triggered", "draft", None),
+            (4, "t", "bulk", "scheduled", None), (5, "u", "triggered", "scheduled", None),
+            (6, "t", "triggered", "scheduled", datetime(2024, 1, 2))]],
+        "campaign_id long, tenant_id string, campaign_type string, campaign_status string, campaign_channel string, "
+        "message_template string, expires_at timestamp_ntz")
+    triggers = spark.createDataFrame([
+        ("t", 1, "discharge", None, 1), ("t", 2, "Discharge", '{"ward": "ENT"}', None), ("t", 2, "discharge", '{"kind": "x"}', 1),
+        ("t", 2, "birthday", '{"ward": ', 1), ("t", 2, "birthday", "[]", 1), ("t", 1, "birthday", "{}", 0), ("t", 3, "discharge", None, 1),
+        ("t", 4, "discharge", None, 1), ("u", 5, "discharge", '{"ward": "ENT", "kind": "x"}', 1), ("t", 6, "discharge", None, 1)],
+        "tenant_id string, campaign_id long, trigger_event string, trigger_conditions string, is_active int")
+    schema = ("event_id long, tenant_id string, patient_mrid string, patient_name string, patient_mobile string, event_name string, "
+              "event_data string, event_time timestamp_ntz")
+    facts = [  # tenant, event, data, day, campaigns that it sets off
+        ("t", "discharge", None, 5, {1}), ("t", "discharge", '{"ward": "ENT", "kind": "x"}', 5, {1, 2}),
+        ("t", "DISCHARGE ", '{"kind": "x"}', 1, {1, 2, 6}), ("t", "discharge", '{"ward": "ent"}', 9, {1}), ("t", "birthday", "{}", 5, set()),
+        ("u", "discharge", '{"ward": "ENT", "kind": "x", "more": "y"}', 400, {5}), ("u", "discharge", '{"ward": "ENT"}', 5, set()),
+        ("t", "discharge", '{"ward"', 5, {1}), ("v", "discharge", None, 5, set())]
+    events = [(i, tenant, f"M{i}", f"Name{i}", None, name, data, datetime(2024, 1, 1) + timedelta(days=day - 1))
+              for i, (tenant, name, data, day, _) in enumerate(facts)]
+    want = {(i, campaign) for i, (*_, campaigns_of) in enumerate(facts) for campaign in campaigns_of}
+    for seed in range(2):
+        deliveries = [*events, *events[:4]]
+        Random(seed).shuffle(deliveries)
+        feed, home = tmp_path / f"feed{seed}", str(tmp_path / f"home{seed}")
+        for part in (0, 1, 2, 0):  # the last file repeats the first one
+            rows = spark.createDataFrame(deliveries[part::3], schema).coalesce(1)
+            rows.write.parquet(str(feed / f"events-{part}-{len(list(feed.glob('*')))}.parquet"))
+            stream = file_stream(spark, str(feed), "events*.parquet", rows.schema, max_files=1)
+            queue = trigger_queue_stream(spark, stream, triggers, campaigns, home)
+        got = queue.collect()
+        assert len(got) == len(want)
+        assert {(r.event_id, r.campaign_id) for r in got} == want
+        assert queue.filter(F.get_json_object("message_data", "$.message") == F.format_string(
+            "Dear Name%s (M%s)", "event_id", "event_id")).count() == len(want)

@@ -25,6 +25,16 @@ def file_stream(spark: SparkSession, folder: str, glob: str, schema, max_files:
         f"{folder.rstrip('/')}/{glob}")
 
 
+def first_deliveries(rows: DataFrame, keys: list[str], remember: str) -> DataFrame:
+    """The rows of a stream without those whose ``keys`` arrived before, within the time ``remember``.
+
+    The watermark runs on the time of arrival, not on a time in the data: it lets old keys leave the state, but no row is ever
+    behind it and dropped for being late.
+    """
+    return rows.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", remember).dropDuplicatesWithinWatermark(
+        keys).drop("_arrived")
+
+
 def replace_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
     """Write one micro-batch's rows under its own ``batch_id`` partition, replacing a replayed batch."""
     rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
