@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions import canon_lower, null_as_zero
-from wardline.operators.common import latest_per_key
+from wardline.operators.common import latest_per_key, ordered_number
 
 TAX_LINE_TYPE = "array<string>"
 
@@ -73,24 +75,123 @@ FROM u
 """
 
 
+def _due_invoices(df: DataFrame, kind: str, id_col: str, max_retries: int, **more: F.Column) -> DataFrame:
+    """The deciding version of each invoice still due, with the reason and the columns ``more`` of that same version."""
+    rows = df.select(F.col(id_col).alias("invoice_id"), "tenant_id", "fbr_sync_status", "fbr_retry_count",
+                     "created_at", "updated_at", *[column.alias(name) for name, column in more.items()])
+    latest = latest_per_key(rows, ["invoice_id"], ["updated_at", "created_at"])
+    st = canon_lower(F.col("fbr_sync_status"))
+    tries = null_as_zero(F.col("fbr_retry_count"))
+    reason = F.when(st == "pending", "pending").when((st == "failed") & (tries < max_retries), "retry")
+    return latest.select(F.lit(kind).alias("kind"), "invoice_id", "tenant_id", reason.alias("reason"),
+                         tries.cast("int").alias("attempts"), "created_at", *more).filter(F.col("reason").isNotNull())
+
+
 def fiscal_sync_backlog(slip: DataFrame, bill: DataFrame, max_retries: int = 3) -> DataFrame:
     """Invoices still due for tax reporting: ``pending`` ones and ``failed`` ones with retries left.
 
     When an invoice id has several versions, the one with the latest ``updated_at`` decides (NULL
     lowest), then the latest ``created_at``.
     """
+    return _due_invoices(slip, "slip", "slip_id", max_retries).unionByName(
+        _due_invoices(bill, "bill", "bill_id", max_retries))
+
+
+def fiscal_submission(slip: DataFrame, bill: DataFrame, entitlements: DataFrame, max_retries: int = 3) -> DataFrame:
+    """The invoices due for reporting, of tenants whose ``modules`` include 'fiscal', numbered and with amount and tax.
+
+    ``seq`` numbers each tenant's invoices by creation time, bills before slips. An invoice whose number a lower one of the tenant has
+    already is ``held``: the authority takes each number once. Amounts are whole currency units after discount; tax is
+    the sum of the slip's stored tax lines.
+    """
+    lines = F.when(F.try_parse_json("tax_details").isNotNull() & F.json_array_length("tax_details").isNotNull(),
+                   F.from_json("tax_details", TAX_LINE_TYPE))
+    amounts = F.transform(lines, lambda line: F.get_json_object(line, "$.tax_amount").try_cast("decimal(18,2)"))
+    tax = F.aggregate(amounts, F.lit(0).cast("decimal(38,2)"), lambda total, x: (
+        total + F.coalesce(x, F.lit(0).cast("decimal(18,2)"))).cast("decimal(38,2)"))
+
+    def due(df: DataFrame, kind: str, gross: str, discount: str, details: F.Column) -> DataFrame:
+        return _due_invoices(df, kind, f"{kind}_id", max_retries, invoice_number=F.col(f"{kind}_uuid"),
+                             amount=(null_as_zero(F.col(gross)) - null_as_zero(F.col(discount))).cast("bigint"), tax_details=details)
+
+    taxed = entitlements.filter(F.array_contains("modules", "fiscal")).select("tenant_id").distinct()
+    rows = due(slip, "slip", "slip_fee", "slip_discount", F.col("slip_tax_details")).unionByName(
+        due(bill, "bill", "bill_total", "bill_discount", F.lit(None).cast("string"))).join(taxed, "tenant_id", "left_semi").select(
+        "kind", "invoice_id", "tenant_id", "created_at", "invoice_number", "amount",
+        F.coalesce(tax, F.lit(0)).cast("decimal(38,2)").alias("tax"))
+    numbered = ordered_number(rows, ["tenant_id"], ["created_at", "kind", "invoice_id"], out="seq")
+    first = F.min("seq").over(Window.partitionBy("tenant_id", "invoice_number"))
+    return numbered.select("kind", "invoice_id", "tenant_id", F.col("seq").cast("bigint").alias("seq"), "invoice_number", "amount", "tax",
+                           (F.col("invoice_number").isNotNull() & (F.col("seq") > first)).alias("held"))
+
+
+# {backlog} and {modules} stand for the SQL of the backlog and of the tenants' modules.
+FISCAL_SUBMISSION_SQL = """
+WITH due AS ({backlog}), allowed AS (SELECT tenant_id FROM ({modules}) WHERE list_contains(modules, 'fiscal')),
+v AS (SELECT 'slip' AS kind, slip_id AS invoice_id, slip_uuid AS number, coalesce(slip_fee, 0) - coalesce(slip_discount, 0) AS amount,
+             slip_tax_details AS j, row_number() OVER (PARTITION BY slip_id ORDER BY updated_at DESC NULLS LAST,
+                                                       created_at DESC NULLS LAST) AS rn FROM slip
+      UNION ALL SELECT 'bill', bill_id, bill_uuid, coalesce(bill_total, 0) - coalesce(bill_discount, 0), NULL,
+             row_number() OVER (PARTITION BY bill_id ORDER BY updated_at DESC NULLS LAST, created_at DESC NULLS LAST) FROM bill),
+n AS (SELECT kind, invoice_id, tenant_id, number, amount, j,
+             row_number() OVER (PARTITION BY tenant_id ORDER BY created_at, kind, invoice_id) AS seq
+      FROM due JOIN v USING (kind, invoice_id) JOIN allowed USING (tenant_id) WHERE rn = 1),
+l AS (SELECT kind, invoice_id, sum(TRY_CAST(json_extract_string(j, '$[' || i || '].tax_amount') AS DECIMAL(18,2))) AS tax
+      FROM (SELECT kind, invoice_id, j, unnest(range(0, CAST(json_array_length(j) AS BIGINT))) AS i FROM n
+            WHERE try(json(j)) IS NOT NULL AND json_type(j) = 'ARRAY') GROUP BY ALL)
+SELECT kind, invoice_id, tenant_id, seq, number AS invoice_number, CAST(amount AS BIGINT) AS amount, coalesce(tax, 0) AS tax,
+       seq > min(seq) OVER (PARTITION BY tenant_id, number) AS held
+FROM n LEFT JOIN l USING (kind, invoice_id)
+"""
+
 
-    def due(df, kind, id_col):
-        rows = df.select(F.col(id_col).alias("invoice_id"), "tenant_id", "fbr_sync_status", "fbr_retry_count",
-                         "created_at", "updated_at")
-        latest = latest_per_key(rows, ["invoice_id"], ["updated_at", "created_at"])
-        st = canon_lower(F.col("fbr_sync_status"))
-        tries = null_as_zero(F.col("fbr_retry_count"))
-        reason = F.when(st == "pending", "pending").when((st == "failed") & (tries < max_retries), "retry")
-        return latest.select(F.lit(kind).alias("kind"), "invoice_id", "tenant_id", reason.alias("reason"),
-                             tries.cast("int").alias("attempts"), "created_at").filter(F.col("reason").isNotNull())
-
-    return due(slip, "slip", "slip_id").unionByName(due(bill, "bill", "bill_id"))
+def month_end_close(slip: DataFrame, bill: DataFrame, dispensing: DataFrame, purchase_orders: DataFrame) -> DataFrame:
+    """Income, open balances, medicine cost, goods bought and margin per tenant and month.
+
+    Live slips and bills count in the month of their creation, dispensings and received orders in that of their date. Rows
+    repeated whole count once: they meet by a hash of all their columns, so only the columns summed here are shuffled.
+    """
+    figures = ("slip_income", "bill_income", "receivable", "medicine_cost", "purchases")
+
+    def booked(df: DataFrame, id_col: str, date: str, **sums: F.Column) -> DataFrame:
+        money = [null_as_zero(sums[f]).cast("decimal(38,2)").alias(f) if f in sums else F.lit(0).cast("decimal(38,2)").alias(f)
+                 for f in figures]
+        return df.select("tenant_id", F.trunc(date, "month").alias("month"), id_col, F.xxhash64(*df.columns).alias("row"), *money).filter(
+            "month is not null").distinct().select("tenant_id", "month", *figures)
+
+    def value(c: str) -> F.Column:
+        return null_as_zero(F.col(c)).cast("bigint")
+
+    received = F.upper(F.trim("po_status")) == "RECEIVED"
+    parts = [
+        booked(slip.filter("slip_delete = 1"), "slip_id", "created_at", slip_income=F.col("slip_paid"),
+               receivable=value("slip_fee") - value("slip_discount") - value("slip_paid")),
+        booked(bill.filter("bill_delete = 1"), "bill_id", "created_at", bill_income=F.col("bill_paid"),
+               receivable=value("bill_total") - value("bill_discount") - value("bill_paid")),
+        booked(dispensing, "dispensing_id", "dispensed_at", medicine_cost=F.col("total_cost")),
+        booked(purchase_orders.filter(received), "po_id", "po_date", purchases=F.col("grand_total")),
+    ]
+    totals = reduce(DataFrame.unionByName, parts).groupBy("tenant_id", "month").agg(*[
+        F.sum(f).cast("bigint" if f in figures[:3] else "decimal(38,2)").alias(f) for f in figures])
+    return totals.withColumn("margin", (F.col("slip_income") + F.col("bill_income") - F.col("medicine_cost")).cast("decimal(38,2)"))
+
+
+MONTH_END_CLOSE_SQL = """
+WITH r AS (
+  SELECT tenant_id, date_trunc('month', created_at) AS m, coalesce(slip_paid, 0) AS s, 0 AS b,
+         coalesce(slip_fee, 0) - coalesce(slip_discount, 0) - coalesce(slip_paid, 0) AS o, 0 AS c, 0 AS p
+  FROM (SELECT DISTINCT * FROM slip) WHERE slip_delete = 1
+  UNION ALL SELECT tenant_id, date_trunc('month', created_at), 0, coalesce(bill_paid, 0),
+         coalesce(bill_total, 0) - coalesce(bill_discount, 0) - coalesce(bill_paid, 0), 0, 0
+  FROM (SELECT DISTINCT * FROM bill) WHERE bill_delete = 1
+  UNION ALL SELECT tenant_id, date_trunc('month', dispensed_at), 0, 0, 0, coalesce(total_cost, 0), 0
+  FROM (SELECT DISTINCT * FROM pharmacy_dispensing)
+  UNION ALL SELECT tenant_id, date_trunc('month', po_date), 0, 0, 0, 0, coalesce(grand_total, 0)
+  FROM (SELECT DISTINCT * FROM purchase_orders) WHERE upper(trim(po_status)) = 'RECEIVED')
+SELECT tenant_id, CAST(m AS DATE) AS month, CAST(sum(s) AS BIGINT) AS slip_income, CAST(sum(b) AS BIGINT) AS bill_income,
+       CAST(sum(o) AS BIGINT) AS receivable, sum(c) AS medicine_cost, sum(p) AS purchases, sum(s) + sum(b) - sum(c) AS margin
+FROM r GROUP BY ALL
+"""
 
 
 def match_tax_rules(invoices: DataFrame, slip_type: DataFrame, tax_settings: DataFrame) -> DataFrame:

@@ -214,6 +214,28 @@ def _cascade_fixpoint(present: dict[str, TableSpec], db: dict[str, DataFrame], t
     return deleted
 
 
+def upsert_by_either_key(target: DataFrame, batch: DataFrame, key: str, other: str, update_cols: Sequence[str],
+                         order_col: str) -> DataFrame:
+    """Merge ``batch`` into ``target``, which has two unique keys; a batch row may know a record by either.
+
+    A batch row belongs to the record with its ``key``, else to the one with its ``other`` key (the lowest ``key`` if several have
+    it). Both are looked up in ``target`` as it was before, so one batch row never decides where another belongs. A match overwrites
+    ``update_cols`` only; of several rows for one record the last by ``order_col`` wins. Rows without a match are inserted
+    whole, the last one of each ``key``. A NULL matches nothing.
+    """
+    by_key = target.select(F.col(key).alias("_key")).distinct()
+    by_other = target.groupBy(F.col(other).alias("_other")).agg(F.min(key).alias("_owner"))
+    found = batch.join(by_key, F.col(key) == F.col("_key"), "left").join(
+        by_other, F.col(other) == F.col("_other"), "left").withColumn("_record", F.coalesce("_key", "_owner"))
+    last = F.max_by(F.struct(*[F.col(c) for c in update_cols]), order_col).alias("_new")
+    changes = found.filter("_record is not null").groupBy("_record").agg(last)
+    inserted = latest_per_key(found.filter("_record is null").select(*target.columns, order_col), [key], [order_col])
+    merged = target.join(changes, F.col(key) == F.col("_record"), "left")
+    return merged.select(*[
+        F.when(F.col("_record").isNotNull(), F.col("_new")[c]).otherwise(F.col(c)).alias(c) if c in update_cols else F.col(c)
+        for c in target.columns]).unionByName(inserted.select(*target.columns))
+
+
 def cascade_delete(db: dict[str, DataFrame], table: str, rows: DataFrame,
                    specs: dict[str, TableSpec] = SPECS) -> tuple[dict[str, DataFrame], DataFrame]:
     """Delete ``rows`` of ``table`` (matched on its primary key) and follow the foreign keys.
@@ -498,15 +520,16 @@ def tenant_backup(db: dict[str, DataFrame], tenant: DataFrame, root: str, as_of,
     """Export each active tenant's own rows of ``tables`` to a folder per tenant; returns a step log.
 
     Rows are written under ``root/<stamp>/tenant_id=<id>/table_name=<table>`` by one partitioned write per
-    table. The log has one row per active tenant and table with the rows written (0 allowed).
+    table. The log has one row per active tenant and table with the rows written (0 allowed). Another run with the same
+    ``as_of`` replaces what it writes.
     """
     active = tenant.filter(F.col("tenant_status") == "active").select("tenant_id").distinct()
     folder = f"{root.rstrip('/')}/{snapshot_name(as_of)}"
     parts = []
     for name in tables:
         own = db[name].join(active, "tenant_id", "left_semi")
-        rebalanced(own.withColumn("table_name", F.lit(name)), "tenant_id").write.mode("append").partitionBy(
-            "tenant_id", "table_name").parquet(folder)
+        rebalanced(own.withColumn("table_name", F.lit(name)), "tenant_id").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("tenant_id", "table_name").parquet(folder)
         counts = own.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("rows"))
         parts.append(active.join(counts, "tenant_id", "left").select(
             "tenant_id", F.lit(name).alias("table_name"), F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),

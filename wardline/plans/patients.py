@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import DEFAULT_AS_OF, as_of_literal
 from wardline.operators import patients as ops
-from wardline.operators import reports
+from wardline.operators import reports, wards
 from wardline.operators.common import latest_per_key, rebalanced
 from wardline.plans._io import tables
 from wardline.session import fresh_dir
@@ -61,6 +61,12 @@ def admission_stays(spark: SparkSession, root: str) -> DataFrame:
     return ops.admission_stays(bill, slip)
 
 
+def ward_daily_census(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Admissions, departures, deaths, patients overnight and room charges per tenant, room and day."""
+    bill, slip = tables(spark, root, "bill", "slip")
+    return wards.ward_daily_census(bill, slip, as_of)
+
+
 def patient_match_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of registrations in one tenant that are likely the same person or family, with a score."""
     (patient,) = tables(spark, root, "patient")
