@@ -14,6 +14,7 @@ from wardline.streaming.campaigns import trigger_queue_stream
 from wardline.streaming.common import file_stream
 from wardline.streaming.metering import count_daily_calls
 from wardline.streaming.slips import ingest_slip_stream
+from wardline.streaming.store import stock_alert_stream
 
 
 def test_slip_stream_survives_restarts_and_late_files(spark, data_dir, tmp_path):
@@ -121,3 +122,52 @@ def test_each_event_is_queued_once_for_each_campaign_whose_conditions_it_meets(s
         assert {(r.event_id, r.campaign_id) for r in got} == want
         assert queue.filter(F.get_json_object("message_data", "$.message") == F.format_string(
             "Dear Name%s (M%s)", "event_id", "event_id")).count() == len(want)
+
+
+def alerts_by_hand(rows, until):
+    """A walk over each item's movements in order, up to the time that is settled."""
+    found, state = set(), {}
+    for row in sorted(rows, key=lambda r: (r["created_at"], r["transaction_id"])):
+        key = row["tenant_id"], row["item_id"]
+        balance, last = state.get(key, (0, None))
+        balance += row["quantity_change"]
+        at, level = row["created_at"], row["reorder_level"]
+        if row["alert_enabled"] != 0 and level is not None and balance <= level and (last is None or at - last >= timedelta(days=1)):
+            last = at
+            if at <= until:
+                found.add((*key, at, row["transaction_id"], balance, level))
+        state[key] = balance, last
+    return found
+
+
+def test_stock_alerts_do_not_depend_on_the_files(spark, data_dir, tmp_path):
+    table = pq.read_table(f"{data_dir}/sf0.01/inventory_transactions.parquet")
+    rows = table.to_pylist()
+    want = alerts_by_hand(rows, max(r["created_at"] for r in rows) - timedelta(days=3))
+    assert len(want) > 50
+    draw = Random(4)
+    for files in (1, 4):
+        # Every movement arrives up to three days late.
+        order = sorted(range(len(rows)), key=lambda i: rows[i]["created_at"] + timedelta(days=3 * draw.random()))
+        late, feed, home = table.take(order), tmp_path / f"feed{files}", str(tmp_path / f"home{files}")
+        feed.mkdir()
+        edges = sorted([0, len(rows), *(draw.randrange(len(rows)) for _ in range(files - 1))])
+        for part, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):
+            pq.write_table(late.slice(a, b - a), feed / f"moves-{part}.parquet")
+            if part % 2 or b == len(rows):  # a restart after every second file
+                stream = file_stream(spark, str(feed), "moves*.parquet", spark.read.parquet(str(feed)).schema, max_files=1)
+                got = stock_alert_stream(spark, stream, home, wait="3 days").drop("batch_id").collect()
+        assert len(got) == len(want)
+        assert {tuple(r) for r in got} == want
+
+
+def test_a_movement_too_late_for_its_place_still_counts(spark, tmp_path):
+    schema = ("transaction_id long, tenant_id string, item_id long, quantity_change int, reorder_level int, alert_enabled int, "
+              "created_at timestamp_ntz")
+    moves = [(1, 50, 1), (2, -30, 20), (3, -6, 2), (4, -5, 30), (5, 0, 40)]  # the third comes 18 days late
+    for movement, change, day in moves:
+        row = spark.createDataFrame([(movement, "t", 1, change, 10, None, datetime(2025, 1, 1) + timedelta(days=day))], schema)
+        row.write.parquet(str(tmp_path / "feed" / f"moves-{movement}.parquet"))
+        stream = file_stream(spark, str(tmp_path / "feed"), "moves*.parquet", row.schema)
+        alerts = stock_alert_stream(spark, stream, str(tmp_path / "home"))
+    assert [(r.transaction_id, r.balance) for r in alerts.collect()] == [(4, 9)]

@@ -8,6 +8,7 @@ is still split across tasks.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -47,42 +48,42 @@ def inventory_ledger(items: DataFrame, movements: DataFrame) -> DataFrame:
     )
 
 
-ALERT_SCHEMA = ("tenant_id string, item_id bigint, alert_at timestamp_ntz, movement_id bigint, balance bigint, "
+ALERT_SCHEMA = ("tenant_id string, item_id bigint, alert_at timestamp_ntz, transaction_id bigint, balance bigint, "
                 "reorder_level int")
-ALERT_STATE = "balance long, last_alert timestamp"
+# Times are microseconds; the arrays hold the movements that earlier ones may still come before.
+ALERT_STATE = "balance long, last_alert long, at array<long>, ids array<long>, changes array<long>, levels array<int>"
 
 
-def alert_step(cooldown: pd.Timedelta):
-    """The per-item state step of the alert stream, for ``applyInPandasWithState``.
+def alert_step(cooldown: pd.Timedelta, wait: pd.Timedelta):
+    """The per-item state step of the alert stream, for ``applyInPandasWithState`` with event-time timers.
 
-    Each group holds one item's movements of a micro-batch. The state keeps the running balance
-    and the time of the last alert. A movement that leaves the balance at or below the reorder
-    level raises an alert unless one was raised less than ``cooldown`` earlier. Balances are a
-    vectorised cumulative sum; only rows at or below the level are walked one by one.
+    Movements wait in the state until the watermark, or a movement of the same item, is ``wait`` past them, and are then applied in
+    order of time and id. One that leaves the balance at or below its reorder level raises an alert unless the last alert was
+    less than ``cooldown`` earlier. A movement that comes too late to be put in order still changes the balance, but raises no
+    alert in the past.
     """
+    quiet, patience = (int(t.total_seconds() * 1e6) for t in (cooldown, wait))
 
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        frame = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "movement_id"], kind="stable")
-        frame["quantity_change"] = frame["quantity_change"].fillna(0)
-        if state.exists:
-            balance, last_alert = state.get
-            last_alert = None if pd.isna(last_alert) else pd.Timestamp(last_alert).tz_localize(None)
-        else:
-            opening = frame["opening"].iloc[0]
-            balance, last_alert = (0 if pd.isna(opening) else int(opening)), None
-        running = balance + frame["quantity_change"].astype("int64").cumsum()
-        level = frame["reorder_level"].astype("float64")  # NULL level: never at or below it
-        out = []
-        for i in (running <= level).to_numpy().nonzero()[0]:
-            at = pd.Timestamp(frame["ts"].iloc[i])
-            if pd.isna(at):
-                continue
-            if last_alert is None or at - last_alert >= cooldown:
-                out.append((frame["tenant_id"].iloc[i], int(frame["item_id"].iloc[i]), at,
-                            int(frame["movement_id"].iloc[i]), int(running.iloc[i]), int(level.iloc[i])))
-                last_alert = at
-        state.update((int(running.iloc[-1]), last_alert))
-        yield pd.DataFrame(out, columns=["tenant_id", "item_id", "alert_at", "movement_id", "balance",
-                                         "reorder_level"])
+        balance, last, *held = state.get if state.exists else (0, None, [], [], [], [])
+        waiting = list(zip(*held, strict=True))
+        for frame in batches:
+            levels = frame["reorder_level"].astype(object).where(frame["reorder_level"].notna(), None)
+            waiting += [(int(at), int(movement), int(change), None if level is None else int(level)) for at, movement, change, level
+                        in zip(frame["at"], frame["transaction_id"], frame["quantity_change"], levels, strict=True)]
+        waiting.sort(key=lambda m: m[:2])
+        settled = max(state.getCurrentWatermarkMs() * 1000, waiting[-1][0] - patience if waiting else 0)
+        ready = bisect_right(waiting, settled, key=lambda m: m[0])
+        alerts = []
+        for at, movement, change, level in waiting[:ready]:
+            balance += change
+            if level is not None and balance <= level and (last is None or at - last >= quiet):
+                alerts.append((*key, pd.Timestamp(at, unit="us"), movement, balance, level))
+                last = at
+        rest = waiting[ready:]
+        state.update((balance, last, *(list(column) for column in (zip(*rest, strict=True) if rest else ([],) * 4))))
+        if rest:
+            state.setTimeoutTimestamp(max(rest[0][0] // 1000, state.getCurrentWatermarkMs()) + 1)
+        yield pd.DataFrame(alerts, columns=[field.split()[0] for field in ALERT_SCHEMA.split(", ")])
 
     return step
