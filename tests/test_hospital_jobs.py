@@ -7,9 +7,12 @@ from decimal import Decimal
 
 import pytest
 
+from wardline.operators import tenant_store
 from wardline.operators.maintenance import tenant_backup, upsert_by_either_key
 from wardline.operators.wards import ward_daily_census
 from wardline.plans import billing
+from wardline.plans.maintenance import tenant_offboarding
+from wardline.sources import read_table
 
 T, D = dt.datetime, dt.date
 
@@ -134,3 +137,45 @@ def test_a_backup_run_again_holds_each_row_once(spark, tmp_path):
         log = tenant_backup(rows, tenant, str(tmp_path), "2025-01-01 00:00:00", ["patient", "slip"])
     assert sorted((r.table_name, r.rows) for r in log.collect()) == [("patient", 2), ("slip", 2)]
     assert spark.read.parquet(f"{next(tmp_path.iterdir())}").count() == 4
+
+
+def files_under(folder):
+    return {str(f.relative_to(folder)): f.stat().st_mtime_ns for f in folder.rglob("*.parquet")}
+
+
+def test_a_tenant_leaves_without_touching_the_files_of_others(spark, data_dir, tmp_path):
+    root, home = f"{data_dir}/sf0.001", tmp_path / "store"
+    names = sorted(r[0] for r in read_table(spark, root, "tenant").select("tenant_id").collect())
+    first = {r.table_name: r for r in tenant_offboarding(spark, root, names[0], str(home)).collect()}
+    before = files_under(home / "tables")
+    second = {r.table_name: r for r in tenant_offboarding(spark, root, names[1], str(home)).collect()}
+    now = files_under(home / "tables")
+    assert before.items() <= now.items()
+    new = {tuple(name.split("/")[:3]) for name in now.keys() - before.keys()}
+    assert len(new) == sum(r.rewritten for r in second.values()) < 5
+    for table in ("tenant", "patient", "slip"):
+        stored = read_table(spark, root, table)
+        live = tenant_store.read_live(spark, str(home), table)
+        assert live.filter(live.tenant_id.isin(names[:2])).count() == second[table].tenant_rows_left == 0
+        assert live.exceptAll(stored).count() == 0
+        assert live.count() == second[table].rows_kept == stored.filter(~stored.tenant_id.isin(names[:2])).count()
+        for name, log in ((names[0], first), (names[1], second)):
+            backup = spark.read.parquet(f"{home}/backup/{table}").filter(f"tenant_id = '{name}'").drop("owner")
+            own = stored.filter(stored.tenant_id == name)
+            assert backup.count() == log[table].backed_up == own.count()
+            assert own.exceptAll(backup).count() == 0
+
+
+def test_references_of_others_to_a_leaving_tenant_are_cleared(spark, tmp_path):
+    home = str(tmp_path / "store")
+    db = {
+        "tenant": spark.createDataFrame([("007", 0), ("008", 0), ("009", 0)], "tenant_id string, note int"),
+        "purchase_orders": spark.createDataFrame([(1, "007"), (2, "008")], "po_id long, tenant_id string"),
+        "pharmacy_stock": spark.createDataFrame([(1, "007", 1), (2, "008", 1), (3, "008", 2), (4, "009", 2)],
+                                                "stock_id long, tenant_id string, po_id long"),
+    }
+    tenant_store.publish(spark, db, home)
+    log = {r.table_name: (r.backed_up, r.rows_kept, r.rewritten) for r in tenant_store.offboard(spark, home, "007", list(db)).collect()}
+    assert log == {"tenant": (1, 2, 0), "purchase_orders": (1, 1, 0), "pharmacy_stock": (1, 3, 1)}
+    left = tenant_store.read_live(spark, home, "pharmacy_stock").collect()
+    assert {(r.stock_id, r.po_id) for r in left} == {(2, None), (3, 2), (4, 2)}  # the order of batch 2 is gone

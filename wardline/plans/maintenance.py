@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import DEFAULT_AS_OF
 from wardline.operators import maintenance as ops
+from wardline.operators import tenant_store
 from wardline.plans._io import tables
 from wardline.session import fresh_dir, source_dir
 from wardline.sources import CORE_TABLES, SPECS, load_all_tables as _load_all_tables, load_table
@@ -155,45 +156,26 @@ def tenant_backup(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, backup_ro
     return ops.tenant_backup(db, db["tenant"], backup_root or fresh_dir(spark, "tenant_backups"), as_of)
 
 
-def tenant_offboarding(spark: SparkSession, root: str, tenant_id: str | None = None, as_of=DEFAULT_AS_OF,
-                       out: str | None = None) -> DataFrame:
+def tenant_offboarding(spark: SparkSession, root: str, tenant_id: str | None = None, store: str | None = None) -> DataFrame:
     """Back up a leaving tenant's rows in every table, then erase them and their dependents everywhere.
 
-    By default the leaving tenant is the lowest-id tenant whose status is 'inactive'. The backup and
-    the surviving tables go under ``out`` (default: a new output folder): ``backup/<table>`` and
-    ``tables/<table>``. Returns per table the rows backed up, the tenant's rows left (0 when done)
-    and the rows kept.
+    Works on the tables kept by tenant under ``store``; where there are none yet (by default: a new output folder), the
+    stored tables are first laid out so. By default the lowest-id tenant whose status is 'inactive' leaves. Returns per table
+    the rows backed up, the tenant's rows left (0 when done), the rows kept and how many other tenants' folders had to change.
     """
-    db = _db(spark, root)
+    home = store or fresh_dir(spark, "tenant_store")
+    if tenant_store.live_folders(spark, home)[1] < 0:
+        tenant_store.publish(spark, _db(spark, root), home)
     if tenant_id is None:
-        tenant_id = db["tenant"].filter(F.col("tenant_status") == "inactive").agg(F.min("tenant_id")).first()[0]
-    base = out or fresh_dir(spark, "offboarding")
-    leaving = db["tenant"].filter(F.col("tenant_id") == tenant_id).select("tenant_id")
-    owned = {name: df for name, df in db.items() if "tenant_id" in df.columns and name not in ops.GLOBAL_TABLES}
-    backed = ops.write_observed(
-        {name: df.filter(F.col("tenant_id") == tenant_id) for name, df in owned.items()},
-        lambda name, df: df.write.mode("errorifexists").parquet(f"{base}/backup/{name}"),
-        lambda name, df: [F.count(F.lit(1)).alias("rows")])
-    after, blocked = ops.cascade_delete(db, "tenant", leaving)
-    if blocked.limit(1).count() > 0:
-        raise RuntimeError(f"offboarding of {tenant_id} is blocked by restricting references")
-
-    def kept_metrics(name: str, df: DataFrame) -> list[F.Column]:
-        left = F.count_if(F.col("tenant_id") == tenant_id) if name in owned else F.lit(0).cast("bigint")
-        return [F.count(F.lit(1)).alias("rows"), left.alias("left")]
-
-    kept = ops.write_observed(after, lambda name, df: df.write.mode("errorifexists").parquet(
-        f"{base}/tables/{name}"), kept_metrics)
-    rows = [(name, tenant_id, backed[name]["rows"] if name in backed else 0, kept[name]["left"], kept[name]["rows"])
-            for name in after]
-    return spark.createDataFrame(rows, "table_name string, tenant_id string, backed_up bigint, "
-                                       "tenant_rows_left bigint, rows_kept bigint")
+        tenant_id = tenant_store.read_live(spark, home, "tenant").filter(F.col("tenant_status") == "inactive").agg(
+            F.min("tenant_id")).first()[0]
+    return tenant_store.offboard(spark, home, tenant_id, list(CORE_TABLES))
 
 
 def bill_merge_latest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Upsert the bill feed into the current bill table (default: a new table under the output root)."""
+    """Upsert the bill feed into the current bill table (default: the lasting table of this source)."""
     (bill,) = tables(spark, root, "bill")
-    return ops.merge_latest_into(spark, bill, target or fresh_dir(spark, "bill_current"), "bill_id")
+    return ops.merge_latest_into(spark, bill, target or source_dir(spark, "bill_current", root), "bill_id")
 
 
 def ingest_slip_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
