@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from wardline.operators import tenant_store
+from wardline.operators import campaigns, pharmacy, purchasing, registrations, tenant_store, tenants
 from wardline.operators.maintenance import tenant_backup, upsert_by_either_key
 from wardline.operators.wards import ward_daily_census
 from wardline.plans import billing
@@ -179,3 +179,96 @@ def test_references_of_others_to_a_leaving_tenant_are_cleared(spark, tmp_path):
     assert log == {"tenant": (1, 2, 0), "purchase_orders": (1, 1, 0), "pharmacy_stock": (1, 3, 1)}
     left = tenant_store.read_live(spark, home, "pharmacy_stock").collect()
     assert {(r.stock_id, r.po_id) for r in left} == {(2, None), (3, 2), (4, 2)}  # the order of batch 2 is gone
+
+
+def test_a_visit_is_credited_to_the_last_message_before_it(spark):
+    day = T(2025, 3, 1)
+
+    def at(days, hours=0):
+        return day + dt.timedelta(days=days, hours=hours)
+
+    queue = [(1, "t", 10, "M1", "Sent ", at(0)), (2, "t", 11, "M1", "sent", at(5)), (3, "t", 12, "M1", "failed", at(6)),
+             (4, "t", 13, "M2", "sent", at(0)), (5, "u", 14, "M1", "sent", at(6)), (6, "t", 15, "M1", "sent", None),
+             (7, "t", 16, "M3", "sent", at(0)), (8, "t", 17, "M3", "sent", at(0))]
+    visits = [(1, "t", "M1", 100, at(4)), (2, "t", "M1", 50, at(5)), (3, "t", "M1", None, at(35)), (4, "t", "M1", 7, at(35, 1)),
+              (5, "t", "M2", 30, at(-1)), (6, "t", "M4", 30, at(1)), (7, "t", "M3", 20, at(0))]
+    sent = spark.createDataFrame([(*q, day, day) for q in queue], "queue_id long, tenant_id string, campaign_id long, patient_mrid string, "
+                                 "status string, processed_at timestamp_ntz, updated_at timestamp_ntz, created_at timestamp_ntz")
+    slip = spark.createDataFrame([(*v, None) for v in visits], "slip_id long, tenant_id string, slip_mrid string, slip_paid int, "
+                                 "created_at timestamp_ntz, updated_at timestamp_ntz")
+    got = {r.campaign_id: (r.messages, r.visits, r.patients, r.income) for r in campaigns.return_visits(sent, slip).collect()}
+    assert got == {10: (1, 1, 1, 100), 11: (1, 2, 1, 50), 13: (1, 0, 0, 0), 14: (1, 0, 0, 0), 16: (1, 0, 0, 0), 17: (1, 1, 1, 20)}
+
+
+def test_segment_conditions_are_judged_on_the_patient(spark):
+    fields = [f for f in sorted({"patient_mrid", "patient_name", "patient_mobile", *campaigns.SEGMENT_FIELDS}) if f != "created_at"]
+    people = [dict(patient_id=1, tenant_id="t", patient_gender="Female ", patient_age="40"),
+              dict(patient_id=2, tenant_id="t", patient_gender="male", patient_age="9"), dict(patient_id=3, tenant_id="t"),
+              dict(patient_id=4, tenant_id="u", patient_gender="female", patient_age="50")]
+    patient = table(spark, "tenant_id string, patient_id long, updated_at timestamp, created_at timestamp, "
+                    + ", ".join(f"{f} string" for f in fields), *people)
+    female, grown = ('{"field": "patient_gender", "op": "eq", "value": "female"}', '{"field": "patient_age", "op": "ge", "value": "18"}')
+    segments = [(1, "t", f"[{female}]", 1), (2, "t", f"[{female}, {grown}]", 1), (3, "t", f"[{grown}]", 0), (4, "t", "[]", 1), (5, "t", None, 1),
+                (6, "t", '[{"field": "unknown", "op": "eq", "value": "x"}]', 1), (7, "u", f"[{grown}]", 1),
+                (8, "t", '[{"field": "patient_age", "op": "lt", "value": "18"}]', 1)]
+    got = campaigns.segment_members(patient, spark.createDataFrame(
+        segments, "segment_id long, tenant_id string, segment_filter string, is_active int")).collect()
+    assert {(r.segment_id, r.patient_id, r.contacts) for r in got} == {
+        (1, 1, 1), (2, 1, 1), *((s, p, 3) for s in (4, 5) for p in (1, 2, 3)), (7, 4, 1), (8, 2, 1)}
+
+
+def test_rows_follow_a_merged_patient(spark):
+    patient = table(spark, "patient_id long, tenant_id string, patient_mrid string, patient_cnic string, updated_at timestamp, created_at timestamp",
+                    *[dict(patient_id=i, tenant_id=t, patient_mrid=m, patient_cnic=c) for i, t, m, c in [
+                        (1, "t", "A", "12345-1234567-1"), (2, "t", "B", "1234512345671"), (3, "t", "B", None), (4, "u", "A", "1234512345671"),
+                        (5, "t", "C", "0000000000000"), (6, "t", "D", "0000000000000")]])
+    merged = registrations.masters(patient)
+    slip = spark.createDataFrame([(1, "t", "A"), (2, "t", "B"), (2, "t", "B"), (3, "u", "A"), (4, "t", "nobody"), (5, None, "A")],
+                                 "slip_id long, tenant_id string, slip_mrid string")
+    moved = registrations.follow_masters(slip, "slip_mrid", merged)
+    assert sorted((r.slip_id, r.slip_mrid) for r in moved.collect()) == [(1, "A"), (2, "A"), (2, "A"), (3, "A"), (4, "nobody"), (5, "A")]
+    other = spark.createDataFrame([], "tenant_id string, patient_mrid string, bill_id long, dispensing_id long")
+    counted = registrations.count_followers(merged, {"slip": slip, "bill": other, "pharmacy_dispensing": other})
+    assert {r.patient_id: (r.master_id, r.master_mrid, r.slips) for r in counted.collect()} == {
+        1: (1, "A", 1), 2: (1, "A", 1), 3: (3, "B", 0), 4: (4, "A", 1), 5: (5, "C", 0), 6: (6, "D", 0)}
+
+
+def test_stored_bytes_and_limits(spark):
+    rows = spark.createDataFrame([("t", "é", 5), ("t", None, None), ("gone", "x", 1)], "tenant_id string, text string, n int")
+    assert [r[0] for r in rows.select(tenants.stored_bytes(rows)).collect()] == [11, 1, 13]
+    tenant = spark.createDataFrame([("t", "p", None, 0), ("u", None, "none", None)],
+                                   "tenant_id string, current_plan_id string, subscription_plan string, storage_limit_gb int")
+    plans = spark.createDataFrame([("p", 1)], "plan_id string, max_storage_gb int")
+    got = {r.tenant_id: (r.rows, r.bytes, r.over_tenant_limit, r.over_plan_limit)
+           for r in tenants.storage_quota_check(tenant, plans, [rows, rows]).collect()}
+    assert got == {"t": (4, 24, True, False), "u": (0, 0, False, False)}
+
+
+def test_dispensed_lines_without_a_batch_are_told_apart(spark):
+    stock = spark.createDataFrame([(1, "t", 7, 100, 45, Decimal("2.00")), (2, "t", 7, 10, 10, Decimal(1))],
+                                  "stock_id long, tenant_id string, medicine_id long, quantity_received int, quantity_in_stock int, "
+                                  "unit_cost decimal(10,2)")
+    lines = '[{"stock_id": 1, "qty_from_batch": 30}, {"stock_id": 1, "qty_from_batch": 20}, {"stock_id": 9, "qty_from_batch": 1}]'
+    given = [(1, "t", lines, T(2025, 1, 2)), (1, "t", '[{"stock_id": 2, "qty_from_batch": 5}]', T(2025, 1, 1)),
+             (2, "u", '[{"stock_id": 2, "qty_from_batch": 5}]', T(2025, 1, 1)), (3, "t", "[{", T(2025, 1, 1))]
+    audit, strays = pharmacy.stock_audit(stock, spark.createDataFrame(
+        given, "dispensing_id long, tenant_id string, batch_details string, created_at timestamp_ntz"))
+    assert {(r.stock_id, r.drawn, r.expected, r.difference, r.value, r.finding) for r in audit.collect()} == {
+        (1, 50, 50, -5, Decimal("-10.00"), "missing"), (2, 0, 10, 0, Decimal("0.00"), "ok")}
+    assert {(r.dispensing_id, r.stock_id) for r in strays.collect()} == {(1, 9), (2, 2)}
+
+
+def test_received_goods_become_numbered_batches(spark):
+    orders = spark.createDataFrame([(1, "t", "APPROVED"), (2, "t", "DRAFT"), (3, "t", "PARTIALLY_RECEIVED")],
+                                   "po_id long, tenant_id string, po_status string")
+    items = spark.createDataFrame([(i, po, "t", 5, Decimal(2), 10, 0) for i, po in ((1, 1), (2, 1), (3, 2), (4, 3))],
+                                  "po_item_id long, po_id long, tenant_id string, medicine_id long, unit_price decimal(10,2), "
+                                  "quantity_ordered int, quantity_received int")
+    receipts = spark.createDataFrame([(i, "t", f"L{i}", n, D(2026, 1, 1), "G", D(2025, 1, 9 - i)) for i, n in ((1, 10), (3, 5), (4, 10))],
+                                     "po_item_id long, tenant_id string, batch_number string, quantity int, expiry_date date, "
+                                     "grn_number string, received_date date")
+    stock = spark.createDataFrame([(41,)], "stock_id long")
+    posted = purchasing.receive_goods(orders, items, receipts, stock)
+    assert {r.po_id: r.po_status for r in posted["orders"].collect()} == {1: "PARTIALLY_RECEIVED", 2: "DRAFT", 3: "RECEIVED"}
+    assert {(r.stock_id, r.batch_number, r.quantity_in_stock) for r in posted["batches"].collect()} == {(42, "L4", 10), (43, "L1", 10)}
+    assert [r.po_item_id for r in posted["rejected"].collect()] == [3]

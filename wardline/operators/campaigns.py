@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions import as_of_literal, canon_lower
-from wardline.operators.common import latest_per_key, ordered_number
+from wardline.operators.common import carry_forward, latest_per_key, ordered_number
 
 SUCCESS = "sent"
 FAILURE = "failed"
@@ -122,51 +122,74 @@ def _holds(op: F.Column, actual: F.Column, wanted: F.Column) -> F.Column:
     )
 
 
-def patient_fields_long(patient: DataFrame, fields=SEGMENT_FIELDS) -> DataFrame:
-    """Patients as (tenant_id, patient_id, field, value) rows, one per segmentable field."""
-    stack = F.explode(F.array(*[
-        F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in fields
-    ])).alias("fv")
-    return patient.select("tenant_id", "patient_id", stack).select("tenant_id", "patient_id", "fv.field", "fv.value")
-
-
 def segment_members(patient: DataFrame, segment: DataFrame) -> DataFrame:
     """Members of each active segment: patients of the segment's tenant meeting all of its conditions.
 
     ``segment`` has ``segment_id``, ``tenant_id``, ``is_active`` and ``segment_filter`` (JSON array of
-    ``{field, op, value}``). Conditions are joined to patient field values on (tenant, field), so a
-    patient meets only the conditions on fields it has; a segment without conditions takes every
-    patient of its tenant. Of several versions of a patient the latest counts.
-    Returns (tenant_id, segment_id, patient_id, patient_mrid, contacts).
+    ``{field, op, value}``). A tenant's segments come to its patients as one list, so each patient stays one row and all
+    conditions are judged on it; a condition on a field that the patient lacks is not met, and a segment without
+    conditions takes every patient of its tenant. Of several versions of a patient the latest counts.
+    Returns (tenant_id, segment_id, patient_id, patient_mrid, patient_name, patient_mobile, contacts).
     """
     needed = {"patient_mrid", "patient_name", "patient_mobile", *SEGMENT_FIELDS} - {"updated_at", "created_at"}
-    patient = latest_per_key(patient.select("tenant_id", "patient_id", "updated_at", "created_at", *sorted(needed)),
-                             ["tenant_id", "patient_id"], ["updated_at", "created_at"])
-    people = patient.select("tenant_id", "patient_id", "patient_mrid", "patient_name", "patient_mobile").distinct()
-    active = segment.filter(F.col("is_active") == 1).select(
-        "tenant_id", "segment_id", F.coalesce(F.from_json("segment_filter", CONDITION_TYPE), F.array())
-        .alias("conds"))
-    conds = active.select("tenant_id", "segment_id", F.size("conds").alias("n_conds"),
-                          F.explode_outer("conds").alias("c"))
-    with_conds = conds.filter(F.col("c").isNotNull()).select(
-        "tenant_id", "segment_id", "n_conds", F.col("c.field").alias("field"), F.col("c.op").alias("op"),
-        F.col("c.value").alias("wanted"))
-    values = patient_fields_long(patient.select("tenant_id", "patient_id", *SEGMENT_FIELDS).distinct())
-    met = (
-        with_conds.join(values, ["tenant_id", "field"], "inner")
-        .filter(_holds(F.col("op"), F.col("value"), F.col("wanted")))
-        .groupBy("tenant_id", "segment_id", "patient_id", "n_conds")
-        .agg(F.count(F.lit(1)).alias("n_met"))
-        .filter(F.col("n_met") == F.col("n_conds"))
-        .select("tenant_id", "segment_id", "patient_id")
-    )
-    open_segments = conds.filter(F.col("c").isNull()).select("tenant_id", "segment_id")
-    everyone = open_segments.join(people.select("tenant_id", "patient_id"), "tenant_id", "inner")
-    members = met.unionByName(everyone).join(people, ["tenant_id", "patient_id"], "inner")
+    people = latest_per_key(patient.select("tenant_id", "patient_id", "updated_at", "created_at", *sorted(needed)),
+                            ["tenant_id", "patient_id"], ["updated_at", "created_at"])
+    wanted = segment.filter(F.col("is_active") == 1).groupBy("tenant_id").agg(F.collect_set(F.struct(
+        "segment_id", F.coalesce(F.from_json("segment_filter", CONDITION_TYPE), F.array()).alias("conditions"))).alias("segments"))
+    fields = F.create_map(*[x for f in SEGMENT_FIELDS for x in (F.lit(f), F.col(f).cast("string"))])
+    joined = people.join(wanted, "tenant_id").withColumn("fields", fields)
+    fits = F.filter("segments", lambda s: F.forall(s["conditions"], lambda c: F.coalesce(
+        _holds(c["op"], F.try_element_at("fields", c["field"]), c["value"]), F.lit(False))))
+    members = joined.select("tenant_id", "patient_id", "patient_mrid", "patient_name", "patient_mobile",
+                            F.explode(fits).alias("s")).withColumn("segment_id", F.col("s.segment_id")).drop("s")
     counts = members.groupBy("tenant_id", "segment_id").agg(F.count(F.lit(1)).alias("contacts"))
     return members.join(counts, ["tenant_id", "segment_id"], "inner")
 
 
+def return_visits(campaign_queue: DataFrame, slip: DataFrame, days: int = 30) -> DataFrame:
+    """Per campaign: messages sent, and the visits, patients and income within ``days`` of one.
+
+    A visit is credited to the last message that its patient got before it, and to none if that is older. Messages and
+    visits are put in one order of time per patient and the last message is carried forward, so no message meets all visits
+    of its patient. Of several versions of a message or a visit the latest counts.
+    """
+    queue = latest_per_key(campaign_queue.select("queue_id", "tenant_id", "campaign_id", "patient_mrid", "status", "processed_at",
+                                                 "updated_at", "created_at"), ["queue_id"], ["updated_at", "created_at"])
+    sent = queue.filter((canon_lower(F.col("status")) == "sent") & F.col("processed_at").isNotNull())
+    visits = latest_per_key(slip.select("slip_id", "tenant_id", "slip_mrid", "slip_paid", "updated_at", "created_at"), ["slip_id"],
+                            ["updated_at", "created_at"])
+    message = F.struct("campaign_id", F.col("processed_at").alias("at"))
+    steps = sent.select("tenant_id", F.col("patient_mrid").alias("mrid"), F.col("processed_at").alias("at"), F.lit(0).alias("visit"),
+                        F.col("queue_id").alias("id"), message.alias("message"), F.lit(None).cast("int").alias("paid")).unionByName(
+        visits.select("tenant_id", F.col("slip_mrid").alias("mrid"), F.col("created_at").alias("at"), F.lit(1).alias("visit"),
+                      F.col("slip_id").alias("id"), F.lit(None).cast(sent.select(message.alias("m")).schema["m"].dataType).alias("message"),
+                      F.col("slip_paid").alias("paid")))
+    credited = carry_forward(steps, ["tenant_id", "mrid"], ["at", "visit", "id"], F.col("message"), None, "last").filter(
+        (F.col("visit") == 1) & (F.col("at") <= F.col("last.at") + F.make_interval(hours=F.lit(24 * days))))
+    gains = credited.groupBy("tenant_id", F.col("last.campaign_id").alias("campaign_id")).agg(
+        F.count(F.lit(1)).alias("visits"), F.count_distinct("mrid").alias("patients"), F.sum("paid").alias("income"))
+    return sent.groupBy("tenant_id", "campaign_id").agg(F.count(F.lit(1)).alias("messages")).join(
+        gains, ["tenant_id", "campaign_id"], "left").select(
+        "tenant_id", "campaign_id", "messages", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("visits", "patients", "income")])
+
+
+RETURN_VISITS_SQL = """
+WITH q AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY queue_id ORDER BY updated_at DESC NULLS LAST,
+                                                                   created_at DESC NULLS LAST) AS rn FROM campaign_queue)
+           WHERE rn = 1 AND lower(trim(status)) = 'sent' AND processed_at IS NOT NULL),
+v AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY slip_id ORDER BY updated_at DESC NULLS LAST,
+                                                               created_at DESC NULLS LAST) AS rn FROM slip) WHERE rn = 1),
+l AS (SELECT v.slip_id, v.slip_mrid, v.slip_paid, v.created_at,
+             max_by(ROW(q.tenant_id, q.campaign_id, q.processed_at), ROW(q.processed_at, q.queue_id)) AS m
+      FROM v JOIN q ON q.tenant_id = v.tenant_id AND q.patient_mrid = v.slip_mrid AND q.processed_at <= v.created_at GROUP BY ALL),
+g AS (SELECT m[1] AS tenant_id, m[2] AS campaign_id, count(*) AS visits, count(DISTINCT slip_mrid) AS patients, sum(slip_paid) AS income
+      FROM l WHERE created_at <= m[3] + INTERVAL 720 HOUR GROUP BY ALL)
+SELECT q.tenant_id, q.campaign_id, count(*) AS messages, coalesce(any_value(visits), 0) AS visits,
+       coalesce(any_value(patients), 0) AS patients, CAST(coalesce(any_value(income), 0) AS BIGINT) AS income
+FROM q LEFT JOIN g ON g.tenant_id = q.tenant_id AND g.campaign_id = q.campaign_id GROUP BY ALL
+"""
+
+
 def fill_placeholders(template: Column, name: Column, mrid: Column, date: Column) -> Column:
     """A message with ``{{name}}``, ``{{mrid}}`` and ``{{date}}`` (as yyyy-mm-dd) filled; a NULL value leaves a blank."""
     values = {"{{name}}": name, "{{mrid}}": mrid, "{{date}}": F.date_format(date, "yyyy-MM-dd")}

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.functions import fold_key, today_of
-from wardline.operators.common import running_sum
+from wardline.functions import as_of_literal, fold_key, today_of
+from wardline.operators.common import latest_per_key, running_sum
+from wardline.operators.reports import net_quantity
 
 BATCH_DETAIL_FIELDS = ("stock_id", "batch_number", "qty_from_batch", "unit_cost")
 
@@ -360,3 +361,86 @@ def prescription_suggestions(pharmacy_dispensing: DataFrame, feedback: DataFrame
     per_rx = Window.partitionBy("tenant_id", "prescription_id").orderBy("tenant_rank")
     return candidates.withColumn("rank", F.row_number().over(per_rx)).filter(F.col("rank") <= k).select(
         "tenant_id", "prescription_id", "rank", "medicine_id", "score", "uses", "mean_rating")
+
+
+def reorder_plan(medicine: DataFrame, pharmacy_stock: DataFrame, pharmacy_dispensing: DataFrame, as_of) -> DataFrame:
+    """What to buy of each medicine: usable stock, use over 90 days, quantity to order, last supplier and expected cost.
+
+    A medicine is due when its usable stock is down to its reorder level or to the use of 90 days. It is then filled up to its
+    highest level or to twice that use, whichever is more. Supplier and price are those of the last batch received.
+    """
+    key = ["tenant_id", "medicine_id"]
+    usable = F.when((F.col("status") == "ACTIVE") & (F.col("expiry_date") > today_of(as_of)), F.col("quantity_in_stock"))
+    supplied = F.when(F.col("supplier_id").isNotNull(), F.struct("received_date", "stock_id", "supplier_id", "unit_cost"))
+    stock = pharmacy_stock.groupBy(*key).agg(F.sum(usable).alias("usable"), F.max(supplied).alias("last"))
+    now = as_of_literal(as_of)
+    recent = pharmacy_dispensing.filter(
+        (F.col("dispensed_at") >= now - F.make_interval(days=F.lit(90))) & (F.col("dispensed_at") < now))
+    used = recent.select(*key, "dispensing_id", net_quantity().alias("net"), F.xxhash64(*recent.columns).alias("row")).distinct().groupBy(
+        *key).agg(F.sum("net").alias("used"))
+    rows = medicine.join(stock, key, "left").join(used, key, "left").withColumns({
+        "usable": F.coalesce("usable", F.lit(0)).cast("bigint"), "used_90d": F.coalesce("used", F.lit(0)).cast("bigint")})
+    due = F.col("usable") <= F.greatest(F.coalesce("reorder_level", F.lit(0)), "used_90d")
+    target = F.greatest(F.coalesce("max_stock_level", F.lit(0)), F.col("used_90d") * 2)
+    quantity = F.when(due, F.greatest(target - F.col("usable"), F.lit(0))).otherwise(0).cast("bigint")
+    return rows.select("medicine_id", "tenant_id", "usable", "used_90d", quantity.alias("order_quantity"),
+                       F.col("last.supplier_id").alias("supplier_id"), F.col("last.unit_cost").cast("decimal(10,2)").alias("unit_cost"),
+                       (quantity.cast("decimal(20,0)") * F.col("last.unit_cost")).cast("decimal(38,2)").alias("expected_cost"))
+
+
+REORDER_PLAN_SQL = """
+WITH s AS (SELECT tenant_id, medicine_id,
+                  sum(CASE WHEN status = 'ACTIVE' AND expiry_date > DATE '{today}' THEN quantity_in_stock END) AS usable
+           FROM pharmacy_stock GROUP BY ALL),
+l AS (SELECT * FROM pharmacy_stock WHERE supplier_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY tenant_id, medicine_id ORDER BY received_date DESC, stock_id DESC) = 1),
+u AS (SELECT tenant_id, medicine_id,
+             sum(CASE WHEN return_status = 'FULLY_RETURNED' THEN 0 WHEN return_status = 'PARTIALLY_RETURNED'
+                      THEN quantity_dispensed - return_quantity ELSE quantity_dispensed END) AS used
+      FROM (SELECT DISTINCT * FROM pharmacy_dispensing)
+      WHERE dispensed_at >= TIMESTAMP '{as_of}' - INTERVAL 90 DAY AND dispensed_at < TIMESTAMP '{as_of}' GROUP BY ALL),
+r AS (SELECT m.*, CAST(coalesce(usable, 0) AS BIGINT) AS us, CAST(coalesce(used, 0) AS BIGINT) AS ud, l.supplier_id AS sup, l.unit_cost AS uc
+      FROM medicine m LEFT JOIN s USING (tenant_id, medicine_id) LEFT JOIN u USING (tenant_id, medicine_id)
+      LEFT JOIN l ON l.tenant_id = m.tenant_id AND l.medicine_id = m.medicine_id),
+o AS (SELECT *, CASE WHEN us <= greatest(coalesce(reorder_level, 0), ud)
+                     THEN greatest(greatest(coalesce(max_stock_level, 0), 2 * ud) - us, 0) ELSE 0 END AS q FROM r)
+SELECT medicine_id, tenant_id, us AS usable, ud AS used_90d, CAST(q AS BIGINT) AS order_quantity, sup AS supplier_id, uc AS unit_cost,
+       q * uc AS expected_cost FROM o
+"""
+
+
+def stock_audit(pharmacy_stock: DataFrame, pharmacy_dispensing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each batch's stored quantity against what receipts and dispensings leave, and the drawn lines that no batch accounts for.
+
+    A dispensing counts once, by its latest version. Its lines draw on the batch of its own tenant with their ``stock_id``.
+    """
+    latest = latest_per_key(pharmacy_dispensing.select("dispensing_id", "tenant_id", "created_at", "batch_details"), ["dispensing_id"],
+                            ["created_at", "batch_details"])
+    lines = batch_elements(latest).select(
+        "dispensing_id", "tenant_id", "position", _json_field(F.col("_element"), "stock_id", "bigint").alias("stock_id"),
+        _json_field(F.col("_element"), "qty_from_batch", "int").alias("qty_from_batch"))
+    drawn = lines.groupBy("stock_id", "tenant_id").agg(F.sum("qty_from_batch").alias("drawn"))
+    rows = pharmacy_stock.join(drawn, ["stock_id", "tenant_id"], "left").withColumn("drawn", F.coalesce("drawn", F.lit(0)).cast("bigint"))
+    expected = F.col("quantity_received").cast("bigint") - F.col("drawn")
+    difference = F.col("quantity_in_stock").cast("bigint") - expected
+    audit = rows.select(
+        "stock_id", "tenant_id", "medicine_id", "drawn", expected.alias("expected"), difference.alias("difference"),
+        (difference.cast("decimal(20,0)") * F.col("unit_cost")).cast("decimal(38,2)").alias("value"),
+        F.when(difference < 0, "missing").when(difference > 0, "surplus").otherwise("ok").alias("finding"))
+    return audit, lines.join(pharmacy_stock.select("stock_id", "tenant_id"), ["stock_id", "tenant_id"], "left_anti")
+
+
+STOCK_AUDIT_SQL = """
+WITH d AS (SELECT * FROM pharmacy_dispensing QUALIFY row_number() OVER (
+             PARTITION BY dispensing_id ORDER BY created_at DESC NULLS LAST, batch_details DESC NULLS LAST) = 1),
+e AS (SELECT tenant_id, batch_details AS j, unnest(range(0, CAST(json_array_length(batch_details) AS BIGINT))) AS i FROM d
+      WHERE try(json(batch_details)) IS NOT NULL AND json_type(batch_details) = 'ARRAY'),
+l AS (SELECT tenant_id, TRY_CAST(json_extract_string(j, '$[' || i || '].stock_id') AS BIGINT) AS stock_id,
+             sum(TRY_CAST(json_extract_string(j, '$[' || i || '].qty_from_batch') AS INTEGER)) AS q FROM e GROUP BY ALL),
+r AS (SELECT s.*, CAST(coalesce(q, 0) AS BIGINT) AS drawn, quantity_received - coalesce(q, 0) AS x
+      FROM pharmacy_stock s LEFT JOIN l ON l.tenant_id = s.tenant_id AND l.stock_id = s.stock_id)
+SELECT stock_id, tenant_id, medicine_id, drawn, CAST(x AS BIGINT) AS expected, CAST(quantity_in_stock - x AS BIGINT) AS difference,
+       (quantity_in_stock - x) * unit_cost AS value,
+       CASE WHEN quantity_in_stock < x THEN 'missing' WHEN quantity_in_stock > x THEN 'surplus' ELSE 'ok' END AS finding
+FROM r
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.operators.maintenance import assign_ids
 from wardline.operators.common import ordered_number
 
 PO_PREFIX = "PO"
@@ -54,13 +55,13 @@ RECEIVABLE = ("APPROVED", "PARTIALLY_RECEIVED")
 
 
 def receive_goods(
-    purchase_orders: DataFrame, purchase_order_items: DataFrame, receipts: DataFrame
+    purchase_orders: DataFrame, purchase_order_items: DataFrame, receipts: DataFrame, pharmacy_stock: DataFrame
 ) -> dict[str, DataFrame]:
     """Post goods receipts: add to received quantities, create stock batches, move order status.
 
     Only lines of APPROVED or PARTIALLY_RECEIVED orders accept goods; receipts for other orders are
     returned as ``rejected``. An order becomes RECEIVED once every line is fully received, else
-    PARTIALLY_RECEIVED. Returns ``items``, ``orders``, ``batches`` and ``rejected``.
+    PARTIALLY_RECEIVED. New batches get ids above those in ``pharmacy_stock``, in order of receipt. Returns ``items``, ``orders``, ``batches`` and ``rejected``.
     """
     open_orders = purchase_orders.filter(F.col("po_status").isin(*RECEIVABLE)).select("po_id", "tenant_id")
     lines = purchase_order_items.select("po_item_id", "po_id", "tenant_id", "medicine_id", "unit_price")
@@ -88,8 +89,9 @@ def receive_goods(
     )
     orders = orders.withColumn("po_status", new_status).drop("_full", "_any", "_touched")
 
-    batches = accepted.select(
-        F.lit(None).cast("bigint").alias("stock_id"), "tenant_id", "medicine_id", "batch_number", "expiry_date",
+    numbered = assign_ids(accepted, pharmacy_stock, "stock_id", ["received_date", "po_item_id", "batch_number"])
+    batches = numbered.select(
+        "stock_id", "tenant_id", "medicine_id", "batch_number", "expiry_date",
         F.col("quantity").alias("quantity_received"), F.col("quantity").alias("quantity_in_stock"),
         F.col("unit_price").alias("unit_cost"), "po_id", "grn_number", "received_date",
         F.lit("ACTIVE").alias("status"), "po_item_id",

@@ -10,7 +10,7 @@ views these reports reproduce.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions import as_of_literal, expiry_band, json_length, percent, today_of
@@ -196,19 +196,23 @@ FROM purchase_orders GROUP BY 1, 2
 """
 
 
-def dispensing_patient_history(pharmacy_dispensing: DataFrame) -> DataFrame:
-    """Each dispensing with the number of batches it drew from and its quantity net of returns."""
+def net_quantity() -> Column:
+    """What a dispensing gave out after returns."""
     rs = F.col("return_status")
-    net = (
+    return (
         F.when(rs == "FULLY_RETURNED", F.lit(0))
         .when(rs == "PARTIALLY_RETURNED", F.col("quantity_dispensed") - F.col("return_quantity"))
         .otherwise(F.col("quantity_dispensed"))
     )
+
+
+def dispensing_patient_history(pharmacy_dispensing: DataFrame) -> DataFrame:
+    """Each dispensing with the number of batches it drew from and its quantity net of returns."""
     return pharmacy_dispensing.select(
         "dispensing_id", "tenant_id", "dispensing_reference", "patient_mrid", "medicine_id",
         "quantity_dispensed", "total_cost", "dispensed_at", "return_status", "return_quantity", "batch_details",
         json_length(F.col("batch_details")).alias("batches_used_count"),
-        net.cast("int").alias("net_quantity"),
+        net_quantity().cast("int").alias("net_quantity"),
     )
 
 

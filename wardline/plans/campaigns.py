@@ -37,3 +37,9 @@ def campaign_queue_latency_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 95th percentile delay per channel and month, from fixed-size sketches."""
     (queue,) = tables(spark, root, "campaign_queue")
     return ops.campaign_queue_latency_approx(queue)
+
+
+def campaign_return_visits(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Visits and income within ``days`` of each campaign's messages."""
+    queue, slip = tables(spark, root, "campaign_queue", "slip")
+    return ops.return_visits(queue, slip, days)

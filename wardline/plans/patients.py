@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import DEFAULT_AS_OF, as_of_literal
 from wardline.operators import patients as ops
-from wardline.operators import reports, wards
+from wardline.operators import registrations, reports, wards
 from wardline.operators.common import latest_per_key, rebalanced
 from wardline.plans._io import tables
 from wardline.session import fresh_dir
@@ -132,6 +132,24 @@ def patient_golden_record(spark: SparkSession, root: str) -> DataFrame:
     return ops.patient_golden_record(patient)
 
 
+def merge_duplicate_patients(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Move slips, bills and dispensings of repeated registrations to each person's master record.
+
+    Writes these three tables with the master's MRID, by tenant, and the list of ``registrations`` under ``out`` (default: a new
+    output folder). Returns the list: every registration, its master, and what bore its MRID before.
+    """
+    (patient,) = tables(spark, root, "patient")
+    base = out or fresh_dir(spark, "merged_patients")
+    registrations.masters(patient).write.mode("errorifexists").parquet(f"{base}/masters")
+    merged = spark.read.parquet(f"{base}/masters")
+    following = dict(zip(registrations.FOLLOWING, tables(spark, root, *registrations.FOLLOWING), strict=True))
+    for name, df in following.items():
+        rebalanced(registrations.follow_masters(df, registrations.FOLLOWING[name][0], merged), "tenant_id").write.mode(
+            "errorifexists").partitionBy("tenant_id").parquet(f"{base}/{name}")
+    registrations.count_followers(merged, following).write.mode("errorifexists").parquet(f"{base}/registrations")
+    return spark.read.parquet(f"{base}/registrations")
+
+
 def distinct_patients_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct persons per tenant and month seen in visit slips."""
     (slip,) = tables(spark, root, "slip")

@@ -108,3 +108,26 @@ SELECT 'pharmacy_stock_fifo' AS report, count(*) AS rows FROM ({reports.PHARMACY
 UNION ALL SELECT 'pharmacy_stock_valuation', count(*) FROM ({reports.PHARMACY_STOCK_VALUATION_SQL})
 UNION ALL SELECT 'medicine_stock_levels', count(*) FROM ({ops.MEDICINE_STOCK_LEVELS_SQL})
 """
+
+
+def pharmacy_reorder_plan(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Plan purchases per medicine; the lines to order are written in one folder a tenant, supplier by supplier."""
+    plan = ops.reorder_plan(*tables(spark, root, "medicine", "pharmacy_stock", "pharmacy_dispensing"), as_of).checkpoint()
+    rebalanced(plan.filter("order_quantity > 0"), "tenant_id").sortWithinPartitions("tenant_id", "supplier_id", "medicine_id").write.mode(
+        "overwrite").partitionBy("tenant_id").parquet(f"{out or fresh_dir(spark, 'reorder_plan')}/lines")
+    return plan
+
+
+def pharmacy_stock_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Audit every batch's stored quantity; dispensed lines that belong to no batch are written apart."""
+    audit, strays = ops.stock_audit(*tables(spark, root, "pharmacy_stock", "pharmacy_dispensing"))
+    strays.write.mode("errorifexists").parquet(f"{out or fresh_dir(spark, 'stock_audit')}/lines_without_batch")
+    return audit
+
+
+def prescription_ai_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Five medicines for each prescription, ranked by past use and doctors' ratings of earlier suggestions."""
+    dispensing, prescriptions = tables(spark, root, "pharmacy_dispensing", "prescriptions")
+    feedback = prescriptions.filter("ai_medicine_id is not null and ai_rating is not null").select(
+        "tenant_id", F.col("ai_medicine_id").alias("medicine_id"), "doctor_alias", F.col("ai_rating").alias("rating"))
+    return ops.prescription_suggestions(dispensing, feedback)
