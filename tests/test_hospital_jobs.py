@@ -6,8 +6,9 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from wardline.operators import campaigns, pharmacy, purchasing, registrations, tenant_store, tenants
+from wardline.operators import campaigns, increments, pharmacy, purchasing, registrations, tenant_store, tenants
 from wardline.operators.maintenance import tenant_backup, upsert_by_either_key
 from wardline.operators.wards import ward_daily_census
 from wardline.plans import billing
@@ -272,3 +273,37 @@ def test_received_goods_become_numbered_batches(spark):
     assert {r.po_id: r.po_status for r in posted["orders"].collect()} == {1: "PARTIALLY_RECEIVED", 2: "DRAFT", 3: "RECEIVED"}
     assert {(r.stock_id, r.batch_number, r.quantity_in_stock) for r in posted["batches"].collect()} == {(42, "L4", 10), (43, "L1", 10)}
     assert [r.po_item_id for r in posted["rejected"].collect()] == [3]
+
+
+def test_changes_rebuild_a_table_with_repeated_rows(spark, tmp_path):
+    schema = "id long, text string, updated_at timestamp"
+    before = spark.createDataFrame([(1, "a", None)] * 3 + [(2, None, None), (3, "x", None), (4, "same", None)], schema)
+    after = spark.createDataFrame([(1, "a", None)] + [(2, "", None), (5, "y", None), (5, "y", None), (4, "same", None)], schema)
+    folder = str(tmp_path / "changes")
+    log = increments.back_up_changes(spark, {"t": before, "u": after}, {"t": after, "u": after}, folder)
+    assert [tuple(r) for r in log.orderBy("table_name").collect()] == [("t", 6, 5, 4, 3), ("u", 5, 5, 0, 0)]
+    removed, added = (spark.read.parquet(f"{folder}/t/{part}") for part in ("removed", "added"))
+    back = increments.rebuild(before, removed, added)
+    assert back.exceptAll(after).count() == after.exceptAll(back).count() == 0
+    with pytest.raises(AnalysisException):
+        increments.back_up_changes(spark, {"t": before}, {"t": after}, folder)
+
+
+def test_the_extract_hides_rare_values_and_small_groups(spark):
+    """Patients and prescriptions are made up for the test."""
+    people = [dict(patient_id=i, tenant_id="t", patient_mrid=f"M{i}", patient_gender=" female", patient_dob=D(1971 + i, 5, 5)) for i in range(4)]
+    people += [dict(patient_id=9, tenant_id="t", patient_mrid="M9", patient_gender="male", patient_dob=None)]
+    patient = table(spark, "patient_id long, tenant_id string, patient_mrid string, patient_cnic string, patient_gender string, "
+                           "patient_dob date, updated_at timestamp, created_at timestamp", *people)
+    given = [(i, "t", f"M{i}", " Asthma" if i < 3 else "Rare thing", "ENT" if i else " ", T(2025, 3, 9)) for i in (0, 1, 2, 3, 9)]
+    given += [(20, "t", "M0", "asthma", "ent", T(2025, 4, 9)), (21, "u", "M0", "asthma", "ent", T(2025, 4, 9))]
+    prescriptions = spark.createDataFrame(given, "prescription_id long, tenant_id string, patient_mrid string, diagnosis string, "
+                                                 "department_alias string, created_at timestamp_ntz")
+    people = registrations.masters(patient)
+    rows = registrations.research_extract(people, patient, prescriptions, "made-up secret", k=3).collect()
+    assert sorted((r.birth_decade, r.gender, r.diagnosis or "", r.department or "", r.month.month) for r in rows) == [
+        (1970, "F", "", "ent", 3), (1970, "F", "asthma", "", 3), (1970, "F", "asthma", "ent", 3), (1970, "F", "asthma", "ent", 3),
+        (1970, "F", "asthma", "ent", 4)]
+    codes = {r.person_code for r in rows}
+    other = registrations.research_extract(people, patient, prescriptions, "another", k=3).collect()
+    assert len(codes) == 4 and not codes & {r.person_code for r in other}

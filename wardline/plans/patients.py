@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from secrets import token_hex
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions import DEFAULT_AS_OF, as_of_literal
@@ -150,6 +151,28 @@ def merge_duplicate_patients(spark: SparkSession, root: str, out: str | None = N
     return spark.read.parquet(f"{base}/registrations")
 
 
+def patient_timeline(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One chronological record per person, written by tenant; entries that nobody owns are written apart."""
+    patient, *sources = tables(spark, root, "patient", "slip", "bill", "prescriptions", "pharmacy_dispensing")
+    timeline, strays = registrations.patient_timeline(registrations.masters(patient).checkpoint(), *sources)
+    base = out or fresh_dir(spark, "patient_timeline")
+    rebalanced(timeline, "tenant_id").write.mode("errorifexists").partitionBy("tenant_id").parquet(f"{base}/timeline")
+    strays.write.mode("errorifexists").parquet(f"{base}/owned_by_nobody")
+    return spark.read.schema(timeline.schema).parquet(f"{base}/timeline").select(timeline.columns)
+
+
+def research_extract(spark: SparkSession, root: str, k: int = 10, secret: str | None = None, out: str | None = None) -> DataFrame:
+    """Prescription data for research without identities, written as a table.
+
+    Two extracts have the same person codes only if they share a ``secret``; by default each run draws its own and forgets it.
+    """
+    patient, prescriptions = tables(spark, root, "patient", "prescriptions")
+    path = out or fresh_dir(spark, "research_extract")
+    registrations.research_extract(registrations.masters(patient).checkpoint(), patient, prescriptions, secret or token_hex(32), k).write.mode(
+        "errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def distinct_patients_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct persons per tenant and month seen in visit slips."""
     (slip,) = tables(spark, root, "slip")
