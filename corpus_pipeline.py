@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before it kept and returns documents in the same columns; the last returns
 the packed pieces. A stage's result is written as Parquet before the next one reads it.
+
+Every stage takes rows with nulls in any column and keeps all columns. A null text counts as an empty one, which the quality rules
+drop. Equal texts get equal verdicts, and a repeated row stays repeated until the near duplicates are dropped. An empty table gives an
+empty result; without labels no text is trusted above others and none is toxic.
 """
 
 from __future__ import annotations
@@ -20,19 +24,19 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the quality rules."""
+    """Drop the documents that fail the quality rules, empty and null texts among them."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return judge_documents(_whole_rows(docs), labels, key="row").filter("kept").select("row.*")
 
 
 def toxic_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are toxic."""
+    """Drop the documents that are toxic; none is if the labels don't show both kinds."""
     model = toxicity_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return toxicity.score_toxicity(_whole_rows(docs), model, key="row").filter("predicted = 0").select("row.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the lowest id."""
+    """Keep one document of each group of near duplicates, the one with the lowest id; rows repeated whole count once."""
     keyed = docs.select(F.struct("*").alias("row"), F.struct("doc_id", F.xxhash64("text").alias("text")).alias("key"), "text")
     groups = simhash.near_duplicates(keyed, shingle=3, distance=2, key="key")
     first = groups.filter(F.col("key") == F.col("component_id")).select("key").distinct()
@@ -42,12 +46,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages that an earlier document has too; ``n_chars`` follows the text."""
+    """Remove passages that an earlier document has too; ``n_chars`` follows the text, which may become empty."""
     return substring.remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents' tokens into sequences of 2048."""
+    """Lay the documents' tokens into sequences of 2048; an empty text still has its end token."""
     return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
