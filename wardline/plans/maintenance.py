@@ -12,7 +12,7 @@ from wardline.operators import maintenance as ops
 from wardline.operators import tenant_store
 from wardline.plans._io import tables
 from wardline.session import fresh_dir, source_dir
-from wardline.sources import CORE_TABLES, SPECS, load_all_tables as _load_all_tables, load_table
+from wardline.sources import CORE_TABLES, SPECS, conform, load_all_tables as _load_all_tables
 
 
 def _db(spark: SparkSession, root: str, names=CORE_TABLES) -> dict[str, DataFrame]:
@@ -185,7 +185,8 @@ def ingest_slip_feed(spark: SparkSession, root: str, out: str | None = None) ->
     the quarantine table go to ``out`` (default: the fixed output folder of this source); a rerun over the
     same input replaces them with the same rows.
     """
-    raw = load_table(spark, f"{root.rstrip('/')}/slip.parquet", SPECS["slip"], canonicalize=False)
+    spec = SPECS["slip"]
+    raw = conform(spark.read.schema(spec.schema).parquet(f"{root.rstrip('/')}/slip.parquet"), spec, canonicalize=False)
     base = out or source_dir(spark, "slip_ingest", root)
     clean, _ = ops.write_clean_slips(raw, f"{base}/clean", f"{base}/quarantine")
     return clean
