@@ -187,25 +187,33 @@ def running_sum(
     decrease along ``order_cols`` within a group; without one, buckets are sampled ranges of the
     group and order columns, as in :func:`ordered_number`.
     """
+    return running_sums(df, group_cols, order_cols, {out: value}, bucket)
+
+
+def running_sums(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence,
+    values: dict[str, Column],
+    bucket: Column | None = None,
+) -> DataFrame:
+    """Several running sums over one order in one pass, each named by its key in ``values``; see :func:`running_sum`."""
     group_cols = list(group_cols)
+    parts = {f"_v{i}": value for i, value in enumerate(values.values())}
     if bucket is None:
-        b = range_buckets(df.withColumn("_v", value), group_cols, order_cols)
+        b = range_buckets(df.withColumns(parts), group_cols, order_cols)
     else:
-        b = df.withColumns({"_bucket": bucket, "_v": value})
-    totals = b.groupBy(*group_cols, "_bucket").agg(F.sum("_v").alias("_t"))
+        b = df.withColumns({"_bucket": bucket, **parts})
+    keys = group_cols + ["_bucket"]
+    totals = b.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in parts])
     before = Window.partitionBy(*group_cols).orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = totals.select(*group_cols, "_bucket", F.sum("_t").over(before).alias("_off"))
-    keys = group_cols + ["_bucket"]
-    o = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in keys], "_off")
-    cond = F.lit(True)
-    for c in keys:
-        cond = cond & b[c].eqNullSafe(o[f"_o_{c}"])
-    joined = b.join(o, cond, "inner").drop(*[f"_o_{c}" for c in keys])
+    joined = _attach(b, totals.select(*keys, *[F.sum(v).over(before).alias(f"_off{v}") for v in parts]), keys)
     inner = Window.partitionBy(*keys).orderBy(*[_as_col(c) for c in order_cols]).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    total = F.coalesce(F.col("_off"), F.lit(0)) + F.sum("_v").over(inner)
-    return joined.withColumn(out, total).drop("_bucket", "_off", "_v")
+    return joined.withColumns({
+        out: F.coalesce(F.col(f"_off{v}"), F.lit(0)) + F.sum(v).over(inner) for out, v in zip(values, parts, strict=True)
+    }).drop("_bucket", *parts, *[f"_off{v}" for v in parts])
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import DEFAULT_AS_OF, as_of_literal
 from wardline.operators import patients as ops
-from wardline.operators import registrations, reports, wards
+from wardline.operators import readmissions, registrations, reports, wards
 from wardline.operators.common import latest_per_key, rebalanced
 from wardline.plans._io import tables
 from wardline.session import fresh_dir
@@ -56,6 +56,23 @@ def readmission_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, day
     return spark.read.parquet(f"{base}/summary")
 
 
+def readmission_risk(spark: SparkSession, root: str, cutoff="2025-07-01 00:00:00", as_of=DEFAULT_AS_OF, days: int = 30,
+                     out: str | None = None) -> DataFrame:
+    """Score the discharges since ``cutoff`` by their risk of a readmission within ``days`` days.
+
+    The model learns from discharges whose ``days`` days were over by the cutoff and is saved under ``out`` (default: a
+    new output folder); load it with ``PipelineModel.load`` to score later discharges. Those of the
+    last ``days`` days before ``as_of`` have no outcome yet and are left out.
+    """
+    slip, bill = tables(spark, root, "slip", "bill")
+    history = readmissions.discharge_history(slip, bill, days).checkpoint()
+    wait = F.make_dt_interval(F.lit(days))
+    model = readmissions.learn_risk(history.filter(F.col("discharge_date") <= as_of_literal(cutoff) - wait))
+    model.save(out or fresh_dir(spark, "readmission_model"))
+    return readmissions.readmission_risk(model, history.filter(
+        F.col("discharge_date").between(as_of_literal(cutoff), as_of_literal(as_of) - wait)))
+
+
 def admission_stays(spark: SparkSession, root: str) -> DataFrame:
     """Inpatient bills with length of stay, hours to death and the stay's outcome."""
     bill, slip = tables(spark, root, "bill", "slip")
