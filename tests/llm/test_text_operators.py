@@ -95,6 +95,25 @@ def test_packing_keeps_every_token_once_and_in_order(odd):
         assert sum(p.length for p in own) <= 256
 
 
+def test_windows_go_on_from_one_batch_to_the_next():
+    library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    texts = [f"One sentence, number {i}. " * (i % 7) + "word " * (900 if i == 20 else 0) for i in range(60)]
+    batches = [pa.record_batch({"id": list(range(i, i + 4)), "text": texts[i:i + 4]}) for i in range(0, 60, 4)]
+    table, pattern = packing.load_word_merges(tokenizer("word_bpe_49k.json"))
+    pieces = [p for b in packing.pack_batches(iter(batches), table, pattern, 256, 1, 7) for p in b.to_pylist()]
+    by_document, sizes = defaultdict(list), Counter()
+    for p in pieces:
+        assert p["start"] == sum(map(len, by_document[p["id"]])) and p["offset"] == sizes[p["sequence_id"]]
+        by_document[p["id"]].append(np.frombuffer(p["ids"], "<u4").tolist())
+        sizes[p["sequence_id"]] += p["length"]
+    for i, text in enumerate(texts):
+        ids = library.encode(text, add_special_tokens=False).ids + [1]
+        assert [t for part in by_document[i] for t in part] == ids
+        assert {p["doc_tokens"] for p in pieces if p["id"] == i} == {len(ids)}
+    assert list(sizes) == list(range(7, 7 + len(sizes))) and max(sizes.values()) <= 256
+    assert min(list(sizes.values())[:-8]) > 128  # only the last window is cut into powers of two
+
+
 def test_cuts_are_the_cheapest():
     draw = random.Random(1)
     for _ in range(200):
@@ -105,6 +124,9 @@ def test_cuts_are_the_cheapest():
             best[j] = min(best[i] + 10 + costs[j] for i in range(j) if positions[j] - positions[i] <= 10)
         cuts = packing.choose_cuts(positions, costs, 10)
         assert sum(10 + costs[c] for c in cuts[1:]) == best[9]
+        cuts = packing.choose_cuts(positions, costs, 10, more=True)
+        assert sum(10 + costs[c] for c in cuts[1:-1]) - positions[cuts[-2]] == min(
+            best[i] - positions[i] for i in range(9) if positions[9] - positions[i] <= 10)
 
 
 def test_languages_sum_over_all_segmentations(spark, odd):

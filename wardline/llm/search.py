@@ -1,6 +1,6 @@
 """Exact top-k search by inner product, with score histograms that close in on each query's k-th best score.
 
-Vectors are packed into blocks, and a block of queries meets a block of candidates as one matrix product. Each round
+Vectors are packed into blocks, and a tile of queries meets a block of candidates in a few matrix products. Each round
 counts scores in bins, finds the bin that holds the k-th best score of each query over all blocks and splits that
 bin, until a bin is a single score. One more pass keeps the rows that reach it.
 """
@@ -8,6 +8,8 @@ bin, until a bin is a single score. One more pass keeps the rows that reach it.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from io import BytesIO
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +18,9 @@ from pyspark.sql import functions as F
 
 from wardline.session import checkpoint_dir
 
-BLOCK_ROWS = 2048
-PARTS_TOGETHER = 4  # candidate blocks that one copy of a query block meets
+BLOCK_ROWS = 2048  # rows of candidates in a block, and of queries scored together
+TILE_ROWS = 16_384  # queries that travel together, so candidates are copied once for so many
+PARTS_TOGETHER = 4  # candidate blocks that one copy of a query tile meets
 BIN_SHIFTS = (12, 0)  # a round's bins hold two to this power of neighbouring scores; the last holds one
 EXACT = 1 << 53  # integers that a double holds exactly
 ABSENT = np.iinfo(np.int64).min
@@ -35,71 +38,87 @@ def whole_vectors(vectors: DataFrame, key: str, vector: str, factor: int) -> Dat
         F.transform(vector, lambda x: F.floor(x.cast("double") * factor)).alias("x")).groupBy("id").agg(F.min("x").alias("x"))
 
 
+def _packed_matrix(rows: list[list[int]]) -> bytes:
+    """Vectors of any lengths as one matrix, filled with zeros, in the smallest integers that hold them."""
+    width = max(map(len, rows))
+    matrix = np.array([v + [0] * (width - len(v)) for v in rows], dtype=np.int64)
+    lowest = min(int(matrix.min(initial=0)), -int(matrix.max(initial=0)) - 1)
+    data = BytesIO()
+    np.save(data, matrix.astype(np.min_scalar_type(lowest)))
+    return data.getvalue()
+
+
 def _packed(rows: DataFrame) -> DataFrame:
-    """``ids`` and ``matrix`` (components one row after another, short vectors filled with zeros) in blocks."""
+    """``ids`` and ``matrix`` in blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, BLOCK_ROWS):
                 part = batch.slice(first, BLOCK_ROWS)
-                x = part.column("x").to_pylist()
-                width = max(map(len, x))
-                matrix = np.array([v + [0] * (width - len(v)) for v in x], dtype="<i8")
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([part.column("id").to_numpy().astype("<i8").tobytes()]), pa.array([matrix.tobytes()])],
+                    [pa.array([part.column("id").to_numpy().astype("<i8").tobytes()]),
+                     pa.array([_packed_matrix(part.column("x").to_pylist())])],
                     ["ids", "matrix"])
 
     return rows.mapInArrow(run, "ids binary, matrix binary")
 
 
-def _query_block(rows: pa.Table) -> pa.Table:
-    """One row for a block of queries: ids, matrix, the bin that each is to look into and how many it still needs."""
-    x = rows.column("x").to_pylist()
-    width = max(map(len, x))
-    columns = {"query_ids": rows.column("id"), "bins": rows.column("bin"), "needs": rows.column("need")}
-    packed = {name: [c.to_numpy().astype("<i8").tobytes()] for name, c in columns.items()}
-    matrix = np.array([v + [0] * (width - len(v)) for v in x], dtype="<i8")
-    return pa.table({"block": rows.column("block")[:1], **packed, "query_matrix": [matrix.tobytes()]})
+def _query_tile(rows: pa.Table) -> pa.Table:
+    """One row for a tile of queries: ids, matrix and the bin that each is to look into."""
+    packed = {name: [rows.column(c).to_numpy().astype("<i8").tobytes()] for name, c in (("query_ids", "id"), ("bins", "bin"))}
+    return pa.table({"tile": rows.column("tile")[:1], **packed, "query_matrix": [_packed_matrix(rows.column("x").to_pylist())]})
+
+
+class Scores(NamedTuple):
+    """Scores of some queries against a block of candidates; a query's own row is ABSENT."""
+
+    queries: np.ndarray
+    bins: np.ndarray
+    candidates: np.ndarray
+    scores: np.ndarray
 
 
-def _scores(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query ids, candidate ids and their scores; a query's own row is ABSENT."""
-    left, right = np.frombuffer(row["query_ids"], "<i8"), np.frombuffer(row["ids"], "<i8")
-    a = np.frombuffer(row["query_matrix"], "<i8").reshape(len(left), -1)
-    b = np.frombuffer(row["matrix"], "<i8").reshape(len(right), -1)
+def _scored(row: dict) -> Iterator[Scores]:
+    """A tile of queries against a block of candidates, some queries at a time."""
+    ids, bins, others = (np.frombuffer(row[c], "<i8") for c in ("query_ids", "bins", "ids"))
+    a, b = (np.load(BytesIO(row[c])).astype(np.int64) for c in ("query_matrix", "matrix"))
     width = min(a.shape[1], b.shape[1])
     a, b = a[:, :width], b[:, :width]
     largest = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * max(width, 1)
-    scores = (a.astype(float) @ b.T.astype(float)).astype(np.int64) if largest < EXACT else a @ b.T
-    scores[left[:, None] == right] = ABSENT
-    return left, right, scores
+    if largest < EXACT:
+        a, b = a.astype(float), b.astype(float)
+    for first in range(0, len(ids), BLOCK_ROWS):
+        some = slice(first, first + BLOCK_ROWS)
+        scores = (a[some] @ b.T).astype(np.int64)
+        scores[ids[some, None] == others] = ABSENT
+        yield Scores(ids[some], bins[some], others, scores)
 
 
-def _histogram(row: dict, shift: int, last: int | None, k: int) -> dict:
+def _histogram(found: Scores, shift: int, last: int | None, k: int) -> dict:
     """(query, bin, n) for the scores in each query's current bin.
 
     Only a query's k highest scores are counted here: no lower one can be its k-th best over all blocks.
     """
-    ids, _, scores = _scores(row)
+    scores = found.scores
     if last is not None:
-        scores[(scores >> last) != np.frombuffer(row["bins"], "<i8")[:, None]] = ABSENT
+        scores[(scores >> last) != found.bins[:, None]] = ABSENT
     k = min(k, scores.shape[1])
     best = np.partition(scores, scores.shape[1] - k, axis=1)[:, scores.shape[1] - k:]
     rows, columns = np.nonzero(best != ABSENT)
-    found, n = np.unique(np.column_stack([rows, best[rows, columns] >> shift]), axis=0, return_counts=True)
-    return {"id": ids[found[:, 0]], "bin": found[:, 1], "n": n}
+    counted, n = np.unique(np.column_stack([rows, best[rows, columns] >> shift]), axis=0, return_counts=True)
+    return {"id": found.queries[counted[:, 0]], "bin": counted[:, 1], "n": n}
 
 
-def _reaching(row: dict, k: int) -> dict:
+def _reaching(found: Scores, k: int) -> dict:
     """(query, vector, score) of the rows at or above each query's k-th best score, at most k from this block."""
-    ids, others, scores = _scores(row)
-    rows, columns = np.nonzero((scores >= np.frombuffer(row["bins"], "<i8")[:, None]) & (scores != ABSENT))
+    scores = found.scores
+    rows, columns = np.nonzero((scores >= found.bins[:, None]) & (scores != ABSENT))
     value = scores[rows, columns]
-    order = np.lexsort([others[columns], -value, rows])
+    order = np.lexsort([found.candidates[columns], -value, rows])
     rows = rows[order]
     place = np.arange(len(rows)) - np.searchsorted(rows, rows)
     kept = order[place < k]
-    return {"id": ids[rows[place < k]], "other": others[columns[kept]], "score": value[kept]}
+    return {"id": found.queries[rows[place < k]], "other": found.candidates[columns[kept]], "score": value[kept]}
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -113,26 +132,27 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     checkpoint_dir(candidates.sparkSession)
     parts = _packed(candidates).checkpoint()
     queries = queries.checkpoint()
-    blocks = max(1, -(-queries.count() // BLOCK_ROWS))
+    tiles = max(1, -(-queries.count() // TILE_ROWS))
     copies = max(1, parts.count() // PARTS_TOGETHER)
     spread = parts.select("*", F.pmod(F.xxhash64("ids"), F.lit(copies)).cast("int").alias("copy"),
-                          F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+                          F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("tile"))
 
-    def each_pair(state: DataFrame, work: Callable[[dict], dict], schema: str) -> DataFrame:
+    def each_pair(state: DataFrame, work: Callable[[Scores], dict], schema: str) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for i in range(batch.num_rows):
-                    yield pa.RecordBatch.from_pydict(work(batch.slice(i, 1).to_pylist()[0]))
+                    for found in _scored(batch.slice(i, 1).to_pylist()[0]):
+                        yield pa.RecordBatch.from_pydict(work(found))
 
-        packed = state.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).groupBy(
-            "block").applyInArrow(_query_block, "block int, query_ids binary, bins binary, needs binary, query_matrix binary")
+        packed = state.withColumn("tile", F.pmod(F.xxhash64("id"), F.lit(tiles)).cast("int")).groupBy(
+            "tile").applyInArrow(_query_tile, "tile int, query_ids binary, bins binary, query_matrix binary")
         copied = packed.select("*", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"))
-        return spread.join(copied, ["block", "copy"]).drop("block", "copy").mapInArrow(run, schema)
+        return spread.join(copied, ["tile", "copy"]).drop("tile", "copy").mapInArrow(run, schema)
 
     state = queries.select("id", "x", F.lit(ABSENT).alias("bin"), F.lit(k).alias("need"))
     last = None
     for shift in BIN_SHIFTS:
-        counts = each_pair(state, lambda row, s=shift, b=last: _histogram(row, s, b, k), "id long, bin long, n long")
+        counts = each_pair(state, lambda found, s=shift, b=last: _histogram(found, s, b, k), "id long, bin long, n long")
         downward = Window.partitionBy("id").orderBy(F.desc("bin"))
         running = counts.groupBy("id", "bin").agg(F.sum("n").alias("n")).withColumn("upto", F.sum("n").over(downward))
         holding = running.join(state.select("id", "need"), "id").filter(
@@ -142,6 +162,6 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
             "id", "x", F.coalesce("bin", F.lit(ABSENT)).alias("bin"), F.coalesce("need", F.lit(k)).alias("need")).checkpoint()
         last = shift
     best = Window.partitionBy("id").orderBy(F.desc("score"), "other")
-    return each_pair(state, lambda row: _reaching(row, k), "id long, other long, score long").withColumn(
+    return each_pair(state, lambda found: _reaching(found, k), "id long, other long, score long").withColumn(
         "rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(
         F.col("id").alias("query_id"), "rank", F.col("other").alias("vec_id"), "score")
