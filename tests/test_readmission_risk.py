@@ -6,6 +6,9 @@ import datetime as dt
 import random
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from wardline.operators.readmissions import discharge_history, learn_risk, readmission_risk
 from wardline.plans import patients
@@ -52,6 +55,23 @@ def test_without_discharges_to_learn_from_all_risks_are_equal(spark):
     assert discharge_history(spark.createDataFrame([], SLIP), spark.createDataFrame([], BILL)).count() == 0
 
 
+def test_a_new_model_scores_after_the_session_observed_something(spark, tmp_path):
+    seen = Observation()
+    assert spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).count() == 3 and seen.get == {"n": 3}
+    history = spark.createDataFrame(
+        [(i, "t", "a", dt.datetime(2025, 1, 1), i % 7, i % 3, i % 5, i % 2, int(i % 7 > 3 or i % 11 == 0)) for i in range(80)],
+        "bill_id long, tenant_id string, person_key string, discharge_date timestamp_ntz, visits int, recent_visits int, "
+        "discharges int, recent_discharges int, readmitted int")
+    model = learn_risk(history)
+    model.save(f"{tmp_path}/model")
+    saved = PipelineModel.load(f"{tmp_path}/model").transform(
+        history.withColumns({f"log_{c}": F.log1p(c) for c in ("visits", "recent_visits", "discharges", "recent_discharges")}))
+    want = {r.bill_id: r.risk for r in saved.select("bill_id", vector_to_array("outcomes")[1].alias("risk")).collect()}
+    got = {r.bill_id: r.risk for r in readmission_risk(model, history).collect()}
+    assert len(set(want.values())) > 10 and got.keys() == want.keys()
+    assert all(abs(got[i] - want[i]) < 1e-12 for i in want)
+
+
 def test_readmitted_patients_have_the_higher_risk(spark, data_dir, tmp_path):
     path = f"{tmp_path}/model"
     rows = patients.readmission_risk(spark, f"{data_dir}/sf0.1", out=path).toPandas()
