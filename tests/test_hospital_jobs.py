@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from wardline.operators import campaigns, increments, pharmacy, purchasing, registrations, tenant_store, tenants
 from wardline.operators.maintenance import tenant_backup, upsert_by_either_key
@@ -289,6 +291,22 @@ def test_changes_rebuild_a_table_with_repeated_rows(spark, tmp_path):
         increments.back_up_changes(spark, {"t": before}, {"t": after}, folder)
 
 
+def test_rows_that_did_not_change_are_not_shuffled(spark, tmp_path):
+    """Of 3000 long rows, 30 changed; the files of all shuffles together hold far less than the table's text."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {f: f.stat().st_size for d in disk.localDirsString() for f in Path(d).glob("*/shuffle_*.data")}
+
+    made = "array_join(transform(sequence(1, 150), k -> sha2(concat(id, '-', k), 256)), '')"  # hex digits, 9600 a row
+    before = spark.range(3000).select("id", F.expr(made).alias("text"), F.lit(0).alias("state"))
+    after = before.withColumn("state", F.when(F.col("id") % 100 == 0, 1).otherwise(0))
+    earlier = shuffled()
+    log = increments.back_up_changes(spark, {"t": before}, {"t": after}, str(tmp_path / "changes"))
+    assert [tuple(r) for r in log.collect()] == [("t", 3000, 3000, 30, 30)]
+    assert 0 < sum(size for f, size in shuffled().items() if f not in earlier) < 3000 * 9600 / 10
+
+
 def test_the_extract_hides_rare_values_and_small_groups(spark):
     """Patients and prescriptions are made up for the test."""
     people = [dict(patient_id=i, tenant_id="t", patient_mrid=f"M{i}", patient_gender=" female", patient_dob=D(1971 + i, 5, 5)) for i in range(4)]
