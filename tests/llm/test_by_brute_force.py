@@ -8,6 +8,7 @@ import struct
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
@@ -38,6 +39,21 @@ def test_preference_weights_have_the_lowest_loss():
     assert all(loss(found) <= loss(found + step * direction) for step in (1e-3, -1e-3, 0.1, -0.1) for direction in np.eye(3))
 
 
+def test_quality_is_learned_from_every_pair_of_labelled_documents(spark):
+    """12,000 good texts and 40 poor ones. Weights and threshold agree with a fit to all pairs, each written out."""
+    draw = random.Random(9)
+    rows = [(i, " ".join(draw.choice(["plain", "Words", "and", "more", "12", "x$"[:1 + (draw.random() < (0.2 if i < 12_000 else 0.7))]])
+                         for _ in range(12)), int(i < 12_000)) for i in range(12_040)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, quality int").repartition(5)
+    model = quality_rank.fit_quality(made, made)
+    x = quality_rank.surface_features(pa.array([r[1] for r in rows]))
+    assert np.allclose(model.mean, x.mean(axis=0)) and np.allclose(model.scale, x.std(axis=0) + 1e-3, atol=1e-6)
+    z = (x - x.mean(axis=0)) / (x.std(axis=0) + 1e-3)
+    want = quality_rank.fit_preferences(np.repeat(z[:12_000], 40, axis=0), np.tile(z[12_000:], (12_000, 1)))
+    assert np.abs(z @ model.weights - z @ want).max() < 0.02
+    assert abs((z @ model.weights < model.threshold).sum() - 40) <= 1
+
+
 def test_sentences_in_any_later_copy_of_a_run_go(spark):
     draw = random.Random(6)
     pool = [" ".join("".join(draw.choices("abcdefghijk", k=6)) for _ in range(14)) + "." for _ in range(25)]
