@@ -81,5 +81,5 @@ def back_up_changes(spark: SparkSession, previous: dict[str, DataFrame], current
             raise RuntimeError(f"the changes of {name} do not rebuild its current state")
         results.append((name, previous[name].count(), state[0], *(df.count() for df in written)))
 
-    run_side_by_side([lambda n=name: back_up(n) for name in current])
+    run_side_by_side([lambda n=name: back_up(n) for name in current], parallel=3)  # the plans of wide tables take the driver's memory
     return spark.createDataFrame(sorted(results), "table_name string, previous_rows bigint, current_rows bigint, removed bigint, added bigint")
